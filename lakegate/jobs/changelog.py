@@ -20,11 +20,11 @@ from lakegate.specs import CUSTOMER_EVENTS, CUSTOMER_PROFILE, MERGED_TABLES, SLI
 
 # Metadata longer than this many characters is reported as long.
 LONG_METADATA = 4096
-# Relative standard deviation asked of the distinct-count sketch; three
-# deviations stay inside a 2% error.
-DISTINCT_RSD = 0.005
+# Size of the distinct-count sketch (log2 of its buckets): about 0.4% relative
+# standard error, exact while a group holds few distinct values.
+SKETCH_LG_K = 16
 # Rank accuracy of the quantile sketch: rank error at most n / accuracy.
-QUANTILE_ACCURACY = 10000
+QUANTILE_ACCURACY = 1000
 
 
 def _compact(spark: SparkSession, root: str, table: MergedTable) -> DataFrame:
@@ -162,12 +162,17 @@ def event_metadata_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_customers_by_day(spark: SparkSession, root: str) -> DataFrame:
-    """Per landing date: exact distinct changes and an estimate of distinct customers."""
+    """Per landing date: exact distinct changes and a sketch estimate of distinct customers.
+
+    Re-deliveries are dropped first, so both figures come from one
+    aggregation; the distinct-count sketch is merged map side, so memory per
+    date stays fixed however many customers it has.
+    """
     feed = load_feed(spark, root)
-    events = feed.changes["customer_events"]
-    return events.groupBy("run_date").agg(
-        F.count_distinct("change_seq").cast("bigint").alias("changes"),
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("customers_estimate"),
+    changes = dedupe_changes(feed.changes["customer_events"].select("run_date", "change_seq", "customer_id"), ["run_date"])
+    return changes.groupBy("run_date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("changes"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", SKETCH_LG_K)).cast("double").alias("customers_estimate"),
     )
 
 

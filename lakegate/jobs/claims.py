@@ -42,8 +42,9 @@ DAYS = 60
 DEFAULT_DATE = dt.date(2025, 6, 10)
 # Claims are late when served more than this many days before their run date.
 LATE_DAYS = 30
-DISTINCT_RSD = 0.005
-QUANTILE_ACCURACY = 10000
+# Distinct-count sketch size (log2 buckets) and quantile rank accuracy.
+SKETCH_LG_K = 16
+QUANTILE_ACCURACY = 1000
 
 
 def _bronze(spark, root) -> DataFrame:
@@ -165,7 +166,7 @@ def claims_daily_run(spark: SparkSession, root: str, run_date=DEFAULT_DATE) -> D
     return plan.fact_table(spark, lake).where(F.col("partition_date") == F.lit(d))
 
 
-def claims_backfill(spark: SparkSession, root: str, first_day=FIRST_DAY, days: int = DAYS, dates_per_run: int = 10) -> DataFrame:
+def claims_backfill(spark: SparkSession, root: str, first_day=FIRST_DAY, days: int = DAYS, dates_per_run: int = 30) -> DataFrame:
     """Run the daily job for every date of the span in order; the whole fact table."""
     lake = plan.ClaimsLake(work_folder(spark, "claims-backfill"))
     return plan.backfill(spark, lake, _bronze(spark, root), _listing(spark, root), first_day, days, dates_per_run)
@@ -300,7 +301,7 @@ def approx_members_by_date(spark: SparkSession, root: str) -> DataFrame:
     """Per run date: exact rows and an estimate of distinct members."""
     return _bronze(spark, root).groupBy("run_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.approx_count_distinct(tidy("member_id"), DISTINCT_RSD).cast("double").alias("members_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(tidy("member_id"), SKETCH_LG_K)).cast("double").alias("members_estimate"),
     )
 
 
