@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakegate.functions.text import is_json_object, tidy
 from lakegate.functions.time import whole_seconds_between
+from lakegate.operators.asof import as_of, version_intervals
 from lakegate.operators.compaction import all_present, dedupe_changes, latest_per_key
 from lakegate.operators.merge import change_counts
 from lakegate.plans.cdc import stage_slices
@@ -52,25 +53,28 @@ def _keyed_latest(feed, table: MergedTable) -> DataFrame:
     return latest_per_key(changes, table.keys)
 
 
-def profile_intervals(profiles: DataFrame) -> DataFrame:
-    """Validity interval of every profile image (non-null customers, re-deliveries once).
-
-    Images of a customer are ordered by commit time, then sequence; each is
-    valid from its commit time until the next image's.
-    """
+def _profile_images(profiles: DataFrame) -> DataFrame:
+    """Profile images of non-null customers, re-deliveries once, text normalised."""
     images = dedupe_changes(profiles.where(F.col("customer_id").isNotNull()))
-    w = Window.partitionBy("customer_id").orderBy("commit_ts", "change_seq")
     return images.select(
         "customer_id",
-        F.row_number().over(w).cast("int").alias("version"),
         "change_seq",
+        "commit_ts",
         F.lower(tidy("segment")).alias("segment"),
         F.lower(tidy("risk_tier")).alias("risk_tier"),
-        F.col("commit_ts").alias("valid_from"),
-        F.lead("commit_ts").over(w).alias("valid_to"),
     )
 
 
+def profile_intervals(profiles: DataFrame) -> DataFrame:
+    """Validity interval of every profile image.
+
+    Images of a customer are ordered by commit time, then sequence; each is
+    valid from its commit time until the next image's.
+    """
+    iv = version_intervals(_profile_images(profiles), "customer_id", "commit_ts", ["change_seq"], ["segment", "risk_tier"])
+    return iv.select("customer_id", "version", "change_seq", "segment", "risk_tier", "valid_from", "valid_to")
+
+
 def profile_history(spark: SparkSession, root: str) -> DataFrame:
     """Validity intervals of every customer profile image."""
     feed = load_feed(spark, root)
@@ -80,40 +84,17 @@ def profile_history(spark: SparkSession, root: str) -> DataFrame:
 def event_segment_asof(spark: SparkSession, root: str) -> DataFrame:
     """Event changes tagged with the profile segment in force at commit time, per day and segment.
 
-    An as-of lookup without pairing every event with every profile image:
-    events and images of a customer are merged into one time line ordered by
-    time (an image before an event at the same instant) and the last image
-    seen is carried forward.
+    The image in force is the customer's last image committed at or before
+    the event (ties: greatest sequence), which is the image whose validity
+    interval holds the commit time.
     """
     feed = load_feed(spark, root)
-    intervals = profile_intervals(feed.changes["customer_profile"])
+    images = _profile_images(feed.changes["customer_profile"]).select("customer_id", "commit_ts", "change_seq", "segment")
     events = dedupe_changes(
         feed.changes["customer_events"].where(F.col("customer_id").isNotNull()).select("change_seq", "customer_id", "commit_ts")
     )
-    images = intervals.select(
-        "customer_id",
-        F.col("valid_from").alias("at"),
-        F.lit(0).alias("kind"),
-        F.struct("version", "segment").alias("image"),
-        F.lit(None).cast("bigint").alias("change_seq"),
-    )
-    marks = events.select(
-        "customer_id",
-        F.col("commit_ts").alias("at"),
-        F.lit(1).alias("kind"),
-        F.lit(None).cast(images.schema["image"].dataType).alias("image"),
-        "change_seq",
-    )
-    w = (
-        Window.partitionBy("customer_id")
-        .orderBy("at", "kind", F.col("image.version"))
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    tagged = images.unionByName(marks).withColumn("_in_force", F.last("image", ignorenulls=True).over(w))
-    tagged = tagged.where(F.col("kind") == 1).select(
-        F.to_date("at").alias("day"), F.col("_in_force.segment").alias("segment"), "customer_id"
-    )
-    return tagged.groupBy("day", "segment").agg(
+    tagged = as_of(events, images, "customer_id", "commit_ts", "commit_ts", ["change_seq"], ["segment"])
+    return tagged.groupBy(F.to_date("commit_ts").alias("day"), "segment").agg(
         F.count(F.lit(1)).cast("bigint").alias("changes"), F.count_distinct("customer_id").cast("bigint").alias("customers")
     )
 
