@@ -191,10 +191,10 @@ def top_customers_by_changes(spark: SparkSession, root: str, k: int = 20) -> Dat
     per = changes.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("changes"), F.count_distinct("event_id").alias("events")
     )
-    total = per.agg(F.sum("changes").alias("_total"))
+    total = changes.count()
     top = per.where(F.col("customer_id").isNotNull()).orderBy(F.desc("changes"), F.asc("customer_id")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("changes"), F.asc("customer_id")))
-    return top.join(total, how="left").select(
+    return top.withColumn("_total", F.lit(total)).select(
         rank.cast("int").alias("rank"),
         "customer_id",
         F.col("changes").cast("bigint"),
@@ -204,28 +204,32 @@ def top_customers_by_changes(spark: SparkSession, root: str, k: int = 20) -> Dat
 
 
 def production_key_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Per production table: rows, null-key rows, repeated keys, surplus and exact duplicates."""
+    """Per production table: rows, null-key rows, repeated keys, surplus and exact duplicates.
+
+    One aggregation chain: rows are counted per distinct row, those counts per
+    key, and the key counts once more; each step is combined map side.
+    """
     feed = load_feed(spark, root)
     parts = []
     for t in MERGED_TABLES:
         prod = feed.production[t.name]
-        keyed = all_present(t.keys)
-        per_key = prod.groupBy(*t.keys).agg(F.count(F.lit(1)).alias("_n"), F.max(keyed.cast("int")).alias("_keyed"))
-        keys = per_key.agg(
+        per_row = prod.groupBy(*prod.columns).agg(F.count(F.lit(1)).alias("_n"))
+        per_key = per_row.groupBy(*t.keys).agg(
+            F.sum("_n").alias("_n"), F.sum(F.col("_n") - 1).alias("_copies"), F.max(all_present(t.keys).cast("int")).alias("_keyed")
+        )
+        keyed_dup = (F.col("_keyed") == 1) & (F.col("_n") > 1)
+        agg = per_key.agg(
             F.sum("_n").alias("rows"),
             F.sum(F.when(F.col("_keyed") == 0, F.col("_n"))).alias("null_key_rows"),
-            F.count_if((F.col("_keyed") == 1) & (F.col("_n") > 1)).alias("duplicated_keys"),
-            F.sum(F.when((F.col("_keyed") == 1) & (F.col("_n") > 1), F.col("_n") - 1)).alias("surplus_rows"),
+            F.count_if(keyed_dup).alias("duplicated_keys"),
+            F.sum(F.when(keyed_dup, F.col("_n") - 1)).alias("surplus_rows"),
+            F.sum("_copies").alias("exact_duplicate_rows"),
         )
-        distinct_rows = prod.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
         parts.append(
-            keys.join(distinct_rows, how="left").select(
+            agg.select(
                 F.lit(t.name).alias("table_name"),
-                F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-                F.coalesce("null_key_rows", F.lit(0)).cast("bigint").alias("null_key_rows"),
-                F.coalesce("duplicated_keys", F.lit(0)).cast("bigint").alias("duplicated_keys"),
-                F.coalesce("surplus_rows", F.lit(0)).cast("bigint").alias("surplus_rows"),
-                (F.coalesce("rows", F.lit(0)) - F.col("_distinct")).cast("bigint").alias("exact_duplicate_rows"),
+                *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                  for c in ("rows", "null_key_rows", "duplicated_keys", "surplus_rows", "exact_duplicate_rows")],
             )
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -238,9 +242,9 @@ def upsert_change_counts(spark: SparkSession, root: str) -> DataFrame:
     for t in MERGED_TABLES:
         prod = feed.production[t.name]
         counts = change_counts(prod, stage_slices(feed.changes[t.name], t), t.keys, SLICE)
-        size = prod.agg(F.count(F.lit(1)).alias("_prod"))
+        size = prod.count()
         parts.append(
-            counts.join(size, how="left").select(
+            counts.withColumn("_prod", F.lit(size)).select(
                 F.lit(t.name).alias("table_name"),
                 *SLICE,
                 "rows_removed",

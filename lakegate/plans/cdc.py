@@ -57,12 +57,14 @@ def slot_outcomes(
     tables: Sequence[MergedTable] = MERGED_TABLES,
     staged: dict[str, DataFrame] | None = None,
     use_health: bool = True,
+    with_counts: bool = False,
 ) -> DataFrame:
     """Outcome of the change job for every slot of ``slots``.
 
     Columns: run_date, run_hour, status ('succeeded', 'failed', 'halted'),
     first_failure ('health', 'drift' or the first failing check's name),
-    failed_table, and ``staged_<table>`` row counts (0 unless staged).
+    failed_table, and with ``with_counts`` the ``staged_<table>`` row counts
+    (0 unless staged).
     """
     staged = staged if staged is not None else staged_all(feed, tables)
     names = [t.name for t in tables]
@@ -75,11 +77,11 @@ def slot_outcomes(
         out = out.withColumn("_health", F.lit("ok"))
     drift = drift_by_slot(feed.snapshots, slots, tables).select(*SLICE, "drift_ok")
     gate = first_failure(quality_gate(staged, tables, within=SLICE, batches=slots), SLICE)
-    counts = None
-    for t in tables:
-        c = staged[t.name].groupBy(*SLICE).agg(F.count(F.lit(1)).alias(f"_n_{t.name}"))
-        counts = c if counts is None else counts.join(c, list(SLICE), "full")
-    out = out.join(drift, list(SLICE), "left").join(gate, list(SLICE), "left").join(counts, list(SLICE), "left")
+    out = out.join(drift, list(SLICE), "left").join(gate, list(SLICE), "left")
+    if with_counts:
+        for t in tables:
+            c = staged[t.name].groupBy(*SLICE).agg(F.count(F.lit(1)).alias(f"_n_{t.name}"))
+            out = out.join(c, list(SLICE), "left")
 
     health_ok = F.col("_health") == "ok"
     drift_ok = F.coalesce(F.col("drift_ok"), F.lit(False))
@@ -96,6 +98,7 @@ def slot_outcomes(
     staged_cols = [
         F.when(health_ok & drift_ok, F.coalesce(F.col(f"_n_{t.name}"), F.lit(0))).otherwise(0).cast("bigint").alias(f"staged_{t.name}")
         for t in tables
+        if with_counts
     ]
     return out.select(
         *SLICE,
@@ -111,6 +114,7 @@ def replay(
     slots: DataFrame,
     tables: Sequence[MergedTable] = MERGED_TABLES,
     use_health: bool = True,
+    with_counts: bool = False,
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Final production tables after running every slot in order, and the outcomes.
 
@@ -118,7 +122,7 @@ def replay(
     delete-then-insert upsert of its staging batch.
     """
     staged = staged_all(feed, tables)
-    outcomes = slot_outcomes(feed, slots, tables, staged, use_health)
+    outcomes = slot_outcomes(feed, slots, tables, staged, use_health, with_counts)
     applied = outcomes.where(F.col("status") == "succeeded").select(*SLICE)
     final = {}
     for t in tables:

@@ -186,7 +186,7 @@ class ChangeApplier:
                 snapshots=self.snapshots,
             )
             slots = batch.select(*SLICE).distinct()
-            final, outcomes = replay(feed, slots, self.tables, use_health=False)
+            final, outcomes = replay(feed, slots, self.tables, use_health=False, with_counts=True)
             outcomes = outcomes.persist()
             self.reports(outcomes, batch_id)
             applied = outcomes.where(F.col("status") == "succeeded").limit(1).count() > 0
