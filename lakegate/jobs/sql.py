@@ -309,6 +309,205 @@ SELECT source_system, run_date, CAST(count(*) AS BIGINT) AS total_records, CAST(
   CAST(count(*) FILTER (WHERE claim_amount IS NOT NULL AND ({_AMT}) IS NULL) AS BIGINT) AS bad_amounts
 FROM claim_records GROUP BY ALL"""
 
+
+# --- more change-log jobs ------------------------------------------------------------
+
+
+def _staged_all(change_table: str, keys: tuple[str, ...], columns: tuple[str, ...]) -> str:
+    return _staging(change_table, keys, ("run_date", "run_hour", *columns), "TRUE")
+
+
+_NULL_CHECKS = (
+    ("customer_events", "cdc_events", EVENT_KEYS, EVENT_COLS, ("customer_id", "event_type", "event_timestamp"), 0.05),
+    ("customer_profile", "cdc_profiles", PROFILE_KEYS, PROFILE_COLS, ("customer_id", "segment"), 0.02),
+)
+NULL_RATES_BY_SLOT = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, run_date, run_hour, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS nulls,
+  CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / count(*) AS null_rate,
+  CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / count(*) <= {thr} AS passed
+FROM {_staged_all(src, keys, cols)} GROUP BY run_date, run_hour"""
+    for t, src, keys, cols, checked, thr in _NULL_CHECKS
+    for c in checked
+)
+
+
+def _change_counts(t: str, src: str, prod: str, keys: tuple[str, ...], cols: tuple[str, ...]) -> str:
+    k = ", ".join(keys)
+    keyed = " AND ".join(f"{x} IS NOT NULL" for x in keys)
+    loose = " OR ".join(f"{x} IS NULL" for x in keys)
+    return f"""SELECT '{t}' AS table_name, a.run_date, a.run_hour, CAST(coalesce(r.removed, 0) AS BIGINT) AS rows_removed,
+  CAST(a.added AS BIGINT) AS rows_added, CAST(a.nk AS BIGINT) AS null_key_added,
+  CAST((SELECT count(*) FROM {prod}) - coalesce(r.removed, 0) + a.added AS BIGINT) AS rows_after
+FROM (SELECT run_date, run_hour, count(*) AS added, count(*) FILTER (WHERE {loose}) AS nk FROM {_staged_all(src, keys, cols)} GROUP BY ALL) a
+LEFT JOIN (SELECT s.run_date, s.run_hour, sum(p.n) AS removed
+           FROM (SELECT DISTINCT run_date, run_hour, {k} FROM {_staged_all(src, keys, cols)} WHERE {keyed}) s
+           JOIN (SELECT {k}, count(*) AS n FROM {prod} WHERE {keyed} GROUP BY ALL) p USING ({k}) GROUP BY ALL) r
+USING (run_date, run_hour)"""
+
+
+UPSERT_CHANGE_COUNTS = "\nUNION ALL\n".join(
+    _change_counts(t, src, prod, keys, cols)
+    for t, src, prod, keys, cols in (
+        ("customer_events", "cdc_events", "prod_events", EVENT_KEYS, EVENT_COLS),
+        ("customer_profile", "cdc_profiles", "prod_profiles", PROFILE_KEYS, PROFILE_COLS),
+        ("subscription_changes", "cdc_subscriptions", "prod_subscriptions", SUB_KEYS, SUB_COLS),
+    )
+)
+
+TOP_CUSTOMERS_BY_CHANGES = """
+WITH d AS (SELECT DISTINCT change_seq, customer_id, event_id FROM cdc_events),
+c AS (SELECT customer_id, count(*) AS changes, count(DISTINCT event_id) AS events FROM d WHERE customer_id IS NOT NULL GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY changes DESC, customer_id) AS INTEGER) AS rank, customer_id,
+  CAST(changes AS BIGINT) AS changes, CAST(events AS BIGINT) AS events,
+  CAST(changes AS DOUBLE) / (SELECT count(*) FROM d) AS share
+FROM c ORDER BY changes DESC, customer_id LIMIT 20"""
+
+CHANGE_LAG_BY_TABLE = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, max(commit_ts) AS last_commit_ts,
+  CAST(max(date_sub('second', commit_ts, landed_ts)) AS BIGINT) AS max_lag_seconds,
+  CAST(count(*) FILTER (WHERE date_sub('second', commit_ts, landed_ts) > 3600) AS DOUBLE) / nullif(count(*), 0) AS p_late,
+  CAST(date_sub('second', max(commit_ts), TIMESTAMP '2025-07-31 00:00:00') AS BIGINT) AS stale_seconds
+FROM (SELECT DISTINCT change_seq, commit_ts, landed_ts FROM {src} WHERE landed_ts < TIMESTAMP '2025-07-31 00:00:00')"""
+    for t, src, _ in _CHANGES
+)
+
+
+def _latest_keyed(src: str, keys: tuple[str, ...]) -> str:
+    keyed = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    return f"""(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(keys)} ORDER BY commit_ts DESC, change_seq DESC) AS rn
+  FROM (SELECT DISTINCT * FROM {src}) WHERE {keyed}) WHERE rn = 1)"""
+
+
+SUBSCRIPTION_MIX_BY_MONTH = f"""
+SELECT CAST(date_trunc('month', effective_date) AS DATE) AS month, upper({_trim('change_type')}) AS change_type,
+  CAST(count(*) AS BIGINT) AS subscriptions, CAST(count(DISTINCT customer_id) AS BIGINT) AS customers
+FROM {_latest_keyed('cdc_subscriptions', SUB_KEYS)} GROUP BY ALL"""
+
+CUSTOMER_SNAPSHOT = f"""
+WITH p AS (SELECT customer_id, lower({_trim('segment')}) AS segment, lower({_trim('risk_tier')}) AS risk_tier FROM {_latest_keyed('cdc_profiles', PROFILE_KEYS)}),
+e AS (SELECT customer_id, count(*) AS events FROM {_latest_keyed('cdc_events', EVENT_KEYS)} GROUP BY ALL),
+s AS (SELECT customer_id, count(*) AS subscriptions, count(*) FILTER (WHERE upper({_trim('change_type')}) = 'CANCEL') AS cancelled
+      FROM {_latest_keyed('cdc_subscriptions', SUB_KEYS)} GROUP BY ALL)
+SELECT customer_id, p.segment, p.risk_tier, CAST(coalesce(e.events, 0) AS BIGINT) AS events,
+  CAST(coalesce(s.subscriptions, 0) AS BIGINT) AS subscriptions, CAST(coalesce(s.cancelled, 0) AS BIGINT) AS cancelled
+FROM p FULL JOIN e USING (customer_id) FULL JOIN s USING (customer_id)"""
+
+_PROFILE_IMAGES = f"""(SELECT customer_id, change_seq, commit_ts, lower({_trim('segment')}) AS segment, lower({_trim('risk_tier')}) AS risk_tier
+  FROM (SELECT DISTINCT * FROM cdc_profiles) WHERE customer_id IS NOT NULL)"""
+_HISTORY = f"""(SELECT customer_id, CAST(row_number() OVER w AS INTEGER) AS version, change_seq, segment, risk_tier,
+  commit_ts AS valid_from, lead(commit_ts) OVER w AS valid_to
+FROM {_PROFILE_IMAGES} WINDOW w AS (PARTITION BY customer_id ORDER BY commit_ts, change_seq))"""
+PROFILE_HISTORY = f"SELECT * FROM {_HISTORY}"
+EVENT_SEGMENT_ASOF = f"""
+SELECT CAST(e.commit_ts AS DATE) AS day, h.segment, CAST(count(*) AS BIGINT) AS changes, CAST(count(DISTINCT e.customer_id) AS BIGINT) AS customers
+FROM (SELECT DISTINCT change_seq, customer_id, commit_ts FROM cdc_events WHERE customer_id IS NOT NULL) e
+LEFT JOIN {_HISTORY} h ON h.customer_id = e.customer_id AND h.valid_from <= e.commit_ts AND (h.valid_to IS NULL OR h.valid_to > e.commit_ts)
+GROUP BY ALL"""
+
+MERGE_SUMMARY = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, CAST((SELECT count(*) FROM {staged}) AS BIGINT) AS staged_rows,
+  CAST((SELECT count(*) FROM ({_upsert(prod, staged, keys)})) AS BIGINT) AS production_rows,
+  (SELECT CAST(latency_seconds AS BIGINT) FROM feed_status WHERE table_name = '{t}'
+     AND checked_at >= TIMESTAMP '{SLICE_DATE} {SLICE_HOUR:02d}:00:00' AND checked_at < TIMESTAMP '{SLICE_DATE} {SLICE_HOUR:02d}:00:00' + INTERVAL 4 HOUR
+   ORDER BY checked_at DESC, check_id DESC LIMIT 1) AS latency_seconds"""
+    for t, prod, staged, keys in (
+        ("customer_events", "prod_events", STAGED_EVENTS, EVENT_KEYS),
+        ("customer_profile", "prod_profiles", STAGED_PROFILES, PROFILE_KEYS),
+        ("subscription_changes", "prod_subscriptions", STAGED_SUBSCRIPTIONS, SUB_KEYS),
+    )
+)
+
+# --- streams' final results -----------------------------------------------------------
+
+STREAM_FEED_LAG = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, run_date, run_hour, CAST(count(*) AS BIGINT) AS changes,
+  CAST(max(date_sub('second', commit_ts, landed_ts)) AS BIGINT) AS max_lag_seconds,
+  CAST(count(*) FILTER (WHERE CAST(commit_ts AS DATE) + (hour(commit_ts) - hour(commit_ts) % 4) * INTERVAL 1 HOUR
+                            < CAST(landed_ts AS DATE) + (hour(landed_ts) - hour(landed_ts) % 4) * INTERVAL 1 HOUR) AS BIGINT) AS late_changes,
+  max(commit_ts) AS last_commit_ts
+FROM (SELECT DISTINCT change_seq, run_date, run_hour, commit_ts, landed_ts FROM {src}) GROUP BY ALL"""
+    for t, src, _ in _CHANGES
+)
+EVENT_TYPE_HOURLY_STREAM = f"""
+SELECT date_trunc('hour', commit_ts) AS hour, lower({_trim('event_type')}) AS event_type,
+  CAST(count(*) AS BIGINT) AS changes, CAST(count(DISTINCT customer_id) AS BIGINT) AS customers
+FROM (SELECT DISTINCT * FROM cdc_events) GROUP BY ALL"""
+
+# --- more claims jobs -----------------------------------------------------------------
+
+_TYPED_ALL = f"""(SELECT *, {_SD} AS _sd, {_AMT} AS _amt, {_TS} AS _ts FROM {TIDY})"""
+_VERSIONS = f"(SELECT DISTINCT * FROM {_TYPED_ALL} WHERE claim_id IS NOT NULL)"
+# Version order; a null ranks lowest in every field.
+_ORDER = ", ".join(
+    f"{c} {{d}} NULLS {{n}}"
+    for c in ("run_date", "_ts", "claim_status", "claim_amount", "file_name", "member_id", "provider_id", "_sd", "_amt")
+)
+_CURRENT = f"""(SELECT * EXCLUDE (rn) FROM (SELECT *, count(*) OVER (PARTITION BY claim_id) AS versions,
+    row_number() OVER (PARTITION BY claim_id ORDER BY {_ORDER.format(d="DESC", n="LAST")}) AS rn FROM {_VERSIONS}) WHERE rn = 1)"""
+CLAIM_CURRENT_STATE = f"""SELECT claim_id, member_id, provider_id, _sd AS service_date, _amt AS claim_amount, claim_status,
+  _ts AS loaded_at, run_date, CAST(versions AS BIGINT) AS versions FROM {_CURRENT}"""
+CLAIM_CORRECTIONS = f"""
+WITH v AS (SELECT *, count(*) OVER (PARTITION BY claim_id) AS versions,
+  row_number() OVER (PARTITION BY claim_id ORDER BY {_ORDER.format(d="ASC", n="FIRST")}) AS first_rn,
+  row_number() OVER (PARTITION BY claim_id ORDER BY {_ORDER.format(d="DESC", n="LAST")}) AS last_rn FROM {_VERSIONS})
+SELECT f.claim_id, CAST(f.versions AS BIGINT) AS versions, f.run_date AS first_run_date, l.run_date AS last_run_date,
+  f._amt AS first_amount, l._amt AS last_amount, f.claim_status AS first_status, l.claim_status AS last_status
+FROM v f JOIN v l ON f.claim_id = l.claim_id AND f.first_rn = 1 AND l.last_rn = 1 WHERE f.versions >= 2"""
+MEMBER_CLAIM_TOTALS = f"""
+SELECT member_id, CAST(count(*) AS BIGINT) AS claims, CAST(sum(CAST(_amt AS DECIMAL(38, 6))) AS DOUBLE) AS total_amount,
+  CAST(count(DISTINCT provider_id) AS BIGINT) AS providers, CAST(count(*) FILTER (WHERE claim_status = 'DENIED') AS BIGINT) AS denied,
+  min(_sd) AS first_service, max(_sd) AS last_service
+FROM {_CURRENT} WHERE member_id IS NOT NULL GROUP BY ALL"""
+
+CLAIMS_AMOUNT_ROLLUP = f"""
+SELECT CASE GROUPING(partition_date, claim_status) WHEN 0 THEN 'detail' WHEN 1 THEN 'date' ELSE 'total' END AS level,
+  partition_date, claim_status, CAST(count(*) AS BIGINT) AS claims,
+  CAST(sum(CAST(claim_amount AS DECIMAL(38, 6))) AS DOUBLE) AS total_amount,
+  CAST(count(*) FILTER (WHERE claim_status = 'DENIED') AS DOUBLE) / count(*) AS denied_share
+FROM {FACT_TYPED} GROUP BY ROLLUP (partition_date, claim_status)"""
+TOP_PROVIDERS_BY_AMOUNT = f"""
+WITH p AS (SELECT provider_id, CAST(sum(CAST(claim_amount AS DECIMAL(38, 6))) AS DOUBLE) AS total_amount, CAST(count(*) AS BIGINT) AS claims
+           FROM {FACT_TYPED} WHERE provider_id IS NOT NULL GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY total_amount DESC NULLS LAST, provider_id) AS INTEGER) AS rank, provider_id, total_amount, claims
+FROM p ORDER BY total_amount DESC NULLS LAST, provider_id LIMIT 10"""
+
+BRONZE_READINESS = f"""
+WITH grid AS (SELECT s.source_system, CAST(d AS DATE) AS run_date FROM (SELECT DISTINCT source_system FROM lake_objects) s,
+              range(DATE '{FIRST_DAY}', DATE '{LAST_DAY}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
+o AS (SELECT source_system, run_date, count(*) AS objects,
+      count(*) FILTER (WHERE file_name <> '_SUCCESS' AND NOT suffix(file_name, '.tmp')) AS data_objects,
+      count(*) FILTER (WHERE file_name = '_SUCCESS') > 0 AS has_marker FROM lake_objects WHERE layer = 'bronze' GROUP BY ALL),
+r AS (SELECT source_system, run_date, count(*) AS n FROM claim_records GROUP BY ALL)
+SELECT source_system, run_date, CAST(coalesce(objects, 0) AS BIGINT) AS objects, CAST(coalesce(data_objects, 0) AS BIGINT) AS data_objects,
+  coalesce(has_marker, false) AS has_marker, coalesce(objects, 0) > 0 AS available, coalesce(has_marker, false) AS complete,
+  CAST(coalesce(r.n, 0) AS BIGINT) AS bronze_rows
+FROM grid LEFT JOIN o USING (source_system, run_date) LEFT JOIN r USING (source_system, run_date)"""
+
+_BAD_DAY = f"(SELECT min(run_date) FROM claim_records WHERE {_BAD})"
+_FILES = f"""(SELECT source_system, file_name FROM lake_objects WHERE layer = 'bronze' AND file_name <> '_SUCCESS' AND run_date = {_BAD_DAY}
+  UNION SELECT source_system, file_name FROM claim_records WHERE run_date = {_BAD_DAY})"""
+_FILE_COUNTS = f"""(SELECT source_system, file_name, count(*) AS n, count(*) FILTER (WHERE {_BAD}) AS bad
+  FROM claim_records WHERE run_date = {_BAD_DAY} GROUP BY ALL)"""
+FILE_LOAD_REPORT = f"""
+SELECT f.source_system, f.file_name, CAST(coalesce(c.n, 0) AS BIGINT) AS rows, CAST(coalesce(c.bad, 0) AS BIGINT) AS bad_rows,
+  CASE WHEN coalesce(c.n, 0) = 0 THEN 'empty' WHEN c.bad > 0 THEN 'skipped' ELSE 'loaded' END AS status
+FROM {_FILES} f LEFT JOIN {_FILE_COUNTS} c USING (source_system, file_name)"""
+SKIPPED_FILE_QUARANTINE = f"""
+SELECT r.source_system, r.file_name, {_trim('r.claim_id')} AS claim_id,
+  ({_trim('service_date')} IS NOT NULL AND ({_SD}) IS NULL) AS bad_service_date,
+  ({_trim('claim_amount')} IS NOT NULL AND ({_AMT}) IS NULL) AS bad_amount,
+  ({_trim('loaded_at')} IS NOT NULL AND ({_TS}) IS NULL) AS bad_loaded_at,
+  CAST(CAST(({_trim('service_date')} IS NOT NULL AND ({_SD}) IS NULL) AS INTEGER)
+     + CAST(({_trim('claim_amount')} IS NOT NULL AND ({_AMT}) IS NULL) AS INTEGER)
+     + CAST(({_trim('loaded_at')} IS NOT NULL AND ({_TS}) IS NULL) AS INTEGER) AS INTEGER) AS bad_fields
+FROM claim_records r JOIN {_FILE_COUNTS} c USING (source_system, file_name)
+WHERE r.run_date = {_BAD_DAY} AND c.bad > 0"""
+FACT_LOAD = _typed(f"""(SELECT r.* FROM claim_records r WHERE r.run_date = DATE '{RUN_DATE}' AND NOT EXISTS (
+  SELECT 1 FROM claim_records b WHERE b.run_date = r.run_date AND b.source_system = r.source_system AND b.file_name = r.file_name AND {_BAD.replace('service_date', 'b.service_date').replace('claim_amount', 'b.claim_amount').replace('loaded_at', 'b.loaded_at')}))""")
+CLAIMS_DAILY_RUN = f"SELECT * FROM {FACT_TYPED} WHERE partition_date = DATE '{RUN_DATE}'"
+BRONZE_INGEST = f"SELECT * FROM claim_records WHERE run_date = DATE '{RUN_DATE}'"
+
 BY_QUERY = {
     "stage_events": STAGE_EVENTS,
     "stage_profiles": STAGE_PROFILES,
@@ -345,4 +544,26 @@ BY_QUERY = {
     "claims_metrics_by_source": CLAIMS_METRICS_BY_SOURCE,
     "claims_stream_to_silver": f"SELECT * FROM {SILVER}",
     "stream_dedupe_changes": "SELECT DISTINCT * FROM cdc_events",
+    "null_rates_by_slot": NULL_RATES_BY_SLOT,
+    "upsert_change_counts": UPSERT_CHANGE_COUNTS,
+    "top_customers_by_changes": TOP_CUSTOMERS_BY_CHANGES,
+    "change_lag_by_table": CHANGE_LAG_BY_TABLE,
+    "subscription_mix_by_month": SUBSCRIPTION_MIX_BY_MONTH,
+    "customer_snapshot": CUSTOMER_SNAPSHOT,
+    "profile_history": PROFILE_HISTORY,
+    "event_segment_asof": EVENT_SEGMENT_ASOF,
+    "merge_summary": MERGE_SUMMARY,
+    "stream_feed_lag": STREAM_FEED_LAG,
+    "event_type_hourly_stream": EVENT_TYPE_HOURLY_STREAM,
+    "claim_current_state": CLAIM_CURRENT_STATE,
+    "claim_corrections": CLAIM_CORRECTIONS,
+    "member_claim_totals": MEMBER_CLAIM_TOTALS,
+    "claims_amount_rollup": CLAIMS_AMOUNT_ROLLUP,
+    "top_providers_by_amount": TOP_PROVIDERS_BY_AMOUNT,
+    "bronze_readiness": BRONZE_READINESS,
+    "file_load_report": FILE_LOAD_REPORT,
+    "skipped_file_quarantine": SKIPPED_FILE_QUARANTINE,
+    "fact_load": FACT_LOAD,
+    "claims_daily_run": CLAIMS_DAILY_RUN,
+    "bronze_ingest": BRONZE_INGEST,
 }
