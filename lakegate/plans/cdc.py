@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from decimal import Decimal
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -153,6 +154,31 @@ class SliceResult:
         ]
 
 
+def _json_ready(v):
+    if isinstance(v, (dt.date, dt.datetime)):
+        return v.isoformat()
+    if isinstance(v, Decimal):
+        return str(v)
+    return v
+
+
+def write_report(store: VersionedStore, res: SliceResult) -> None:
+    """Keep the slice's outcome, gate checks and drift lists as JSON in the store."""
+    report = {
+        "run_date": res.run_date.isoformat(),
+        "run_hour": res.run_hour,
+        "status": res.status,
+        "first_failure": res.first_failure,
+        "failed_table": res.failed_table,
+        "staged_rows": res.staged_rows,
+        "latency_seconds": res.latency,
+        "gate": [{k: _json_ready(v) for k, v in r.items()} for r in res.gate],
+        "drift": [{k: _json_ready(v) for k, v in r.items()} for r in res.drift],
+    }
+    name = f"{res.run_date.isoformat()}_{res.run_hour:02d}.json"
+    store.fs.write_text(f"{store.root}/_reports/{name}", json.dumps(report, sort_keys=True))
+
+
 def _batch_key(run_date, run_hour: int) -> dict:
     return {"run_date": as_date(run_date).isoformat(), "run_hour": int(run_hour)}
 
@@ -181,6 +207,8 @@ def run_slice(
     def finish() -> SliceResult:
         for t in tables:
             res.production_rows[t.name] = store.read(t.name).count()
+        if not res.already_published:
+            write_report(store, res)
         return res
 
     done = next((m for m in store.manifests() if m.get("batch", {}).get("run_date") == batch["run_date"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -138,3 +139,7 @@ def test_failed_gate_changes_no_table(spark):
     assert result.status == "failed" and result.first_failure == bad["first_failure"]
     assert store.paths() == before
     assert len(result.gate) == 9
+    name = f"{result.run_date.isoformat()}_{result.run_hour:02d}.json"
+    report = json.loads(store.fs.read_text(f"{store.root}/_reports/{name}"))
+    assert report["status"] == "failed" and report["first_failure"] == bad["first_failure"]
+    assert len(report["gate"]) == 9
