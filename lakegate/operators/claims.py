@@ -39,10 +39,15 @@ def bronze_to_silver(bronze: DataFrame) -> DataFrame:
     return tidy_claims(bronze).distinct()
 
 
+def has_amount() -> Column:
+    """True for a silver row that belongs in gold: its amount is neither null nor empty."""
+    amount = F.col("claim_amount")
+    return amount.isNotNull() & (amount != "")
+
+
 def silver_to_gold(silver: DataFrame) -> DataFrame:
     """Silver rows whose amount is neither null nor empty; nothing aggregated."""
-    amount = F.col("claim_amount")
-    return silver.where(amount.isNotNull() & (amount != ""))
+    return silver.where(has_amount())
 
 
 def cast_flags(df: DataFrame) -> DataFrame:
@@ -140,27 +145,32 @@ def decide_days(silver: DataFrame, gold: DataFrame, listing: DataFrame, dates: D
     * ``files`` has one row per gold file of a succeeded date: rows and
       status ('loaded' or 'skipped').
 
-    The per-file verdict is an aggregation (one row per file), joined back by
-    a semi join, so a file holding a large share of the rows is never
-    gathered into one task.
+    ``gold`` must be ``silver_to_gold(silver)``.  Silver rows, gold rows and
+    the per-file verdict come from one aggregation of silver per file (silver
+    is read once for them); run-date counts roll up from those file rows.  The
+    verdict is joined back to gold by a semi join, so a file holding a large
+    share of the rows is never gathered into one task.
     """
     has_data = data_objects(listing).select("run_date").distinct().withColumn("has_data", F.lit(True))
-    silver_n = silver.groupBy("run_date").agg(F.count(F.lit(1)).alias("silver_rows"))
-    gold_n = gold.groupBy("run_date").agg(F.count(F.lit(1)).alias("gold_rows"))
 
-    flagged = cast_flags(gold)
+    flagged = cast_flags(silver)
+    in_gold = has_amount()
     per_file = (
-        flagged.withColumn("_bad", any_bad(flagged))
+        flagged.withColumn("_bad", in_gold & any_bad(flagged))
         .groupBy(*FILE_KEY)
-        .agg(F.count(F.lit(1)).alias("_rows"), F.max(F.col("_bad").cast("int")).alias("_bad"))
+        .agg(
+            F.count(F.lit(1)).alias("_silver"),
+            F.count_if(in_gold).alias("_rows"),
+            F.max(F.col("_bad").cast("int")).alias("_bad"),
+        )
     )
-
-    days = (
-        dates.select("run_date")
-        .join(has_data, "run_date", "left")
-        .join(silver_n, "run_date", "left")
-        .join(gold_n, "run_date", "left")
+    day_n = per_file.groupBy("run_date").agg(
+        F.sum("_silver").alias("silver_rows"), F.sum("_rows").alias("gold_rows")
     )
+    # Files that reach gold: at least one row carries an amount.
+    per_file = per_file.where(F.col("_rows") > 0)
+
+    days = dates.select("run_date").join(has_data, "run_date", "left").join(day_n, "run_date", "left")
     no_data = F.col("has_data").isNull()
     s = F.coalesce("silver_rows", F.lit(0)).cast("bigint")
     g = F.coalesce("gold_rows", F.lit(0)).cast("bigint")
@@ -192,7 +202,10 @@ def decide_days(silver: DataFrame, gold: DataFrame, listing: DataFrame, dates: D
     )
 
     good_files = per_file.where(F.col("_bad") == 0).select(*FILE_KEY).join(go, "run_date", "left_semi")
-    loaded = gold.join(good_files, list(FILE_KEY), "left_semi")
+    # Null-safe keys: rows without a file name form one group here as they do
+    # in the per-file counts, so the rows loaded always match the report.
+    match = [gold[k].eqNullSafe(good_files[k]) for k in FILE_KEY]
+    loaded = gold.join(good_files, match, "left_semi")
     fact = typed_projection(
         loaded.withColumn("source_file", F.col("file_name")), carry=("source_system", "source_file")
     )
