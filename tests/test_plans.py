@@ -71,6 +71,19 @@ def test_daily_run_halts_on_row_loss_and_skips_without_data(spark):
     assert metrics[d1] == (20, 1, 20.0, 0)
 
 
+def test_rows_without_a_file_name_load_as_one_group_and_match_the_report(spark):
+    d = dt.date(2025, 6, 1)
+    rows = [_claim(f"F{i}", "1.00", "f") for i in range(50)]
+    rows += [_claim("N1", "2.00", None), _claim("N2", "3.00", None), _claim("E1", None, "no_amount")]
+    root = _claims_folder(spark, rows, [(d, "f"), (d, "no_amount")])
+    report = claims_jobs.claims_run_report(spark, root, d, 1).collect()[0]
+    assert (report["status"], report["silver_rows"], report["gold_rows"]) == ("succeeded", 53, 52)
+    assert (report["files_loaded"], report["files_skipped"], report["rows_loaded"]) == (2, 0, 52)
+    fact = claims_jobs.fact_rows(spark, root, d, 1)
+    assert fact.count() == 52
+    assert fact.where(F.col("claim_id").isin("N1", "N2")).count() == 2
+
+
 def test_backfill_restart_loads_each_date_once(spark):
     root = data_dir("sf0.001")
     lake = plan.ClaimsLake(_scratch())
