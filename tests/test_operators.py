@@ -6,7 +6,6 @@ import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from lakegate.functions.text import amount_or_null, date_or_null, is_json_object, tidy, timestamp_or_null
 from lakegate.operators.compaction import latest_per_key
