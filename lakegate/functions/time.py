@@ -33,6 +33,11 @@ def slot_start(run_date: str | Column, run_hour: str | Column) -> Column:
     )
 
 
+def slot_order(run_date: str | Column, run_hour: str | Column) -> Column:
+    """An integer that orders slots in time: hours since 1970-01-01 at the slot start."""
+    return F.unix_date(_col(run_date)).cast("long") * 24 + _col(run_hour).cast("long")
+
+
 def whole_seconds_between(start: str | Column, end: str | Column) -> Column:
     """Whole seconds from start to end, truncated toward zero."""
     return F.timestamp_diff("SECOND", _col(start), _col(end))

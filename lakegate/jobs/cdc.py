@@ -83,7 +83,7 @@ def _published_upsert(spark, root, table: MergedTable, run_date, run_hour) -> Da
     store.initialise({table.name: feed.production_paths[table.name]})
     staged = stage_slice(feed.changes[table.name], table, run_date, run_hour)
     batch = {"run_date": dt.date.fromisoformat(str(run_date)).isoformat(), "run_hour": int(run_hour)}
-    store.publish({table.name: upsert(store.read(table.name), staged, table.keys)}, batch)
+    store.publish_upserts({table.name: staged}, {table.name: table.keys}, batch)
     return store.read(table.name)
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from lakegate.operators.compaction import latest_per_key
 from lakegate.operators.guards import drift_by_slot, feed_health, latest_checks, schema_drift
-from lakegate.operators.merge import replay_upserts, upsert
+from lakegate.operators.merge import replay_upserts
 from lakegate.operators.quality import first_failure, quality_gate
 from lakegate.plans.store import VersionedStore
 from lakegate.sources.tables import ChangeFeed, as_date, slice_rows
@@ -122,16 +122,28 @@ def replay(
     Only succeeded slots change the tables; each changes them by a
     delete-then-insert upsert of its staging batch.
     """
-    staged = staged_all(feed, tables)
-    outcomes = slot_outcomes(feed, slots, tables, staged, use_health, with_counts)
-    applied = outcomes.where(F.col("status") == "succeeded").select(*SLICE)
+    batches, outcomes = applied_batches(feed, slots, tables, use_health, with_counts)
     final = {}
     for t in tables:
-        batches = staged[t.name].join(applied, list(SLICE), "left_semi").withColumn("_batch", F.struct(*SLICE))
-        final[t.name] = replay_upserts(feed.production[t.name], batches.drop(*SLICE), t.keys, "_batch")
+        ordered = batches[t.name].withColumn("_batch", F.struct(*SLICE)).drop(*SLICE)
+        final[t.name] = replay_upserts(feed.production[t.name], ordered, t.keys, "_batch")
     return final, outcomes
 
 
+def applied_batches(
+    feed: ChangeFeed,
+    slots: DataFrame,
+    tables: Sequence[MergedTable] = MERGED_TABLES,
+    use_health: bool = True,
+    with_counts: bool = False,
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Staging rows of every slot that succeeds, with its slice columns, and all outcomes."""
+    staged = staged_all(feed, tables)
+    outcomes = slot_outcomes(feed, slots, tables, staged, use_health, with_counts)
+    applied = outcomes.where(F.col("status") == "succeeded").select(*SLICE)
+    return {t.name: staged[t.name].join(applied, list(SLICE), "left_semi") for t in tables}, outcomes
+
+
 @dataclass
 class SliceResult:
     """What one run of the change job did."""
@@ -251,8 +263,7 @@ def run_slice(
         res.status, res.first_failure, res.failed_table = "failed", failing[0]["check_name"], failing[0]["table_name"]
         return finish()
 
-    new = {t.name: upsert(store.read(t.name), staged[t.name], t.keys) for t in tables}
-    store.publish(new, {**batch, "staged": res.staged_rows})
+    store.publish_upserts(staged, {t.name: t.keys for t in tables}, {**batch, "staged": res.staged_rows})
     return finish()
 
 

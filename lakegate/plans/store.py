@@ -9,6 +9,14 @@ again.  Manifests also record the batch key (a landing slice, a run date, a
 stream batch id), so a batch that was already published is recognised and
 not applied twice.  One writer per store is assumed.
 
+Upserts are published merge-on-read: a table version is a base folder plus
+the ordered change batches published since, and a batch writes only its
+staged rows.  A read applies the batches to the base in one pass (the last
+batch that staged a key wins; see ``replay_upserts``), which equals applying
+them one by one.  Every ``compact_every`` batches the table is rewritten as
+a new base, so a large table is rewritten once per that many batches rather
+than once per batch.
+
 File system calls go through Hadoop's ``FileSystem`` of the session, so the
 same code works on local disk, HDFS or an object store.
 """
@@ -18,9 +26,16 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakegate.operators.merge import replay_upserts
 
 MANIFESTS = "_published"
+# Column ordering the change batches of a table: (store version, caller's order).
+BATCH_ORDER = "_batch_order"
 
 
 class Fs:
@@ -79,10 +94,11 @@ class Fs:
 class VersionedStore:
     """Tables published together as numbered versions under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 24):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = Fs(spark)
+        self.compact_every = compact_every
 
     def _manifest_dir(self) -> str:
         return f"{self.root}/{MANIFESTS}"
@@ -106,8 +122,18 @@ class VersionedStore:
             raise ValueError(f"no published version under {self.root}")
         return m["tables"]
 
+    def changes(self) -> dict[str, dict]:
+        """Per table: its keys and the change batches published since its base."""
+        m = self.latest()
+        return dict(m.get("changes", {})) if m else {}
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.paths()[name])
+        base = self.spark.read.parquet(self.paths()[name])
+        pending = self.changes().get(name)
+        if not pending or not pending["paths"]:
+            return base
+        staged = self.spark.read.parquet(*pending["paths"])
+        return replay_upserts(base, staged, pending["keys"], BATCH_ORDER)
 
     def published_batch(self, batch: dict) -> dict | None:
         """The manifest that published ``batch``, if any."""
@@ -124,13 +150,49 @@ class VersionedStore:
         current = self.latest()
         version = (current["version"] + 1) if current else 1
         paths = dict(current["tables"]) if current else {}
+        changes = self.changes()
         for name, df in tables.items():
             path = f"{self.root}/{name}/v={version:08d}"
             df.write.mode("overwrite").parquet(path)
             paths[name] = path
-        return self._publish(version, paths, batch)
+            changes.pop(name, None)
+        return self._publish(version, paths, batch, changes)
+
+    def publish_upserts(
+        self,
+        staged: Mapping[str, DataFrame],
+        keys: Mapping[str, Sequence[str]],
+        batch: dict,
+        order: Column | None = None,
+    ) -> dict:
+        """Publish delete-then-insert upserts of ``staged`` rows, writing only those rows.
+
+        Each staged frame holds at most one row per non-null key for each
+        value of ``order`` (an integer column ordering several batches
+        published at once, such as landing slices; default one batch).
+        Columns are matched by name to the table's.  Tables with
+        ``compact_every`` batches pending are then rewritten as a new base.
+        """
+        current = self.latest()
+        if current is None:
+            raise ValueError(f"no published version under {self.root}")
+        version = current["version"] + 1
+        changes = self.changes()
+        seq = order if order is not None else F.lit(0)
+        for name, df in staged.items():
+            cols = self.spark.read.parquet(current["tables"][name]).columns
+            tag = F.struct(F.lit(version).cast("long").alias("version"), seq.cast("long").alias("seq"))
+            path = f"{self.root}/{name}/c={version:08d}"
+            df.withColumn(BATCH_ORDER, tag).select(*cols, BATCH_ORDER).write.mode("overwrite").parquet(path)
+            before = changes.get(name, {"paths": []})["paths"]
+            changes[name] = {"keys": list(keys[name]), "paths": [*before, path]}
+        manifest = self._publish(version, dict(current["tables"]), batch, changes)
+        due = [n for n, c in changes.items() if len(c["paths"]) >= self.compact_every]
+        if due:
+            manifest = self.publish({n: self.read(n) for n in due}, {"compaction": version})
+        return manifest
 
-    def _publish(self, version: int, paths: dict[str, str], batch: dict) -> dict:
-        manifest = {"version": version, "tables": paths, "batch": batch}
+    def _publish(self, version: int, paths: dict[str, str], batch: dict, changes: dict | None = None) -> dict:
+        manifest = {"version": version, "tables": paths, "batch": batch, "changes": changes or {}}
         self.fs.write_text(f"{self._manifest_dir()}/{version:08d}.json", json.dumps(manifest, sort_keys=True))
         return manifest

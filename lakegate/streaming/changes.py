@@ -19,8 +19,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.functions.time import slot_hour, slot_start, whole_seconds_between
-from lakegate.plans.cdc import replay, stage_slices
+from lakegate.functions.time import slot_hour, slot_order, slot_start, whole_seconds_between
+from lakegate.plans.cdc import applied_batches, stage_slices
 from lakegate.operators.quality import first_failure, quality_gate
 from lakegate.plans.store import Fs, VersionedStore
 from lakegate.sources.tables import ChangeFeed
@@ -163,9 +163,10 @@ class GateReporter:
 class ChangeApplier:
     """foreachBatch sink: drift check, staging, gate and upsert of every slice in a micro-batch.
 
-    Slices are applied in ascending order.  Each batch publishes all tables
-    together with one manifest that records the stream batch id; a retried
-    batch finds its id published and does nothing.
+    Slices are applied in ascending order.  Each batch publishes the staged
+    rows of its applied slices for all tables together, with one manifest
+    that records the stream batch id; a retried batch finds its id published
+    and does nothing.
     """
 
     def __init__(self, store: VersionedStore, snapshots: DataFrame, reports: UpdateLog, tables: Sequence[MergedTable] = MERGED_TABLES):
@@ -186,11 +187,15 @@ class ChangeApplier:
                 snapshots=self.snapshots,
             )
             slots = batch.select(*SLICE).distinct()
-            final, outcomes = replay(feed, slots, self.tables, use_health=False, with_counts=True)
+            staged, outcomes = applied_batches(feed, slots, self.tables, use_health=False, with_counts=True)
             outcomes = outcomes.persist()
             self.reports(outcomes, batch_id)
             applied = outcomes.where(F.col("status") == "succeeded").limit(1).count() > 0
-            self.store.publish(final if applied else {}, key)
+            if applied:
+                keys = {t.name: t.keys for t in self.tables}
+                self.store.publish_upserts(staged, keys, key, order=slot_order(F.col("run_date"), F.col("run_hour")))
+            else:
+                self.store.publish({}, key)
             outcomes.unpersist()
         finally:
             batch.unpersist()

@@ -13,6 +13,7 @@ from lakegate.functions.time import slot_calendar
 from lakegate.jobs import claims as claims_jobs
 from lakegate.plans import claims as plan
 from lakegate.plans.cdc import replay, run_slice, run_slices, slot_outcomes
+from lakegate.operators.merge import upsert
 from lakegate.plans.store import Fs, VersionedStore
 from lakegate.sources.tables import load_feed, read_table
 from lakegate.specs import BRONZE_COLUMNS
@@ -156,3 +157,22 @@ def test_failed_gate_changes_no_table(spark):
     report = json.loads(store.fs.read_text(f"{store.root}/_reports/{name}"))
     assert report["status"] == "failed" and report["first_failure"] == bad["first_failure"]
     assert len(report["gate"]) == 9
+
+
+def test_store_upserts_read_like_sequential_upserts_across_compaction(spark):
+    # Made-up rows: key k, value v; a null key and a key repeated in the base.
+    schema = "k string, v int"
+    root = _scratch()
+    base = [("a", 1), ("b", 2), ("b", 3), (None, 4)]
+    spark.createDataFrame(base, schema).write.parquet(f"{root}/base")
+    batches = [[("b", 10), ("c", 11)], [("a", 20), (None, 21)], [("c", 30)], [("d", 40), ("b", 41)], []]
+    store = VersionedStore(spark, f"{root}/store", compact_every=2)
+    store.initialise({"t": f"{root}/base"})
+    expected = spark.read.parquet(f"{root}/base")
+    for i, rows in enumerate(batches):
+        staged = spark.createDataFrame(rows, schema)
+        store.publish_upserts({"t": staged}, {"t": ["k"]}, {"n": i})
+        expected = upsert(expected, staged, ["k"])
+        assert normalise(store.read("t").collect()) == normalise(expected.collect())
+        assert len(store.changes().get("t", {"paths": []})["paths"]) < 2
+    assert store.published_batch({"n": 3}) is not None
