@@ -2,7 +2,7 @@
 
 A per-key window puts every row of a key into one task; when one customer
 holds a large share of the rows, that task holds it all.  Here work is split
-by (key, time bucket).  Only a small table with one row per key and bucket
+by (key, hour).  Only a small table with one row per key and hour
 is ordered per key, to carry the last version of earlier buckets forward, so
 the per-key step grows with the calendar, not with the data.
 """
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 
 def _bucket(c: str) -> Column:
-    return F.to_date(F.col(c))
+    # Hour buckets: a key's rows of one hour share a task; the per-key carry
+    # table holds at most one row per hour in which the key has rows.
+    return F.date_trunc("hour", F.col(c))
 
 
 def version_intervals(versions: DataFrame, key: str, at: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
