@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakegate.llm import rolling
 
@@ -74,7 +75,7 @@ def line_features(part: rolling.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarr
     distinct = np.bincount((keys[new] >> np.uint64(40)).astype(np.int64), minlength=len(starts))
     length = np.bincount(of_word, found.ends - found.starts, len(starts)) / np.maximum(n_words, 1)
     own = np.column_stack(
-        [share, share[:, 1] > 0.3, share[:, -1] > 0.1, np.log1p(n_words) / 5, length / 10, distinct / np.maximum(n_words, 1), n_words == 0]
+        [share, share[:, 1] > 0.3, share[:, -1] > 0.1, share[:, 6] > 0.02, np.log1p(n_words) / 5, length / 10, distinct / np.maximum(n_words, 1), n_words == 0]
     )
 
     before, after = np.zeros_like(own), np.zeros_like(own)
@@ -159,22 +160,20 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def score(docs: DataFrame, field: LineField, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id, and its quality from 0 to 1 as ``score``."""
+def with_score(docs: DataFrame, field: LineField, text_col: str = "text") -> DataFrame:
+    """One row per document: the input ``row``, and its quality from 0 to 1 as ``score``."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [np.zeros(0)]
-            for part in rolling.slices(batch.column("text")):
-                features, size, first = line_features(part)
-                good, _ = marginals(features @ field.weights, field.moves, first)
-                weight = size + 1e-3
-                scores.append(np.add.reduceat(good * weight, first[:-1]) / np.add.reduceat(weight, first[:-1]))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.concatenate(scores).clip(0, 1))], ["id", "score"])
+    @F.arrow_udf(T.DoubleType())
+    def quality(texts: pa.Array) -> pa.Array:
+        scores = [np.zeros(0)]
+        for part in rolling.slices(texts):
+            features, size, first = line_features(part)
+            good, _ = marginals(features @ field.weights, field.moves, first)
+            weight = size + 1e-3
+            scores.append(np.add.reduceat(good * weight, first[:-1]) / np.add.reduceat(weight, first[:-1]))
+        return pa.array(np.concatenate(scores).clip(0, 1))
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_col)
+    return docs.select(F.struct("*").alias("row"), quality(text_col).alias("score"))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -194,7 +193,7 @@ def learn_from_tables(spark: SparkSession, folder: str, sample_rows: int = SAMPL
 def documents_by_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document of the ``documents`` table, and whether its label was held out."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    out = score(docs, learn_from_tables(spark, folder))
+    out = with_score(docs.select("doc_id", "text"), learn_from_tables(spark, folder)).select("row.doc_id", "score")
     return out.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= ACCEPT).cast("int").alias("predicted")
     )
