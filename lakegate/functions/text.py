@@ -59,10 +59,13 @@ def is_json_object(c: str | Column) -> Column:
 
     The text is wrapped in brackets and parsed as a JSON array of raw values,
     which rejects truncation, trailing text and a second top-level value;
-    the array must then hold exactly one element that is an object.
+    the array must then hold exactly one element.  As the parser is lenient
+    with raw text inside arrays, the text must also start with a brace and
+    parse as a field of an object whose next field is still found.
     Surrounding white space is allowed.  Null input gives null.
     """
     c = _col(c)
     wrapped = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", _STRICT_JSON)
-    ok = (F.size(wrapped) == 1) & F.ltrim(wrapped[0]).startswith("{")
+    field = F.from_json(F.concat(F.lit('{"v":'), c, F.lit(',"end":1}')), "v string, end int", _STRICT_JSON)
+    ok = (F.size(wrapped) == 1) & c.rlike(r"^\s*\{") & (field["end"] == 1)
     return F.when(c.isNotNull(), F.coalesce(ok, F.lit(False)))

@@ -20,7 +20,7 @@ from lakegate.operators.guards import frame_drift, latest_checks
 from lakegate.operators.guards import schema_drift as schema_drift_op
 from lakegate.operators.merge import append_rows, delete_matching, upsert
 from lakegate.operators.quality import quality_gate as quality_gate_op
-from lakegate.plans.cdc import replay, run_slice, slot_outcomes, stage_slice, stage_slices
+from lakegate.plans.cdc import batch_name, replay, run_slice, slot_outcomes, stage_slice, stage_slices
 from lakegate.plans.store import VersionedStore
 from lakegate.session import work_folder
 from lakegate.sources.tables import load_feed
@@ -82,8 +82,7 @@ def _published_upsert(spark, root, table: MergedTable, run_date, run_hour) -> Da
     store = VersionedStore(spark, work_folder(spark, f"upsert-{table.name}"))
     store.initialise({table.name: feed.production_paths[table.name]})
     staged = stage_slice(feed.changes[table.name], table, run_date, run_hour)
-    batch = {"run_date": dt.date.fromisoformat(str(run_date)).isoformat(), "run_hour": int(run_hour)}
-    store.publish_upserts({table.name: staged}, {table.name: table.keys}, batch)
+    store.publish_upserts({table.name: staged}, {table.name: table.keys}, batch_name(run_date, run_hour))
     return store.read(table.name)
 
 

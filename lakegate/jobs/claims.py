@@ -89,7 +89,7 @@ def bronze_to_silver(spark: SparkSession, root: str, run_date=DEFAULT_DATE) -> D
     lake = plan.ClaimsLake(work_folder(spark, "silver"))
     d = as_date(run_date)
     plan.write_partitions(bronze_to_silver_op(_day(spark, root, d)), lake.path("silver"), ["run_date"])
-    return spark.read.parquet(lake.path("silver")).where(F.col("run_date") == F.lit(d)).select(*BRONZE_COLUMNS)
+    return plan.read_layer(spark, lake, "silver", [d])
 
 
 def silver_to_gold(spark: SparkSession, root: str, run_date=DEFAULT_DATE) -> DataFrame:
@@ -98,7 +98,7 @@ def silver_to_gold(spark: SparkSession, root: str, run_date=DEFAULT_DATE) -> Dat
     d = as_date(run_date)
     gold = silver_to_gold_op(bronze_to_silver_op(_day(spark, root, d)))
     plan.write_partitions(gold, lake.path("gold"), ["run_date"])
-    return spark.read.parquet(lake.path("gold")).where(F.col("run_date") == F.lit(d)).select(*BRONZE_COLUMNS)
+    return plan.read_layer(spark, lake, "gold", [d])
 
 
 def silver_gold_reconcile(spark: SparkSession, root: str, max_drop: float = MAX_ROW_DROP) -> DataFrame:
@@ -150,9 +150,7 @@ def bronze_ingest(spark: SparkSession, root: str, run_date=DEFAULT_DATE) -> Data
     """Extract one run date from the claims source into its bronze partitions, marked complete."""
     d = as_date(run_date)
     lake = plan.ClaimsLake(work_folder(spark, "bronze-ingest"))
-    status = plan.ingest_bronze(spark, lake, _bronze(spark, root), d)
-    if status == "skipped":
-        return spark.createDataFrame([], _bronze(spark, root).select(*BRONZE_COLUMNS).schema)
+    plan.ingest_bronze(spark, lake, _bronze(spark, root), d)
     return plan.bronze_partition(spark, lake, d)
 
 
@@ -161,8 +159,6 @@ def claims_daily_run(spark: SparkSession, root: str, run_date=DEFAULT_DATE) -> D
     d = as_date(run_date)
     lake = plan.ClaimsLake(work_folder(spark, "claims-daily"))
     plan.run_days(spark, lake, _bronze(spark, root), _listing(spark, root), [d])
-    if not plan.Fs(spark).exists(lake.path("fact")):
-        return spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in FACT_COLUMNS))
     return plan.fact_table(spark, lake).where(F.col("partition_date") == F.lit(d))
 
 

@@ -14,22 +14,21 @@ from pyspark.sql import functions as F
 from lakegate.plans.store import VersionedStore
 from lakegate.session import work_folder
 from lakegate.sources.tables import read_table
-from lakegate.specs import DEFAULT_LAYOUT, MERGED_TABLES, SLICE, change_ddl
+from lakegate.specs import BRONZE_DDL, CUSTOMER_EVENTS, DEFAULT_LAYOUT, MERGED_TABLES, SLICE, change_ddl
 from lakegate.streaming.changes import (
+    ChangeAppender,
     ChangeApplier,
+    DailyResult,
     GateReporter,
     UpdateLog,
-    dedupe_stream,
     drain,
     envelope,
     event_type_counts,
-    hourly_from_counts,
-    run_until_drained,
     single_file_glob,
     slice_landing_stats,
     watch,
 )
-from lakegate.streaming.claims import BRONZE_DDL, SilverAppender, read_silver
+from lakegate.streaming.claims import SilverAppender, read_silver
 
 
 def _landed(root: str, table: str) -> str:
@@ -41,21 +40,20 @@ def _change_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     return watch(spark, _landed(root, DEFAULT_LAYOUT.changes[name]), change_ddl(t))
 
 
-def stream_dedupe_changes(spark: SparkSession, root: str, horizon: str | None = None) -> DataFrame:
+def stream_dedupe_changes(spark: SparkSession, root: str) -> DataFrame:
     """Landed event changes as a stream with re-deliveries dropped; each change once."""
     work = work_folder(spark, "stream-dedupe")
-    deduped = dedupe_stream(_change_stream(spark, root, "customer_events"), horizon)
-    writer = deduped.writeStream.outputMode("append").format("parquet").option("path", f"{work}/changes")
-    run_until_drained(writer, f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/changes")
+    sink = ChangeAppender(spark, f"{work}/changes")
+    drain(_change_stream(spark, root, "customer_events"), sink, f"{work}/checkpoint")
+    return sink.read(change_ddl(CUSTOMER_EVENTS))
 
 
 def event_type_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streaming hourly counts of event changes by normalised type, late changes included."""
     work = work_folder(spark, "stream-hourly")
-    log = UpdateLog(f"{work}/counts")
-    drain(event_type_counts(_change_stream(spark, root, "customer_events")), log, f"{work}/checkpoint", "update")
-    return hourly_from_counts(log.read(spark, ["hour", "event_type", "customer_id"]))
+    counts = DailyResult(spark, f"{work}/counts", event_type_counts, "commit_ts", "hour")
+    drain(_change_stream(spark, root, "customer_events"), ChangeAppender(spark, f"{work}/changes", counts), f"{work}/checkpoint")
+    return counts.read()
 
 
 def stream_feed_lag(spark: SparkSession, root: str) -> DataFrame:
@@ -63,9 +61,9 @@ def stream_feed_lag(spark: SparkSession, root: str) -> DataFrame:
     work = work_folder(spark, "stream-lag")
     cols = ["change_seq", "commit_ts", "landed_ts", *SLICE]
     stream = envelope({t.name: _change_stream(spark, root, t.name) for t in MERGED_TABLES}, cols)
-    log = UpdateLog(f"{work}/stats")
-    drain(slice_landing_stats(stream), log, f"{work}/checkpoint", "update")
-    return log.read(spark, ["table_name", *SLICE])
+    stats = DailyResult(spark, f"{work}/stats", slice_landing_stats, "run_date", "run_date")
+    drain(stream, ChangeAppender(spark, f"{work}/changes", stats), f"{work}/checkpoint")
+    return stats.read()
 
 
 def stream_gate_report(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +72,9 @@ def stream_gate_report(spark: SparkSession, root: str) -> DataFrame:
     checked = [t for t in MERGED_TABLES if t.checked]
     stream = envelope({t.name: _change_stream(spark, root, t.name) for t in checked})
     log = UpdateLog(f"{work}/report")
-    drain(stream, GateReporter(log, checked), f"{work}/checkpoint")
+    reporter = GateReporter(spark, f"{work}/landed", log, checked)
+    drain(stream, reporter, f"{work}/checkpoint")
+    reporter.close()
     out = log.read(spark, list(SLICE))
     return out.select(
         *SLICE,
@@ -95,8 +95,10 @@ def stream_apply_changes(spark: SparkSession, root: str) -> DataFrame:
     store = VersionedStore(spark, f"{work}/store")
     store.initialise({t.name: f"{root.rstrip('/')}/{DEFAULT_LAYOUT.production[t.name]}.parquet" for t in MERGED_TABLES})
     stream = envelope({t.name: _change_stream(spark, root, t.name) for t in MERGED_TABLES})
-    applier = ChangeApplier(store, read_table(spark, root, "schema_snapshots"), UpdateLog(f"{work}/batches"))
+    snapshots = read_table(spark, root, "schema_snapshots")
+    applier = ChangeApplier(store, snapshots, f"{work}/landed", UpdateLog(f"{work}/batches"))
     drain(stream, applier, f"{work}/checkpoint")
+    applier.close()
     return store.read("customer_events")
 
 

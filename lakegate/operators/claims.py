@@ -127,11 +127,28 @@ def claims_outcomes(bronze: DataFrame, listing: DataFrame, dates: DataFrame, max
     bronze = bronze.join(dates.select("run_date"), "run_date", "left_semi")
     silver = bronze_to_silver(bronze)
     gold = silver_to_gold(silver)
-    fact, report, _ = decide_days(silver, gold, listing, dates, max_drop)
+    fact, report, _ = decide_days(count_files(silver), gold, listing, dates, max_drop)
     return fact, report, silver, gold
 
 
-def decide_days(silver: DataFrame, gold: DataFrame, listing: DataFrame, dates: DataFrame, max_drop: float = MAX_ROW_DROP):
+def count_files(silver: DataFrame) -> DataFrame:
+    """Per file: silver rows, rows that reach gold, and whether one of those has a bad value."""
+    flagged = cast_flags(silver)
+    in_gold = has_amount()
+    return (
+        flagged.withColumn("_bad", in_gold & any_bad(flagged))
+        .groupBy(*FILE_KEY)
+        .agg(
+            F.count(F.lit(1)).alias("silver_rows"),
+            F.count_if(in_gold).alias("gold_rows"),
+            F.coalesce(F.max("_bad"), F.lit(False)).alias("bad"),
+        )
+    )
+
+
+def decide_days(
+    per_file: DataFrame, gold: DataFrame, listing: DataFrame, dates: DataFrame, max_drop: float = MAX_ROW_DROP
+):
     """Decide each run date of ``dates`` and build the rows its load appends.
 
     Returns ``(fact, report, files)``:
@@ -145,30 +162,19 @@ def decide_days(silver: DataFrame, gold: DataFrame, listing: DataFrame, dates: D
     * ``files`` has one row per gold file of a succeeded date: rows and
       status ('loaded' or 'skipped').
 
-    ``gold`` must be ``silver_to_gold(silver)``.  Silver rows, gold rows and
-    the per-file verdict come from one aggregation of silver per file (silver
-    is read once for them); run-date counts roll up from those file rows.  The
-    verdict is joined back to gold by a semi join, so a file holding a large
+    ``per_file`` is ``count_files(silver)`` and ``gold`` is
+    ``silver_to_gold(silver)``; run-date counts roll up from the file rows.  A
+    job that writes several of the results writes ``per_file`` first, so that
+    silver is grouped once.  The verdict is joined back to gold by a semi join, so a file holding a large
     share of the rows is never gathered into one task.
     """
     has_data = data_objects(listing).select("run_date").distinct().withColumn("has_data", F.lit(True))
 
-    flagged = cast_flags(silver)
-    in_gold = has_amount()
-    per_file = (
-        flagged.withColumn("_bad", in_gold & any_bad(flagged))
-        .groupBy(*FILE_KEY)
-        .agg(
-            F.count(F.lit(1)).alias("_silver"),
-            F.count_if(in_gold).alias("_rows"),
-            F.max(F.col("_bad").cast("int")).alias("_bad"),
-        )
-    )
     day_n = per_file.groupBy("run_date").agg(
-        F.sum("_silver").alias("silver_rows"), F.sum("_rows").alias("gold_rows")
+        F.sum("silver_rows").alias("silver_rows"), F.sum("gold_rows").alias("gold_rows")
     )
     # Files that reach gold: at least one row carries an amount.
-    per_file = per_file.where(F.col("_rows") > 0)
+    per_file = per_file.where(F.col("gold_rows") > 0)
 
     days = dates.select("run_date").join(has_data, "run_date", "left").join(day_n, "run_date", "left")
     no_data = F.col("has_data").isNull()
@@ -188,9 +194,9 @@ def decide_days(silver: DataFrame, gold: DataFrame, listing: DataFrame, dates: D
         per_file.join(go, "run_date", "left_semi")
         .groupBy("run_date")
         .agg(
-            F.count_if(F.col("_bad") == 0).alias("files_loaded"),
-            F.count_if(F.col("_bad") == 1).alias("files_skipped"),
-            F.sum(F.when(F.col("_bad") == 0, F.col("_rows")).otherwise(0)).alias("rows_loaded"),
+            F.count_if(~F.col("bad")).alias("files_loaded"),
+            F.count_if("bad").alias("files_skipped"),
+            F.sum(F.when(~F.col("bad"), F.col("gold_rows")).otherwise(0)).alias("rows_loaded"),
         )
     )
     report = days.join(file_stats, "run_date", "left").select(
@@ -201,7 +207,7 @@ def decide_days(silver: DataFrame, gold: DataFrame, listing: DataFrame, dates: D
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("files_loaded", "files_skipped", "rows_loaded")],
     )
 
-    good_files = per_file.where(F.col("_bad") == 0).select(*FILE_KEY).join(go, "run_date", "left_semi")
+    good_files = per_file.where(~F.col("bad")).select(*FILE_KEY).join(go, "run_date", "left_semi")
     # Null-safe keys: rows without a file name form one group here as they do
     # in the per-file counts, so the rows loaded always match the report.
     match = [gold[k].eqNullSafe(good_files[k]) for k in FILE_KEY]
@@ -211,7 +217,7 @@ def decide_days(silver: DataFrame, gold: DataFrame, listing: DataFrame, dates: D
     )
     files = per_file.join(go, "run_date", "left_semi").select(
         *FILE_KEY,
-        F.col("_rows").cast("bigint").alias("rows"),
-        F.when(F.col("_bad") == 1, "skipped").otherwise("loaded").alias("status"),
+        F.col("gold_rows").cast("bigint").alias("rows"),
+        F.when(F.col("bad"), "skipped").otherwise("loaded").alias("status"),
     )
     return fact, report, files

@@ -1,6 +1,6 @@
 """Quality checks on staged batches and on layer row counts.
 
-Checks return report rows; only :func:`enforce` raises.  The gate reports every
+Checks return report rows and never raise.  The gate reports every
 check of every configured table, numbered in evaluation order (per table:
 non-empty, null rate per column, duplicate keys), and a run is blocked by the
 lowest-numbered failing check.
@@ -16,25 +16,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakegate.specs import MergedTable
 
-GATE_COLUMNS = (
-    "check_order",
-    "table_name",
-    "check_name",
-    "column_name",
-    "observed",
-    "threshold",
-    "passed",
-)
-
-
-class QualityGateError(ValueError):
-    """Raised by :func:`enforce` when a gate report holds a failing check."""
-
-
 def _summary(staging: DataFrame, table: MergedTable, within: Sequence[str]) -> DataFrame:
     per_key = staging.groupBy(*within, *table.keys).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -122,17 +106,6 @@ def first_failure(report: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def enforce(report_rows: Sequence) -> None:
-    """Raise on the lowest-numbered failing check of collected gate rows."""
-    failing = sorted((r for r in report_rows if not r["passed"]), key=lambda r: r["check_order"])
-    if failing:
-        r = failing[0]
-        what = f"{r['table_name']}.{r['column_name']}" if r["column_name"] else r["table_name"]
-        raise QualityGateError(
-            f"quality gate failed: {r['check_name']} on {what}: observed {r['observed']}, threshold {r['threshold']}"
-        )
-
-
 def check_non_empty(df: DataFrame) -> DataFrame:
     """One row: rows and whether there is at least one."""
     return df.agg(F.count(F.lit(1)).alias("rows")).select("rows", (F.col("rows") > 0).alias("passed"))
@@ -188,16 +161,3 @@ def reconcile_row_counts(
     return joined.select(
         *by, u.alias(names[0]), d.alias(names[1]), ratio.alias("drop_ratio"), (ratio <= F.lit(max_drop)).alias("passed")
     )
-
-
-EMPTY_GATE_SCHEMA = T.StructType(
-    [
-        T.StructField("check_order", T.IntegerType()),
-        T.StructField("table_name", T.StringType()),
-        T.StructField("check_name", T.StringType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("observed", T.DoubleType()),
-        T.StructField("threshold", T.DoubleType()),
-        T.StructField("passed", T.BooleanType()),
-    ]
-)

@@ -187,12 +187,13 @@ def write_report(store: VersionedStore, res: SliceResult) -> None:
         "gate": [{k: _json_ready(v) for k, v in r.items()} for r in res.gate],
         "drift": [{k: _json_ready(v) for k, v in r.items()} for r in res.drift],
     }
-    name = f"{res.run_date.isoformat()}_{res.run_hour:02d}.json"
+    name = f"{batch_name(res.run_date, res.run_hour)}.json"
     store.fs.write_text(f"{store.root}/_reports/{name}", json.dumps(report, sort_keys=True))
 
 
-def _batch_key(run_date, run_hour: int) -> dict:
-    return {"run_date": as_date(run_date).isoformat(), "run_hour": int(run_hour)}
+def batch_name(run_date, run_hour: int) -> str:
+    """How a landing slice is named where it is published."""
+    return f"{as_date(run_date).isoformat()}_{int(run_hour):02d}"
 
 
 def run_slice(
@@ -213,21 +214,20 @@ def run_slice(
     """
     names = [t.name for t in tables]
     d, h = as_date(run_date), int(run_hour)
-    batch = _batch_key(d, h)
+    batch = batch_name(d, h)
     res = SliceResult(run_date=d, run_hour=h, status="succeeded")
 
     def finish() -> SliceResult:
         for t in tables:
-            res.production_rows[t.name] = store.read(t.name).count()
+            res.production_rows[t.name] = store.rows(t.name)
         if not res.already_published:
             write_report(store, res)
         return res
 
-    done = next((m for m in store.manifests() if m.get("batch", {}).get("run_date") == batch["run_date"]
-                 and m.get("batch", {}).get("run_hour") == batch["run_hour"]), None)
+    done = store.published_batch(batch)
     if done is not None:
         res.already_published = True
-        res.staged_rows = done["batch"].get("staged", {})
+        res.staged_rows = done["info"]["staged"]
         return finish()
 
     slot = one_slot(spark, d, h)
@@ -263,7 +263,7 @@ def run_slice(
         res.status, res.first_failure, res.failed_table = "failed", failing[0]["check_name"], failing[0]["table_name"]
         return finish()
 
-    store.publish_upserts(staged, {t.name: t.keys for t in tables}, {**batch, "staged": res.staged_rows})
+    store.publish_upserts(staged, {t.name: t.keys for t in tables}, batch, info={"staged": res.staged_rows})
     return finish()
 
 

@@ -5,10 +5,11 @@ Layout under one lake folder (all Parquet, partitioned by date):
 * ``bronze/source_system=<s>/run_date=<d>/`` landed rows, with a ``_SUCCESS``
   marker inside each complete partition;
 * ``silver/run_date=<d>/`` and ``gold/run_date=<d>/``;
-* ``fact/partition_date=<d>/`` the typed fact rows, each carrying the file it
-  came from (``source_system``, ``source_file``).  Those two columns are the
-  load ledger: rows and ledger entries are written by one job commit, so a
-  retry or restart finds the files already loaded and adds nothing;
+* ``fact/rows/load=<l>/partition_date=<d>/`` the typed fact rows of one load, and
+  ``fact/files/load=<l>`` the files they came from, which is the load ledger.
+  Both count from the moment that the load's marker is published: a load that
+  dies before leaves nothing visible, and a retry or restart finds the files
+  already loaded and adds nothing;
 * ``file_reports``, ``run_reports`` and ``load_metrics`` per run date;
 * ``quarantine/run_date=<d>/`` rows of skipped files, kept apart.
 
@@ -19,8 +20,10 @@ Source files are never deleted.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,18 +33,27 @@ from lakegate.operators.claims import (
     FILE_KEY,
     bronze_to_silver,
     cast_flags,
+    count_files,
     data_objects,
     decide_days,
     file_load_report,
     silver_to_gold,
     typed_projection,
 )
-from lakegate.operators.quality import check_non_empty
-from lakegate.plans.store import Fs
+from lakegate.plans.store import Fs, PublishedFolders
 from lakegate.sources.tables import as_date
-from lakegate.specs import BRONZE_COLUMNS, FACT_NAMES, MARKER_NAME, MAX_ROW_DROP
+from lakegate.specs import BRONZE_COLUMNS, BRONZE_DDL, FACT_DDL, MARKER_NAME, MAX_ROW_DROP
+
+# A checked bronze column may lack at most this share of its values.
+NULL_THRESHOLD = 0.05
 
 LEDGER = ("source_system", "source_file")
+QUARANTINE_DDL = (
+    "source_system string, file_name string, claim_id string, bad_service_date boolean, bad_amount boolean, "
+    "bad_loaded_at boolean, bad_fields int, run_date date"
+)
+LEDGER_TEXT = "source_system string, source_file string"
+LEDGER_DDL = f"partition_date date, {LEDGER_TEXT}"
 
 
 @dataclass(frozen=True)
@@ -55,23 +67,27 @@ class ClaimsLake:
 
 
 def write_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Replace only the partitions present in ``df``."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+    """Replace only the partitions present in ``df``, with files of a fair size each."""
+    rows = df.hint("rebalance", *by)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
-def _dates_frame(spark: SparkSession, dates: Sequence[dt.date]) -> DataFrame:
-    return spark.createDataFrame([(d,) for d in dates], "run_date date")
+def read_layer(spark: SparkSession, lake: ClaimsLake, name: str, dates: Sequence[dt.date]) -> DataFrame:
+    """Rows of some run dates of bronze, silver or gold; none where nothing was written."""
+    path = lake.path(name)
+    if not Fs(spark).exists(path):
+        return spark.createDataFrame([], BRONZE_DDL)
+    rows = spark.read.schema(BRONZE_DDL).parquet(path)
+    return rows.where(F.col("run_date").isin(list(dates))).select(*BRONZE_COLUMNS)
 
 
-def _read_dates(spark: SparkSession, path: str, column: str, dates: Sequence[dt.date]) -> DataFrame | None:
-    if not Fs(spark).exists(path):
-        return None
-    return spark.read.parquet(path).where(F.col(column).isin(list(dates)))
+def _dates_frame(spark: SparkSession, dates: Sequence[dt.date]) -> DataFrame:
+    return spark.createDataFrame([(d,) for d in dates], "run_date date")
 
 
 def fact_table(spark: SparkSession, lake: ClaimsLake) -> DataFrame:
     """The fact table as users see it: ten typed columns."""
-    return spark.read.parquet(lake.path("fact")).select(*FACT_NAMES)
+    return PublishedFolders(spark, lake.path("fact")).read("rows", FACT_DDL)
 
 
 def load_metrics(fact: DataFrame) -> DataFrame:
@@ -86,17 +102,27 @@ def load_metrics(fact: DataFrame) -> DataFrame:
 
 def _append_once(spark: SparkSession, lake: ClaimsLake, rows: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
     """Append typed rows whose file is not in the ledger yet; returns the ledger before."""
-    before = _read_dates(spark, lake.path("fact"), "partition_date", dates)
-    ledger = (
-        before.select(F.col("partition_date"), *LEDGER).distinct()
-        if before is not None
-        else spark.createDataFrame([], "partition_date date, source_system string, source_file string")
-    )
-    new = rows.join(ledger, ["partition_date", *LEDGER], "left_anti")
-    new.write.mode("append").partitionBy("partition_date").parquet(lake.path("fact"))
+    loads = PublishedFolders(spark, lake.path("fact"))
+    ledger = loads.read("files", LEDGER_DDL).where(F.col("partition_date").isin(list(dates)))
+    key = ("partition_date", *LEDGER)
+    new = rows.join(ledger, [rows[c].eqNullSafe(ledger[c]) for c in key], "left_anti")
+    load = loads.new()
+    write_partitions(new, loads.path(load, "rows"), ["partition_date"])
+    written = spark.read.schema(f"{FACT_DDL}, {LEDGER_TEXT}").parquet(loads.path(load, "rows"))
+    written.select(*key).distinct().write.parquet(loads.path(load, "files"))
+    loads.publish(load)
     return ledger
 
 
+def _with_earlier_loads(files: DataFrame, before: DataFrame) -> DataFrame:
+    """File report rows, with 'already loaded' for loaded files that ``before`` (by file) names."""
+    before = before.withColumn("_before", F.lit(True))
+    known = files.join(before, [files[c].eqNullSafe(before[c]) for c in FILE_KEY], "left")
+    again = F.col("_before") & (F.col("status") == "loaded")
+    status = F.when(again, "already loaded").otherwise(F.col("status")).alias("status")
+    return known.select(*(status if c == "status" else files[c] for c in files.columns))
+
+
 def run_days(
     spark: SparkSession,
     lake: ClaimsLake,
@@ -121,28 +147,19 @@ def run_days(
     ]
     if with_data:
         write_partitions(bronze_to_silver(bronze.where(F.col("run_date").isin(with_data))), lake.path("silver"), ["run_date"])
-        silver = spark.read.parquet(lake.path("silver")).where(F.col("run_date").isin(with_data)).select(*BRONZE_COLUMNS)
+        silver = read_layer(spark, lake, "silver", with_data)
         write_partitions(silver_to_gold(silver), lake.path("gold"), ["run_date"])
-        gold = spark.read.parquet(lake.path("gold")).where(F.col("run_date").isin(with_data)).select(*BRONZE_COLUMNS)
-    else:
-        silver = gold = spark.createDataFrame([], bronze.select(*BRONZE_COLUMNS).schema)
-
-    fact, report, files = decide_days(silver, gold, listing, dates_df, max_drop)
-    ledger = _append_once(spark, lake, fact, dates)
-    if files is not None:
-        loaded_before = ledger.select(
-            F.col("partition_date").alias("run_date"), "source_system", F.col("source_file").alias("file_name"),
-            F.lit(True).alias("_before"),
-        )
-        files = files.join(loaded_before, list(FILE_KEY), "left").select(
-            *FILE_KEY,
-            "rows",
-            F.when(F.col("_before") & (F.col("status") == "loaded"), "already loaded").otherwise(F.col("status")).alias("status"),
-        )
-        write_partitions(files, lake.path("file_reports"), ["run_date"])
-    loaded = _read_dates(spark, lake.path("fact"), "partition_date", dates)
-    if loaded is not None:
-        write_partitions(load_metrics(loaded.select(*FACT_NAMES)), lake.path("load_metrics"), ["partition_date"])
+    silver, gold = (read_layer(spark, lake, name, with_data) for name in ("silver", "gold"))
+
+    counts = lake.path(f"file_counts/{uuid.uuid4().hex}")
+    count_files(silver).write.parquet(counts)
+    fact, report, files = decide_days(spark.read.parquet(counts), gold, listing, dates_df, max_drop)
+    before = _append_once(spark, lake, fact, dates).select(
+        F.col("partition_date").alias("run_date"), "source_system", F.col("source_file").alias("file_name"),
+    )
+    write_partitions(_with_earlier_loads(files, before), lake.path("file_reports"), ["run_date"])
+    loaded = fact_table(spark, lake).where(F.col("partition_date").isin(dates))
+    write_partitions(load_metrics(loaded), lake.path("load_metrics"), ["partition_date"])
     write_partitions(report, lake.path("run_reports"), ["run_date"])
     return spark.read.parquet(lake.path("run_reports")).where(F.col("run_date").isin(dates))
 
@@ -195,13 +212,10 @@ def load_files(
     rows = stage.join(good, list(FILE_KEY), "left_semi")
     typed = typed_projection(rows.withColumn("source_file", F.col("file_name")), F.lit(d), carry=LEDGER)
     ledger = _append_once(spark, lake, typed, [d])
-    before = ledger.select(F.col("source_system"), F.col("source_file").alias("file_name"), F.lit(True).alias("_before"))
-    return report.join(before, ["source_system", "file_name"], "left").select(
-        *FILE_KEY,
-        "rows",
-        "bad_rows",
-        F.when(F.col("_before") & (F.col("status") == "loaded"), "already loaded").otherwise(F.col("status")).alias("status"),
+    before = ledger.select(
+        F.col("partition_date").alias("run_date"), "source_system", F.col("source_file").alias("file_name")
     )
+    return _with_earlier_loads(report.select(*FILE_KEY, "rows", "bad_rows", "status"), before)
 
 
 def quarantine(spark: SparkSession, lake: ClaimsLake, stage: DataFrame, listing: DataFrame, run_date: dt.date) -> DataFrame:
@@ -224,7 +238,8 @@ def quarantine(spark: SparkSession, lake: ClaimsLake, stage: DataFrame, listing:
         sum(F.col(f).cast("int") for f in flags).cast("int").alias("bad_fields"),
     )
     write_partitions(out, lake.path("quarantine"), ["run_date"])
-    return spark.read.parquet(lake.path("quarantine")).where(F.col("run_date") == F.lit(d))
+    kept = spark.read.schema(QUARANTINE_DDL).parquet(lake.path("quarantine"))
+    return kept.where(F.col("run_date") == F.lit(d))
 
 
 def ingest_bronze(
@@ -233,41 +248,76 @@ def ingest_bronze(
     source: DataFrame,
     run_date: dt.date,
     null_checked: Sequence[str] = (),
-    null_threshold: float | None = None,
+    null_threshold: float = NULL_THRESHOLD,
 ) -> str:
     """Extract one run date from a source into its bronze partitions and mark them complete.
 
     The source is read in parallel (a partitioned JDBC read or any
-    DataFrame).  Only the date's partitions are overwritten.  Optional checks
-    (non-empty, null rates) run on the written rows before any marker is
-    written; a ``_SUCCESS`` marker then goes inside every partition of the
-    date.  Returns 'succeeded', 'skipped' (no source rows) or 'failed'.
+    DataFrame).  All partitions of the date are replaced; those of source
+    systems without rows this time become empty.  Optional checks (non-empty,
+    null rates) run on the written rows before any marker is written; a
+    ``_SUCCESS`` marker then goes inside every partition of the date.
+    Returns 'succeeded', 'skipped' (no source rows) or 'failed'.
     """
     d = as_date(run_date)
     rows = source.where(F.col("run_date") == F.lit(d)).select(*BRONZE_COLUMNS)
-    if rows.isEmpty():
+    systems = {r[0] for r in rows.select("source_system").distinct().collect()}
+    if not systems:
         return "skipped"
     path = lake.path("bronze")
+    for folder, system in _date_folders(spark, lake, d).items():
+        if system not in systems:
+            empty = spark.createDataFrame([], BRONZE_DDL).drop("source_system", "run_date")
+            empty.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
     write_partitions(rows, path, ["source_system", "run_date"])
-    written = spark.read.parquet(path).where(F.col("run_date") == F.lit(d))
-    if null_checked:
-        checks = written.agg(
-            F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in null_checked]
-        ).first()
-        if checks["rows"] == 0 or any(checks[c] / checks["rows"] > null_threshold for c in null_checked):
-            return "failed"
-    elif not check_non_empty(written).first()["passed"]:
+    written = bronze_partition(spark, lake, d)
+    checks = written.agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in null_checked]
+    ).first()
+    if checks["rows"] == 0 or any(checks[c] / checks["rows"] > null_threshold for c in null_checked):
         return "failed"
-    fs = Fs(spark)
-    for part in fs.list(path):
-        if part.startswith("source_system="):
-            folder = f"{path}/{part}/run_date={d.isoformat()}"
-            if fs.exists(folder):
-                fs.touch(f"{folder}/{MARKER_NAME}")
+    for folder in _date_folders(spark, lake, d):
+        Fs(spark).touch(f"{folder}/{MARKER_NAME}")
     return "succeeded"
 
 
+def _date_folders(spark: SparkSession, lake: ClaimsLake, d: dt.date) -> dict[str, str | None]:
+    """The bronze partition folders of one run date, with their source systems."""
+    fs, path = Fs(spark), lake.path("bronze")
+    found = {}
+    for part in fs.list(path):
+        folder = f"{path}/{part}/run_date={d.isoformat()}"
+        if part.startswith("source_system=") and fs.exists(folder):
+            name = unquote(part.removeprefix("source_system="))
+            found[folder] = None if name == "__HIVE_DEFAULT_PARTITION__" else name
+    return found
+
+
 def bronze_partition(spark: SparkSession, lake: ClaimsLake, run_date: dt.date) -> DataFrame:
     """The bronze rows of one run date, columns in landing order."""
-    d = as_date(run_date)
-    return spark.read.parquet(lake.path("bronze")).where(F.col("run_date") == F.lit(d)).select(*BRONZE_COLUMNS)
+    return read_layer(spark, lake, "bronze", [as_date(run_date)])
+
+
+def bronze_listing(bronze: DataFrame) -> DataFrame:
+    """The file inventory of a bronze layer: one object for every file that rows came from."""
+    files = bronze.select("source_system", "run_date", "file_name").distinct()
+    return files.withColumns({"layer": F.lit("bronze"), "file_name": F.coalesce("file_name", F.lit(""))})
+
+
+def ingest_and_run(
+    spark: SparkSession,
+    lake: ClaimsLake,
+    source: DataFrame,
+    run_date: dt.date,
+    null_checked: Sequence[str] = (),
+    null_threshold: float = NULL_THRESHOLD,
+) -> DataFrame:
+    """Take one run date from its source to the fact table; returns its run report.
+
+    A date without source rows is reported as skipped; one that fails its
+    bronze checks raises, before silver is touched.
+    """
+    if ingest_bronze(spark, lake, source, run_date, null_checked, null_threshold) == "failed":
+        raise ValueError(f"bronze rows of {run_date} fail their checks")
+    bronze = bronze_partition(spark, lake, run_date)
+    return run_days(spark, lake, bronze, bronze_listing(bronze), [run_date])

@@ -9,13 +9,8 @@ again.  Manifests also record the batch key (a landing slice, a run date, a
 stream batch id), so a batch that was already published is recognised and
 not applied twice.  One writer per store is assumed.
 
-Upserts are published merge-on-read: a table version is a base folder plus
-the ordered change batches published since, and a batch writes only its
-staged rows.  A read applies the batches to the base in one pass (the last
-batch that staged a key wins; see ``replay_upserts``), which equals applying
-them one by one.  Every ``compact_every`` batches the table is rewritten as
-a new base, so a large table is rewritten once per that many batches rather
-than once per batch.
+Each table is split into folders by the hash of its key, and a batch writes
+new versions of only those folders that its rows fall into.
 
 File system calls go through Hadoop's ``FileSystem`` of the session, so the
 same code works on local disk, HDFS or an object store.
@@ -31,11 +26,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.operators.merge import replay_upserts
+from lakegate.operators.merge import all_present, replay_upserts
 
 MANIFESTS = "_published"
-# Column ordering the change batches of a table: (store version, caller's order).
-BATCH_ORDER = "_batch_order"
+# Column ordering several batches that are published at once.
+ORDER = "_batch_order"
+# Folder groups besides the numbered buckets: a table that is not split yet, and rows without a whole key.
+WHOLE, LOOSE = "whole", "-1"
 
 
 class Fs:
@@ -92,107 +89,154 @@ class Fs:
 
 
 class VersionedStore:
-    """Tables published together as numbered versions under one folder."""
+    """Tables published together as numbered versions under one folder.
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 24):
+    A table is a set of folders, one per bucket of its keys' hashes, and one
+    bucket of rows without a whole key, which upserts only ever add to.  An
+    upsert rewrites the buckets that its rows fall into; one that touches
+    every bucket rewrites the table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 32):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = Fs(spark)
-        self.compact_every = compact_every
+        self.buckets = buckets
 
-    def _manifest_dir(self) -> str:
-        return f"{self.root}/{MANIFESTS}"
+    def _names(self) -> list[str]:
+        """Manifest names, oldest first: ``<version>.<batch>.json``."""
+        return [n for n in self.fs.list(f"{self.root}/{MANIFESTS}") if n.endswith(".json") and not n.startswith(".")]
 
-    def manifests(self) -> list[dict]:
-        names = [n for n in self.fs.list(self._manifest_dir()) if n.endswith(".json") and not n.startswith(".")]
-        return [json.loads(self.fs.read_text(f"{self._manifest_dir()}/{n}")) for n in names]
+    def _manifest(self, name: str) -> dict:
+        return json.loads(self.fs.read_text(f"{self.root}/{MANIFESTS}/{name}"))
 
     def latest(self) -> dict | None:
-        found = self.manifests()
-        return max(found, key=lambda m: m["version"]) if found else None
+        names = self._names()
+        return self._manifest(names[-1]) if names else None
+
+    def published_batch(self, batch: str) -> dict | None:
+        """The manifest that published ``batch``, if any."""
+        found = [n for n in self._names() if n.split(".", 1)[1] == f"{batch}.json"]
+        return self._manifest(found[-1]) if found else None
 
-    def initialise(self, tables: dict[str, str]) -> None:
+    def initialise(self, tables: Mapping[str, str]) -> None:
         """Publish version 0 pointing at existing table folders (nothing is copied)."""
         if self.latest() is None:
-            self._publish(0, dict(tables), {"batch": "initial"})
-
-    def paths(self) -> dict[str, str]:
-        m = self.latest()
-        if m is None:
+            start = {}
+            for name, path in tables.items():
+                rows = self.spark.read.parquet(path)
+                start[name] = {"columns": rows.columns, "folders": {WHOLE: [path]}, "rows": {WHOLE: rows.count()}}
+            self._publish(0, start, "initial", {})
+
+    def _table(self, name: str) -> dict:
+        manifest = self.latest()
+        if manifest is None:
             raise ValueError(f"no published version under {self.root}")
-        return m["tables"]
-
-    def changes(self) -> dict[str, dict]:
-        """Per table: its keys and the change batches published since its base."""
-        m = self.latest()
-        return dict(m.get("changes", {})) if m else {}
+        return manifest["tables"][name]
 
-    def read(self, name: str) -> DataFrame:
-        base = self.spark.read.parquet(self.paths()[name])
-        pending = self.changes().get(name)
-        if not pending or not pending["paths"]:
-            return base
-        staged = self.spark.read.parquet(*pending["paths"])
-        return replay_upserts(base, staged, pending["keys"], BATCH_ORDER)
-
-    def published_batch(self, batch: dict) -> dict | None:
-        """The manifest that published ``batch``, if any."""
-        for m in self.manifests():
-            if m.get("batch") == batch:
-                return m
-        return None
+    def folders(self, name: str) -> list[str]:
+        """The published folders of a table."""
+        return [path for paths in self._table(name)["folders"].values() for path in paths]
 
-    def publish(self, tables: dict[str, DataFrame], batch: dict) -> dict:
-        """Write new versions of ``tables`` and publish them with one manifest.
+    def rows(self, name: str) -> int:
+        """The number of rows of a table, as counted when they were written."""
+        return sum(self._table(name)["rows"].values())
 
-        Tables not given keep their current version.  Returns the manifest.
-        """
-        current = self.latest()
-        version = (current["version"] + 1) if current else 1
-        paths = dict(current["tables"]) if current else {}
-        changes = self.changes()
-        for name, df in tables.items():
-            path = f"{self.root}/{name}/v={version:08d}"
-            df.write.mode("overwrite").parquet(path)
-            paths[name] = path
-            changes.pop(name, None)
-        return self._publish(version, paths, batch, changes)
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(*self.folders(name)).select(*self._table(name)["columns"])
 
     def publish_upserts(
         self,
         staged: Mapping[str, DataFrame],
         keys: Mapping[str, Sequence[str]],
-        batch: dict,
+        batch: str,
         order: Column | None = None,
+        info: Mapping | None = None,
     ) -> dict:
-        """Publish delete-then-insert upserts of ``staged`` rows, writing only those rows.
+        """Publish delete-then-insert upserts of ``staged`` rows to all given tables with one manifest.
 
         Each staged frame holds at most one row per non-null key for each
         value of ``order`` (an integer column ordering several batches
         published at once, such as landing slices; default one batch).
-        Columns are matched by name to the table's.  Tables with
-        ``compact_every`` batches pending are then rewritten as a new base.
+        Columns are matched by name to the table's.  ``info`` is kept in the
+        manifest.
         """
         current = self.latest()
         if current is None:
             raise ValueError(f"no published version under {self.root}")
-        version = current["version"] + 1
-        changes = self.changes()
-        seq = order if order is not None else F.lit(0)
-        for name, df in staged.items():
-            cols = self.spark.read.parquet(current["tables"][name]).columns
-            tag = F.struct(F.lit(version).cast("long").alias("version"), seq.cast("long").alias("seq"))
-            path = f"{self.root}/{name}/c={version:08d}"
-            df.withColumn(BATCH_ORDER, tag).select(*cols, BATCH_ORDER).write.mode("overwrite").parquet(path)
-            before = changes.get(name, {"paths": []})["paths"]
-            changes[name] = {"keys": list(keys[name]), "paths": [*before, path]}
-        manifest = self._publish(version, dict(current["tables"]), batch, changes)
-        due = [n for n, c in changes.items() if len(c["paths"]) >= self.compact_every]
-        if due:
-            manifest = self.publish({n: self.read(n) for n in due}, {"compaction": version})
-        return manifest
+        version, tables = current["version"] + 1, dict(current["tables"])
+        for name, rows in staged.items():
+            tables[name] = self._upserted(name, tables[name], rows, list(keys[name]), version, order)
+        return self._publish(version, tables, batch, dict(info or {}))
+
+    def _upserted(self, name, table: dict, staged: DataFrame, keys: list[str], version: int, order: Column | None) -> dict:
+        columns, folders, counts = table["columns"], dict(table["folders"]), dict(table["rows"])
+        bucket = F.when(all_present(keys), F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int")).otherwise(int(LOOSE))
+        at = f"{self.root}/{name}/staged-{version:08d}"
+        tagged = staged.withColumns({ORDER: order if order is not None else F.lit(0), "bucket": bucket})
+        tagged.select(*columns, ORDER, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(at)
+        touched = [n.removeprefix("bucket=") for n in self.fs.list(at) if n.startswith("bucket=")]
+        if not touched:
+            return table
+        rows = self.spark.read.parquet(at)
+        if WHOLE in folders:  # the first upsert splits the table
+            old = [p for paths in folders.values() for p in paths]
+            folders, counts = {}, {}
+        else:
+            old = [p for b in touched if b != LOOSE for p in folders.get(b, [])]
+            if LOOSE in touched:
+                folders[LOOSE] = [*folders.get(LOOSE, []), f"{at}/bucket={LOOSE}"]
+                counts[LOOSE] = counts.get(LOOSE, 0) + rows.where(F.col("bucket") == int(LOOSE)).count()
+                rows = rows.where(F.col("bucket") != int(LOOSE))
+        base = self.spark.read.parquet(*old).select(*columns) if old else rows.select(*columns).limit(0)
+        target = f"{self.root}/{name}/v={version:08d}"
+        after = replay_upserts(base, rows.select(*columns, ORDER), keys, ORDER).withColumn("bucket", bucket)
+        after.write.mode("overwrite").partitionBy("bucket").parquet(target)
+        written = [n.removeprefix("bucket=") for n in self.fs.list(target) if n.startswith("bucket=")]
+        folders |= {b: [f"{target}/bucket={b}"] for b in written}
+        if written:
+            by_bucket = self.spark.read.parquet(target).groupBy("bucket").count().collect()
+            counts |= {str(r["bucket"]): r["count"] for r in by_bucket}
+        return {"columns": columns, "folders": folders, "rows": counts}
+
+    def publish_nothing(self, batch: str, info: Mapping | None = None) -> dict:
+        """Record a batch that changes no table."""
+        current = self.latest()
+        return self._publish(current["version"] + 1, current["tables"], batch, dict(info or {}))
 
-    def _publish(self, version: int, paths: dict[str, str], batch: dict, changes: dict | None = None) -> dict:
-        manifest = {"version": version, "tables": paths, "batch": batch, "changes": changes or {}}
-        self.fs.write_text(f"{self._manifest_dir()}/{version:08d}.json", json.dumps(manifest, sort_keys=True))
+    def _publish(self, version: int, tables: dict, batch: str, info: dict) -> dict:
+        manifest = {"version": version, "tables": tables, "batch": batch, "info": info}
+        self.fs.write_text(f"{self.root}/{MANIFESTS}/{version:08d}.{batch}.json", json.dumps(manifest, sort_keys=True))
         return manifest
+
+
+class PublishedFolders:
+    """Folders of rows that count once an empty marker file names them.
+
+    Appending Parquet files to a table is not atomic: a job that dies while it
+    commits leaves some of its rows visible.  Here a load writes a folder of
+    its own, and readers only see it when its marker exists.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.fs = Fs(spark)
+
+    def new(self) -> str:
+        """The name of a new folder, to be written and then published."""
+        return uuid.uuid4().hex
+
+    def path(self, name: str, part: str) -> str:
+        return f"{self.root}/{part}/load={name}"
+
+    def publish(self, name: str) -> None:
+        self.fs.touch(f"{self.root}/{MANIFESTS}/{name}")
+
+    def read(self, part: str, schema: str) -> DataFrame:
+        """The rows of ``part`` of every published folder; none when nothing is published."""
+        paths = [self.path(n, part) for n in self.fs.list(f"{self.root}/{MANIFESTS}") if not n.startswith(".")]
+        none = self.spark.createDataFrame([], schema)
+        if not paths:
+            return none
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{part}").parquet(*paths).select(*none.columns)

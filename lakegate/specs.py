@@ -60,7 +60,6 @@ SUBSCRIPTION_CHANGES = MergedTable(
 )
 
 MERGED_TABLES = (CUSTOMER_EVENTS, CUSTOMER_PROFILE, SUBSCRIPTION_CHANGES)
-MERGED_BY_NAME = {t.name: t for t in MERGED_TABLES}
 
 # Spark DDL of the merged tables, used where a stream needs a declared schema.
 MERGED_DDL = {
@@ -124,7 +123,8 @@ BRONZE_COLUMNS = (
     "run_date",
     "file_name",
 )
-BRONZE_TEXT_COLUMNS = tuple(c for c in BRONZE_COLUMNS if c != "run_date")
+# Declared schema of bronze, silver and gold rows: all claim fields as text.
+BRONZE_DDL = ", ".join(f"{c} {'DATE' if c == 'run_date' else 'STRING'}" for c in BRONZE_COLUMNS)
 
 # The claims fact table: nine typed claim fields plus the run date stamp.
 FACT_COLUMNS = (
@@ -140,6 +140,7 @@ FACT_COLUMNS = (
     ("partition_date", "date"),
 )
 FACT_NAMES = tuple(n for n, _ in FACT_COLUMNS)
+FACT_DDL = ", ".join(f"{n} {t}" for n, t in FACT_COLUMNS)
 
 # A layer may lose at most this share of rows before the run halts.
 MAX_ROW_DROP = 0.05

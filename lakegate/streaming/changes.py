@@ -7,24 +7,25 @@ scheduled run drains what has landed and stops; a restart re-reads nothing.
 Results that are updated over time (aggregates) are written as an update
 log: each micro-batch writes its changed rows under ``batch_id=<n>``
 (overwritten if the batch is retried), and readers keep the newest row per
-key.  The gated apply keeps its state in a :class:`VersionedStore` and
-records each stream batch in its manifest, so a retried batch is never
-published twice.
+key.  De-duplicated changes are a table partitioned by commit date, and hourly
+and lag statistics are computed from it per day.  The gate and the gated apply
+work on whole landing slices (:class:`WholeSlices`).
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegate.functions.time import slot_hour, slot_order, slot_start, whole_seconds_between
-from lakegate.plans.cdc import applied_batches, stage_slices
+from lakegate.plans.cdc import batch_name, slot_outcomes, stage_slices, staged_all
 from lakegate.operators.quality import first_failure, quality_gate
 from lakegate.plans.store import Fs, VersionedStore
 from lakegate.sources.tables import ChangeFeed
-from lakegate.specs import CHANGE_LOG_COLUMNS, MERGED_TABLES, SLICE, MergedTable, change_ddl
+from lakegate.specs import CHANGE_LOG_COLUMNS, MERGED_TABLES, SLICE, MergedTable
 
 
 def watch(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -65,7 +66,7 @@ class UpdateLog:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, batch: DataFrame, batch_id: int | str) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
@@ -77,47 +78,77 @@ class UpdateLog:
         return newest.select(*keys, *[F.col(f"_n.{c}").alias(c) for c in values])
 
 
-def change_streams(spark: SparkSession, paths: dict[str, str], tables: Sequence[MergedTable] = MERGED_TABLES) -> dict[str, DataFrame]:
-    """One file stream per merged table's landed changes."""
-    return {t.name: watch(spark, paths[t.name], change_ddl(t)) for t in tables if t.name in paths}
+class ChangeAppender:
+    """foreachBatch sink keeping each change once, in a table partitioned by commit date.
 
+    Copies of a change share its commit time, so a batch is compared with the
+    commit dates that it touches only, however late it lands.  The table is
+    the state: nothing is kept in the stream's state store, a change is never
+    too old to be kept, and a retried batch adds nothing.  ``then`` gets the
+    table and the batch after each append, for results that build on it.
+    """
 
-def dedupe_stream(changes: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Drop re-delivered changes (same ``change_seq``) from a change stream.
+    def __init__(self, spark: SparkSession, path: str, then: Callable[[DataFrame, DataFrame], None] | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.then = then
 
-    Without a horizon every sequence number seen is kept in the state store,
-    so no late copy is ever let through.  With a horizon (for example
-    "4 days"), state older than that, measured on commit time, is dropped,
-    which bounds the state when re-deliveries are known to arrive within it.
-    """
-    if horizon is None:
-        return changes.dropDuplicates(["change_seq"])
-    stamped = changes.withColumn("_commit", F.col("commit_ts").cast("timestamp")).withWatermark("_commit", horizon)
-    return stamped.dropDuplicatesWithinWatermark(["change_seq"]).drop("_commit")
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        keys = ["table_name", "change_seq"] if "table_name" in batch.columns else ["change_seq"]
+        day = F.coalesce(F.to_date("commit_ts"), F.lit("1970-01-01").cast("date"))
+        rows = batch.dropDuplicates(keys).withColumn("commit_date", day)
+        schema = rows.schema
+        if Fs(self.spark).exists(self.path):
+            days = [r[0] for r in rows.select("commit_date").distinct().collect()]
+            known = self.spark.read.schema(schema).parquet(self.path).where(F.col("commit_date").isin(days))
+            rows = rows.join(known.select("commit_date", *keys), ["commit_date", *keys], "left_anti")
+        rows.hint("rebalance", "commit_date").write.mode("append").partitionBy("commit_date").parquet(self.path)
+        if self.then:
+            self.then(self.spark.read.schema(schema).parquet(self.path), batch)
+
+    def read(self, schema: str) -> DataFrame:
+        """The changes kept so far."""
+        return self.spark.read.schema(schema).parquet(self.path).drop("commit_date")
+
+
+class DailyResult:
+    """A result kept per day: the days that a batch touches are computed anew and replaced."""
+
+    def __init__(self, spark: SparkSession, path: str, compute: Callable[[DataFrame], DataFrame], source: str, day: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.compute = compute
+        self.source = source
+        self.day = day
+
+    def __call__(self, changes: DataFrame, batch: DataFrame) -> None:
+        of_row = F.to_date(self.source)
+        days = [r[0] for r in batch.select(of_row).distinct().collect()]
+        touched = of_row.isin([d for d in days if d is not None])
+        if "commit_date" in changes.columns and self.source == "commit_ts":
+            touched &= F.col("commit_date").isin(days)
+        rows = self.compute(changes.where(touched)).withColumn("day", F.to_date(self.day))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path).drop("day")
 
 
 def event_type_counts(events: DataFrame) -> DataFrame:
-    """Per commit hour, normalised event type and customer: distinct changes (streaming)."""
-    return dedupe_stream(events).groupBy(
+    """Per commit hour and normalised event type: changes and distinct customers."""
+    return events.groupBy(
         F.date_trunc("hour", "commit_ts").cast("timestamp_ntz").alias("hour"),
         F.lower(F.regexp_replace("event_type", r"^\s+|\s+$", "")).alias("event_type"),
-        "customer_id",
-    ).agg(F.count(F.lit(1)).alias("changes"))
-
-
-def hourly_from_counts(counts: DataFrame) -> DataFrame:
-    """Roll per-customer counts up to (hour, event_type): changes and distinct customers."""
-    return counts.groupBy("hour", "event_type").agg(
-        F.sum("changes").cast("bigint").alias("changes"), F.count("customer_id").cast("bigint").alias("customers")
+    ).agg(
+        F.count(F.lit(1)).cast("bigint").alias("changes"), F.count_distinct("customer_id").cast("bigint").alias("customers")
     )
 
 
 def slice_landing_stats(changes: DataFrame) -> DataFrame:
-    """Per table and landing slice: distinct changes, max lag, late changes, last commit (streaming)."""
-    deduped = changes.dropDuplicates(["table_name", "change_seq"])
+    """Per table and landing slice: changes, largest lag, late changes, last commit."""
     commit_slot = slot_start(F.to_date("commit_ts"), slot_hour("commit_ts"))
     landed_slot = slot_start(F.to_date("landed_ts"), slot_hour("landed_ts"))
-    return deduped.groupBy("table_name", *SLICE).agg(
+    return changes.groupBy("table_name", *SLICE).agg(
         F.count(F.lit(1)).cast("bigint").alias("changes"),
         F.max(whole_seconds_between("commit_ts", "landed_ts")).cast("bigint").alias("max_lag_seconds"),
         F.count_if(commit_slot < landed_slot).cast("bigint").alias("late_changes"),
@@ -125,26 +156,87 @@ def slice_landing_stats(changes: DataFrame) -> DataFrame:
     )
 
 
-def _split(batch: DataFrame, tables: Sequence[MergedTable]) -> dict[str, DataFrame]:
-    """Rows of an enveloped batch per table, in the landed change-table layout."""
+def _split(rows: DataFrame, tables: Sequence[MergedTable]) -> dict[str, DataFrame]:
+    """Rows of an enveloped stream per table, in the landed change-table layout."""
     out = {}
     for t in tables:
         cols = ["change_seq", *t.columns, *[c for c in CHANGE_LOG_COLUMNS if c != "change_seq"]]
-        out[t.name] = batch.where(F.col("table_name") == t.name).select(*cols)
+        out[t.name] = rows.where(F.col("table_name") == t.name).select(*cols)
     return out
 
 
-class GateReporter:
-    """foreachBatch sink: the quality gate outcome of every slice in a micro-batch."""
+class WholeSlices:
+    """foreachBatch sink that holds landed rows until their slice is complete, and hands slices on in order.
 
-    def __init__(self, log: UpdateLog, tables: Sequence[MergedTable] = MERGED_TABLES):
-        self.log = log
-        self.tables = [t for t in tables if t.checked]
+    Tables may land at different times, so a micro-batch can hold part of a
+    slice.  A table's files land slice by slice; a slice is therefore complete
+    once every table has landed a row of a later one.  The last slices, which
+    no later one follows, are complete when the landing window ends:
+    ``close`` hands them on.
+
+    ``landed`` keeps the rows and belongs to one checkpoint: a new checkpoint
+    reads all files again and needs a new folder.  Subclasses say which slice
+    was done last and do the next ones.
+    """
+
+    def __init__(self, spark: SparkSession, landed: str, tables: Sequence[MergedTable]):
+        self.spark = spark
+        self.landed = landed.rstrip("/")
+        self.tables = list(tables)
+
+    def done(self) -> tuple | None:
+        """The last slice done, as (run_date, run_hour)."""
+        raise NotImplementedError
+
+    def apply(self, rows: DataFrame, slots: DataFrame, last: tuple) -> None:
+        """Do all slices of ``slots``, the last of which is ``last``."""
+        raise NotImplementedError
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        changes = _split(batch, self.tables)
+        batch.write.mode("overwrite").parquet(f"{self.landed}/batch={batch_id}")
+        waiting = self._waiting()
+        newest = {r[0]: tuple(r[1]) for r in waiting.groupBy("table_name").agg(F.max(F.struct(*SLICE))).collect()}
+        if len(newest) == len(self.tables):
+            first_open = min(newest.values())
+            self._hand_on(waiting.where(F.struct(*SLICE) < self._slice(first_open)))
+
+    def close(self) -> None:
+        """The landing window has ended: do every slice that still waits."""
+        if Fs(self.spark).exists(self.landed):
+            self._hand_on(self._waiting())
+
+    @staticmethod
+    def _slice(at: tuple) -> Column:
+        return F.struct(F.lit(at[0]).cast("date").alias(SLICE[0]), F.lit(at[1]).cast("int").alias(SLICE[1]))
+
+    def _waiting(self) -> DataFrame:
+        rows, done = self.spark.read.parquet(self.landed), self.done()
+        if done is None:
+            return rows
+        return rows.where((F.col("run_date") >= F.lit(done[0]).cast("date")) & (F.struct(*SLICE) > self._slice(done)))
+
+    def _hand_on(self, rows: DataFrame) -> None:
+        slots = rows.select(*SLICE).distinct()
+        last = slots.agg(F.max(F.struct(*SLICE))).first()[0]
+        if last is not None:
+            self.apply(rows, slots, tuple(last))
+
+
+class GateReporter(WholeSlices):
+    """The quality gate outcome of every landing slice."""
+
+    def __init__(self, spark: SparkSession, landed: str, log: UpdateLog, tables: Sequence[MergedTable] = MERGED_TABLES):
+        super().__init__(spark, landed, [t for t in tables if t.checked])
+        self.log = log
+
+    def done(self) -> tuple | None:
+        known = self.log.read(self.spark, list(SLICE))
+        last = known.agg(F.max(F.struct(*SLICE))).first()[0] if known is not None else None
+        return tuple(last) if last else None
+
+    def apply(self, rows: DataFrame, slots: DataFrame, last: tuple) -> None:
+        changes = _split(rows, self.tables)
         staged = {t.name: stage_slices(changes[t.name], t) for t in self.tables}
-        slots = batch.select(*SLICE).distinct()
         gate = first_failure(quality_gate(staged, self.tables, within=SLICE, batches=slots), SLICE)
         counts = slots
         for t in self.tables:
@@ -157,48 +249,46 @@ class GateReporter:
             F.col("failed_checks").cast("int"),
             F.col("first_failed_order").cast("int"),
         )
-        self.log(report, batch_id)
+        self.log(report, batch_name(*last))
 
 
-class ChangeApplier:
-    """foreachBatch sink: drift check, staging, gate and upsert of every slice in a micro-batch.
+class ChangeApplier(WholeSlices):
+    """Drift check, staging, gate and upsert of every landing slice, in ascending order.
 
-    Slices are applied in ascending order.  Each batch publishes the staged
-    rows of its applied slices for all tables together, with one manifest
-    that records the stream batch id; a retried batch finds its id published
-    and does nothing.
+    The staged rows of all applied slices are published for all tables
+    together, with one manifest named after the last slice.  Publishing goes
+    by slice, not by the stream's own batch numbers: a retried batch or a new
+    checkpoint on an existing store goes on after the last slice published.
     """
 
-    def __init__(self, store: VersionedStore, snapshots: DataFrame, reports: UpdateLog, tables: Sequence[MergedTable] = MERGED_TABLES):
+    def __init__(
+        self,
+        store: VersionedStore,
+        snapshots: DataFrame,
+        landed: str,
+        reports: UpdateLog,
+        tables: Sequence[MergedTable] = MERGED_TABLES,
+    ):
+        super().__init__(store.spark, landed, tables)
         self.store = store
         self.snapshots = snapshots
         self.reports = reports
-        self.tables = list(tables)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        key = {"stream_batch": int(batch_id)}
-        if self.store.published_batch(key) is not None:
-            return
-        batch = batch.persist()
-        try:
-            feed = ChangeFeed(
-                changes=_split(batch, self.tables),
-                production={t.name: self.store.read(t.name) for t in self.tables},
-                snapshots=self.snapshots,
-            )
-            slots = batch.select(*SLICE).distinct()
-            staged, outcomes = applied_batches(feed, slots, self.tables, use_health=False, with_counts=True)
-            outcomes = outcomes.persist()
-            self.reports(outcomes, batch_id)
-            applied = outcomes.where(F.col("status") == "succeeded").limit(1).count() > 0
-            if applied:
-                keys = {t.name: t.keys for t in self.tables}
-                self.store.publish_upserts(staged, keys, key, order=slot_order(F.col("run_date"), F.col("run_hour")))
-            else:
-                self.store.publish({}, key)
-            outcomes.unpersist()
-        finally:
-            batch.unpersist()
+    def done(self) -> tuple | None:
+        last = (self.store.latest() or {"info": {}})["info"].get("last_slice")
+        return (dt.date.fromisoformat(last[0]), last[1]) if last else None
+
+    def apply(self, rows: DataFrame, slots: DataFrame, last: tuple) -> None:
+        feed = ChangeFeed(changes=_split(rows, self.tables), snapshots=self.snapshots)
+        staged, name = staged_all(feed, self.tables), batch_name(*last)
+        self.reports(slot_outcomes(feed, slots, self.tables, staged, use_health=False, with_counts=True), name)
+        # The written outcomes decide, so that they are worked out once for all tables.
+        outcomes = self.spark.read.parquet(f"{self.reports.path}/batch_id={name}")
+        applied = outcomes.where(F.col("status") == "succeeded").select(*SLICE)
+        staged = {t: rows.join(applied, list(SLICE), "left_semi") for t, rows in staged.items()}
+        keys = {t.name: t.keys for t in self.tables}
+        order = slot_order(F.col("run_date"), F.col("run_hour"))
+        self.store.publish_upserts(staged, keys, name, order, info={"last_slice": [last[0].isoformat(), last[1]]})
 
 
 def drain(

@@ -18,14 +18,7 @@ from pyspark.sql import functions as F
 
 from lakegate.operators.claims import bronze_to_silver
 from lakegate.plans.store import Fs
-from lakegate.specs import BRONZE_COLUMNS
-
-# Declared schema of landed bronze claim files: all claim fields as text.
-BRONZE_DDL = (
-    "claim_id STRING, member_id STRING, provider_id STRING, service_date STRING, claim_amount STRING, "
-    "diagnosis_code STRING, procedure_code STRING, claim_status STRING, loaded_at STRING, notes STRING, "
-    "source_system STRING, run_date DATE, file_name STRING"
-)
+from lakegate.specs import BRONZE_COLUMNS, BRONZE_DDL
 
 
 class SilverAppender:
@@ -39,11 +32,11 @@ class SilverAppender:
         rows = bronze_to_silver(batch.select(*BRONZE_COLUMNS))
         if Fs(self.spark).exists(self.path):
             dates = [r["run_date"] for r in rows.select("run_date").distinct().collect()]
-            existing = self.spark.read.parquet(self.path).where(F.col("run_date").isin(dates)).select(*BRONZE_COLUMNS)
+            existing = self.spark.read.schema(BRONZE_DDL).parquet(self.path).where(F.col("run_date").isin(dates)).select(*BRONZE_COLUMNS)
             same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(existing[c]) for c in BRONZE_COLUMNS])
             rows = rows.join(existing, same, "left_anti")
-        rows.write.mode("append").partitionBy("run_date").parquet(self.path)
+        rows.hint("rebalance", "run_date").write.mode("append").partitionBy("run_date").parquet(self.path)
 
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    return spark.read.parquet(silver_path).select(*BRONZE_COLUMNS)
+    return spark.read.schema(BRONZE_DDL).parquet(silver_path).select(*BRONZE_COLUMNS)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from lakegate.functions.time import slot_calendar
 from lakegate.jobs import cdc, changelog, claims, streams
+from lakegate.operators.guards import frame_drift
 from lakegate.plans.cdc import slot_outcomes
 from lakegate.sources.tables import load_feed, read_table
+from lakegate.specs import MERGED_TABLES
 from tests.conftest import data_dir
 
 ROOT = "sf0.01"
@@ -112,4 +114,11 @@ def test_batch_run_status_agrees_with_slot_outcomes(spark):
 def test_landed_schema_drift_on_the_landed_tables(spark):
     rows = {r["table_name"]: r for r in cdc.landed_schema_drift(spark, data_dir(ROOT)).collect()}
     assert set(rows) == {"customer_events", "customer_profile", "subscription_changes"}
-    assert all(r["status"] in ("ok", "drift") for r in rows.values())
+    assert all(r["status"] == "ok" for r in rows.values())
+
+
+def test_landed_schema_drift_names_a_table_whose_columns_changed(spark):
+    feed = load_feed(spark, data_dir(ROOT))
+    drifted = feed.changes | {"customer_profile": feed.changes["customer_profile"].withColumnRenamed("segment", "tier")}
+    rows = {r["table_name"]: r["status"] for r in frame_drift(spark, drifted, MERGED_TABLES).collect()}
+    assert rows == {"customer_events": "ok", "customer_profile": "drift", "subscription_changes": "ok"}

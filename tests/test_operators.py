@@ -7,6 +7,7 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lakegate.functions.money import exact_sum
 from lakegate.functions.text import amount_or_null, date_or_null, is_json_object, tidy, timestamp_or_null
 from lakegate.operators.compaction import latest_per_key
 from lakegate.operators.merge import change_counts, delete_matching, replay_upserts, upsert
@@ -171,6 +172,14 @@ def test_strict_casts_and_tidy(spark):
 
 def test_json_object_check(spark):
     texts = ['{"a":1}', ' {"a":{"b":[1]}} ', '{"a":1', "[1]", '"x"', "{'a':1}", '{"a":1} x', '{"a":1}{"b":2}', "", None]
+    # An unclosed string, an object inside a string, and text after a closing bracket.
+    texts += ['"{x"', '"{\\"a\\":1}"', '{"a":1}] junk', '{"a":1}, {"b":2}', '{"a":"}] x"}', "\n{}\n"]
     df = spark.createDataFrame([(t,) for t in texts], "m string")
     got = [r[0] for r in df.select(is_json_object("m")).collect()]
-    assert got == [True, True, False, False, False, False, False, False, False, None]
+    assert got == [True, True, *[False] * 7, None, False, False, False, False, True, True]
+
+
+def test_sums_stay_exact_and_take_amounts_of_any_length(spark):
+    df = spark.createDataFrame([("a", 0.1), ("a", 0.2), ("b", 1e36), ("b", 1.5), ("c", None)], "k string, v double")
+    got = {r[0]: r[1] for r in df.groupBy("k").agg(exact_sum("v")).collect()}
+    assert got == {"a": 0.3, "b": 1e36, "c": None}

@@ -13,6 +13,7 @@ from lakegate.functions.time import slot_calendar
 from lakegate.jobs import claims as claims_jobs
 from lakegate.plans import claims as plan
 from lakegate.plans.cdc import replay, run_slice, run_slices, slot_outcomes
+from lakegate.operators.claims import typed_projection
 from lakegate.operators.merge import upsert
 from lakegate.plans.store import Fs, VersionedStore
 from lakegate.sources.tables import load_feed, read_table
@@ -148,10 +149,10 @@ def test_failed_gate_changes_no_table(spark):
     bad = outcomes.where((F.col("status") == "failed") & (F.col("first_failure") != "health")).first()
     store = VersionedStore(spark, _scratch())
     store.initialise(feed.production_paths)
-    before = dict(store.paths())
+    before = {name: store.folders(name) for name in feed.production_paths}
     result = run_slice(spark, feed, store, bad["run_date"], bad["run_hour"])
     assert result.status == "failed" and result.first_failure == bad["first_failure"]
-    assert store.paths() == before
+    assert {name: store.folders(name) for name in before} == before
     assert len(result.gate) == 9
     name = f"{result.run_date.isoformat()}_{result.run_hour:02d}.json"
     report = json.loads(store.fs.read_text(f"{store.root}/_reports/{name}"))
@@ -159,20 +160,69 @@ def test_failed_gate_changes_no_table(spark):
     assert len(report["gate"]) == 9
 
 
-def test_store_upserts_read_like_sequential_upserts_across_compaction(spark):
+def test_store_upserts_read_like_sequential_upserts_and_rewrite_only_their_buckets(spark):
     # Made-up rows: key k, value v; a null key and a key repeated in the base.
     schema = "k string, v int"
     root = _scratch()
-    base = [("a", 1), ("b", 2), ("b", 3), (None, 4)]
+    base = [("a", 1), ("b", 2), ("b", 3), (None, 4), *((f"k{i}", i) for i in range(60))]
     spark.createDataFrame(base, schema).write.parquet(f"{root}/base")
-    batches = [[("b", 10), ("c", 11)], [("a", 20), (None, 21)], [("c", 30)], [("d", 40), ("b", 41)], []]
-    store = VersionedStore(spark, f"{root}/store", compact_every=2)
+    batches = [[("b", 10), ("c", 11)], [("a", 20), (None, 21)], [("c", 30)], [("d", 40), ("b", 41)], [], [(None, 50)]]
+    store = VersionedStore(spark, f"{root}/store")
     store.initialise({"t": f"{root}/base"})
     expected = spark.read.parquet(f"{root}/base")
     for i, rows in enumerate(batches):
+        before = set(store.folders("t"))
         staged = spark.createDataFrame(rows, schema)
-        store.publish_upserts({"t": staged}, {"t": ["k"]}, {"n": i})
+        store.publish_upserts({"t": staged}, {"t": ["k"]}, f"n{i}")
         expected = upsert(expected, staged, ["k"])
+        assert store.read("t").columns == ["k", "v"]
         assert normalise(store.read("t").collect()) == normalise(expected.collect())
-        assert len(store.changes().get("t", {"paths": []})["paths"]) < 2
-    assert store.published_batch({"n": 3}) is not None
+        assert store.rows("t") == expected.count()
+        if i:
+            assert len(set(store.folders("t")) - before) <= len(rows)
+    assert store.published_batch("n3")["version"] == 4 and store.published_batch("n9") is None
+
+
+def test_a_load_that_died_before_publishing_loses_and_repeats_nothing(spark):
+    d = dt.date(2025, 6, 1)
+    rows = [_claim(f"C{i}", "1.00", "f") for i in range(100)]
+    root = _claims_folder(spark, rows, [(d, "f")])
+    bronze, listing = read_table(spark, root, "claim_records"), read_table(spark, root, "lake_objects")
+    for load in (lambda lake: plan.load_files(spark, lake, bronze, listing, d), lambda lake: plan.backfill(spark, lake, bronze, listing, d, 1)):
+        lake = plan.ClaimsLake(_scratch())
+        # 40 of the file's rows are written, but the load never gets its marker.
+        part = typed_projection(bronze.limit(40).withColumn("source_file", F.col("file_name")), carry=plan.LEDGER)
+        part.write.partitionBy("partition_date").parquet(f"{lake.path('fact')}/rows/load=broken")
+        load(lake)
+        load(lake)
+        fact = plan.fact_table(spark, lake)
+        assert fact.count() == 100 and fact.select("claim_id").distinct().count() == 100
+
+
+def test_daily_run_returns_nothing_for_skipped_and_halted_dates_and_backfill_goes_on(spark):
+    d1, d2, d3 = (dt.date(2025, 6, i) for i in (1, 2, 3))
+    rows = [_claim(f"B{i}", "1.00" if i < 18 else None, "f", d1) for i in range(20)]
+    rows += [_claim(f"A{i}", "1.00", "f", d3) for i in range(20)]
+    root = _claims_folder(spark, rows, [(d1, "f"), (d2, "_SUCCESS"), (d3, "f")])
+    assert claims_jobs.claims_daily_run(spark, root, d1).count() == 0
+    assert claims_jobs.claims_daily_run(spark, root, d2).count() == 0
+    assert claims_jobs.fact_load(spark, root, d2).count() == 0
+    assert claims_jobs.bronze_to_silver(spark, root, d2).count() == 0
+    assert claims_jobs.skipped_file_quarantine(spark, root, d2).count() == 0
+    loaded = claims_jobs.claims_backfill(spark, root, d1, 3, dates_per_run=1)
+    assert normalise(loaded.collect()) == normalise(claims_jobs.fact_rows(spark, root, d1, 3).collect())
+
+
+def test_one_call_takes_a_date_from_its_source_to_the_fact_table(spark):
+    d = dt.date(2025, 6, 1)
+    row = dict(zip(BRONZE_COLUMNS, _claim("C1", "1.00", "f"), strict=True))
+    source = [tuple((row | {"source_system": s, "claim_id": c}).values()) for s, c in (("007", "C1"), ("B", "C2"))]
+    lake = plan.ClaimsLake(_scratch())
+    first = plan.ingest_and_run(spark, lake, spark.createDataFrame(source, BRONZE), d, ["claim_id"]).first()
+    assert (first["status"], first["rows_loaded"]) == ("succeeded", 2)
+    assert {r["source_system"] for r in plan.bronze_partition(spark, lake, d).collect()} == {"007", "B"}
+    # The second extract no longer has source system B.
+    assert plan.ingest_bronze(spark, lake, spark.createDataFrame(source[:1], BRONZE), d) == "succeeded"
+    assert [r["source_system"] for r in plan.bronze_partition(spark, lake, d).collect()] == ["007"]
+    missing = spark.createDataFrame([(None, *source[0][1:])], BRONZE)
+    assert plan.ingest_bronze(spark, lake, missing, d, ["claim_id"]) == "failed"
