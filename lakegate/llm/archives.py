@@ -182,7 +182,7 @@ def read_packages(packages: DataFrame, folder: str) -> DataFrame:
     schema = pa.schema(
         {"id": pa.string(), "url": pa.string(), "record_type": pa.string(), "refers_to": pa.string(), "payload": pa.binary(),
          "payload_bytes": pa.int64(), "payload_digest": pa.string()}
-    )
+    )
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = fs.FileSystem.from_uri(folder)
@@ -240,7 +240,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return back.select(
         F.col("id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(kind).alias("refers_to"),
-    )
+    )
 
 
 def _made(folder: str) -> str:

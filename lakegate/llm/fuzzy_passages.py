@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 
 from lakegate.llm import rolling
 from lakegate.llm.groups import whole_groups
-from lakegate.session import work_folder
 
 SEED = 6
 SPREAD = 20
@@ -43,7 +42,6 @@ AGREE = 0.8
 
 
 def fuzzy_passages(
-    spark: SparkSession,
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -56,16 +54,12 @@ def fuzzy_passages(
     bytes, the same of the other document (``other_...``), ``n_words`` and the
     share of them that ``agree``.
     """
-    folder = work_folder(spark, "fuzzy-passages")
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.select(F.xxhash64("id", "text").alias("doc"), "id", "text")
-    texts.select("doc", "text").mapInArrow(_seeds, "seed long, doc long, at int").write.parquet(f"{folder}/seeds")
-    seeds = spark.read.parquet(f"{folder}/seeds")
-
-    anchors = seeds.groupBy("seed").agg(
-        F.min("doc").alias("other"), F.max("doc").alias("last"), F.min_by("at", "doc").alias("other_at")
-    )
-    matches = seeds.join(anchors.where("other < last").drop("last"), "seed").where("doc <> other")
+    # Finding the seeds again for the join costs less than keeping them.
+    seeds = texts.select("doc", "text").mapInArrow(_seeds, "seed long, doc long, at int")
+    anchors = seeds.groupBy("seed").agg(F.min("doc").alias("other"), F.min_by("at", "doc").alias("other_at"))
+    matches = seeds.join(anchors, "seed").where("doc <> other")
     matches = matches.select(F.xxhash64("doc", "other").alias("pair"), "doc", "other", "at", "other_at")
     chains = (
         matches.repartition("pair")
@@ -79,11 +73,11 @@ def fuzzy_passages(
     kind = docs.schema[id_col].dataType.simpleString()
     cut = texts.join(once(chains), "doc").select("doc", "id", "text", "chains")
     cut = cut.mapInArrow(
-        _words_of_chains, f"id {kind}, other long, runs array<int>, low int, words binary, starts binary, ends binary"
+        _words_of_chains, f"id {kind}, other long, runs array<int>, low int, words binary, steps binary, sizes binary"
     )
     anchored = texts.withColumnsRenamed({"id": "other_id"}).join(cut.withColumnRenamed("other", "doc"), "doc")
     return (
-        anchored.select("doc", "other_id", "text", "id", "runs", "low", "words", "starts", "ends")
+        anchored.select("doc", "other_id", "text", "id", "runs", "low", "words", "steps", "sizes")
         .mapInArrow(
             _compared(min_words, agree),
             f"id {kind}, start long, end long, other_id {kind}, other_start long, other_end long, n_words int, agree double",
@@ -94,7 +88,7 @@ def fuzzy_passages(
 
 def passages_across_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fuzzy passages that repeat across the ``documents`` table."""
-    return fuzzy_passages(spark, spark.read.parquet(f"{folder}/documents.parquet"))
+    return fuzzy_passages(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,18 +192,27 @@ def _located(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarra
             yield part.first + i, low.hashes[own], found.starts[own] - begin, found.ends[own] - begin
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers in two bytes each where all fit, else in eight."""
+    return values.astype(np.uint16 if not len(values) or values.max() < 1 << 16 else np.int64).tobytes()
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(data, np.uint16 if len(data) == 2 * n else np.int64).astype(np.int64)
+
+
 def _words_of_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         columns: list[list] = [[] for _ in range(7)]
         size = 0
-        names = ["id", "other", "runs", "low", "words", "starts", "ends"]
+        names = ["id", "other", "runs", "low", "words", "steps", "sizes"]
         types = [batch.schema.field("id").type, pa.int64(), pa.list_(pa.int32()), pa.int32(), *[pa.binary()] * 3]
         for row, hashes, starts, ends in _located(batch):
             for chain in batch.column("chains")[row].as_py():
                 low = max(0, chain["runs"][0] - REACH)
                 high = chain["runs"][-2] + REACH
                 words = hashes[low:high].astype(np.uint32).tobytes()
-                places = [x[low:high].astype(np.int32).tobytes() for x in (starts, ends)]
+                places = [_packed(np.diff(starts[low:high], prepend=0)), _packed((ends - starts)[low:high])]
                 values = (batch.column("id")[row].as_py(), chain["other"], chain["runs"], low, words, *places)
                 for column, value in zip(columns, values, strict=True):
                     column.append(value)
@@ -264,10 +267,10 @@ def _compared(min_words: int, agree: float):
                 if doc != previous:
                     previous, located = doc, next(_located(batch.slice(i, 1)))
                 _, hashes, starts, ends = located
-                words, a_starts, a_ends = (
-                    np.frombuffer(batch.column(c)[i].as_py(), t)
-                    for c, t in (("words", np.uint32), ("starts", np.int32), ("ends", np.int32))
-                )
+                words = np.frombuffer(batch.column("words")[i].as_py(), np.uint32)
+                steps, sizes = (_unpacked(batch.column(c)[i].as_py(), len(words)) for c in ("steps", "sizes"))
+                a_starts = np.cumsum(steps)
+                a_ends = a_starts + sizes
                 runs = np.array(batch.column("runs")[i].as_py(), np.int64).reshape(-1, 3)
                 runs[:, :2] -= batch.column("low")[i].as_py()
                 a, b, c, d, same = compare(words, hashes.astype(np.uint32), runs)
@@ -275,7 +278,7 @@ def _compared(min_words: int, agree: float):
                     rows.append(
                         (batch.column("id")[i].as_py(), int(a_starts[a]), int(a_ends[b - 1]), batch.column("other_id")[i].as_py(),
                          int(starts[c]), int(ends[d - 1]), b - a, same / max(b - a, d - c))
-                    )
+                    )
             kind = batch.schema.field("id").type
             types = [kind, pa.int64(), pa.int64(), kind, pa.int64(), pa.int64(), pa.int32(), pa.float64()]
             names = ["id", "start", "end", "other_id", "other_start", "other_end", "n_words", "agree"]

@@ -72,10 +72,10 @@ def item_passages(
 
     found = met.join(rare, ["key", "seed"]).groupBy("doc", "key").agg(
         F.collect_set(F.col("at") - F.col("place")).alias("begins")
-    )
+    )
     found = found.join(worded.drop("seeds"), "key").groupBy("doc").agg(
         F.collect_list(F.struct("item", "n_items", "words", "begins")).alias("candidates")
-    )
+    )
     kind = docs.schema[id_col].dataType.simpleString()
     types = [to_arrow_type(t.schema[c].dataType) for t, c in ((docs, id_col), (items, item_col))]
     out = texts.join(found, "doc").mapInArrow(
@@ -86,7 +86,7 @@ def item_passages(
     return out.select(
         F.col("row.id").alias(id_col), "row.doc", F.col("item.item").alias(item_col), "item.n_items",
         "score", "passage", "start", "end",
-    )
+    )
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,7 +95,7 @@ def similar_texts(
     near = under.select("meet", "block", "across", "class", "signature")
     candidates = near.repartition("meet").sortWithinPartitions("meet").mapInArrow(
         _alike(threshold), "a long, b long"
-    )
+    )
     clusters = written(components(spark, candidates), "clusters")
 
     sizes = clusters.groupBy("component").agg(F.count("*").alias("n"))
@@ -108,7 +108,7 @@ def similar_texts(
     together = in_blocks(sets, ["component"], "class", F.col("n"), block_rows)
     counted = together.repartition("meet").sortWithinPartitions("meet").mapInArrow(
         _verified(threshold), "class long, links long, partner long"
-    )
+    )
     counted = written(counted, "links")
     groups = components(spark, counted.select(F.col("class").alias("a"), F.col("partner").alias("b")))
 
@@ -123,7 +123,7 @@ def similar_texts(
     found = found.withColumn("component", F.when(F.col("n") > 0, F.coalesce("component", "class")))
     least = found.where("n > 0").groupBy("component").agg(
         F.min("id").alias("least"), F.min(F.struct(F.col("id").isNull(), "id", "doc")).alias("head")
-    )
+    )
     found = found.join(least, "component", "left")
     return found.select(
         F.col("id").alias(id_col),

@@ -87,7 +87,7 @@ def similar_vectors(
     rows = rows.withColumn("class", F.when(usable, F.xxhash64("label", "vector")))
     classes = rows.where("class is not null").groupBy("class").agg(
         F.count("*").alias("copies"), F.first("label").alias("label"), F.first("vector").alias("vector")
-    )
+    )
     classes = written(
         classes.mapInArrow(_keys, "class long, copies long, keys array<long>, vector binary").join(
             classes.select("class", F.xxhash64("label", F.size("vector")).alias("kind")), "class"

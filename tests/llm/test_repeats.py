@@ -69,5 +69,5 @@ def test_repeated_lines_of_odd_rows(spark):
     rows = [(None, None, "", 1, 1), (1, "a\nb\nc", "x", 1, 1), (1, "a\nb\nc", "x", 1, 1), (2, "a\nb\nc\nd", "", 1, 1)]
     out = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((str(r.row.doc_id), r.text, r.n_removed) for r in out) == [
-        ("1", "a\nb\nc", 0), ("1", "a\nb\nc", 0), ("2", "d", 3), ("None", None, 0)]
+        ("1", "a\nb\nc", 0), ("1", "a\nb\nc", 0), ("2", "d", 3), ("None", None, 0)]
     assert drop_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
