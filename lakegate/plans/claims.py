@@ -156,7 +156,7 @@ def run_days(
     fact, report, files = decide_days(spark.read.parquet(counts), gold, listing, dates_df, max_drop)
     before = _append_once(spark, lake, fact, dates).select(
         F.col("partition_date").alias("run_date"), "source_system", F.col("source_file").alias("file_name"),
-    )
+    )
     write_partitions(_with_earlier_loads(files, before), lake.path("file_reports"), ["run_date"])
     loaded = fact_table(spark, lake).where(F.col("partition_date").isin(dates))
     write_partitions(load_metrics(loaded), lake.path("load_metrics"), ["partition_date"])
