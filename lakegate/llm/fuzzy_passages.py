@@ -73,11 +73,12 @@ def fuzzy_passages(
     kind = docs.schema[id_col].dataType.simpleString()
     cut = texts.join(once(chains), "doc").select("doc", "id", "text", "chains")
     cut = cut.mapInArrow(
-        _words_of_chains, f"id {kind}, other long, runs array<int>, low int, words binary, steps binary, sizes binary"
+        _words_of_chains, f"holder {kind}, other long, runs array<int>, low int, words binary, steps binary, sizes binary"
     )
-    anchored = texts.withColumnsRenamed({"id": "other_id"}).join(cut.withColumnRenamed("other", "doc"), "doc")
+    # The same texts in the same order of columns: Spark shuffles them once for both joins.
+    anchored = texts.join(cut.withColumnRenamed("other", "doc"), "doc")
     return (
-        anchored.select("doc", "other_id", "text", "id", "runs", "low", "words", "steps", "sizes")
+        anchored.select("doc", "id", "text", "holder", "runs", "low", "words", "steps", "sizes")
         .mapInArrow(
             _compared(min_words, agree),
             f"id {kind}, start long, end long, other_id {kind}, other_start long, other_end long, n_words int, agree double",
@@ -205,7 +206,7 @@ def _words_of_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         columns: list[list] = [[] for _ in range(7)]
         size = 0
-        names = ["id", "other", "runs", "low", "words", "steps", "sizes"]
+        names = ["holder", "other", "runs", "low", "words", "steps", "sizes"]
         types = [batch.schema.field("id").type, pa.int64(), pa.list_(pa.int32()), pa.int32(), *[pa.binary()] * 3]
         for row, hashes, starts, ends in _located(batch):
             for chain in batch.column("chains")[row].as_py():
@@ -276,7 +277,7 @@ def _compared(min_words: int, agree: float):
                 a, b, c, d, same = compare(words, hashes.astype(np.uint32), runs)
                 if b - a >= min_words and d > c and same >= agree * max(b - a, d - c):
                     rows.append(
-                        (batch.column("id")[i].as_py(), int(a_starts[a]), int(a_ends[b - 1]), batch.column("other_id")[i].as_py(),
+                        (batch.column("holder")[i].as_py(), int(a_starts[a]), int(a_ends[b - 1]), batch.column("id")[i].as_py(),
                          int(starts[c]), int(ends[d - 1]), b - a, same / max(b - a, d - c))
                     )
             kind = batch.schema.field("id").type
