@@ -86,11 +86,8 @@ def stream_gate_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def stream_apply_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Apply landed changes as a stream with the batch job's drift check, gate and upsert.
-
-    Returns the final customer_events production table.
-    """
+def _applied(spark: SparkSession, root: str) -> ChangeApplier:
+    """Apply all landed changes of a folder as a stream to new copies of its production tables."""
     work = work_folder(spark, "stream-apply")
     store = VersionedStore(spark, f"{work}/store")
     store.initialise({t.name: f"{root.rstrip('/')}/{DEFAULT_LAYOUT.production[t.name]}.parquet" for t in MERGED_TABLES})
@@ -99,7 +96,21 @@ def stream_apply_changes(spark: SparkSession, root: str) -> DataFrame:
     applier = ChangeApplier(store, snapshots, f"{work}/landed", UpdateLog(f"{work}/batches"))
     drain(stream, applier, f"{work}/checkpoint")
     applier.close()
-    return store.read("customer_events")
+    return applier
+
+
+def stream_apply_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Apply landed changes as a stream with the batch job's drift check, gate and upsert.
+
+    Returns the final customer_events production table.
+    """
+    return _applied(spark, root).store.read("customer_events")
+
+
+def stream_replay_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing slice, whether the streamed apply merged it, and what stopped it if not."""
+    outcomes = _applied(spark, root).reports.read(spark, list(SLICE))
+    return outcomes.select(*SLICE, "status", "first_failure", "failed_table")
 
 
 def claims_stream_to_silver(spark: SparkSession, root: str) -> DataFrame:

@@ -111,6 +111,17 @@ def test_batch_run_status_agrees_with_slot_outcomes(spark):
             assert next(r for r in rows if r["table_name"] == "customer_events")["production_rows"] == prod["customer_events"]
 
 
+def test_streamed_outcomes_equal_the_batch_replay_without_health(spark):
+    root = data_dir("sf0.001")
+    feed = load_feed(spark, root)
+    streamed = {tuple(r)[:2]: tuple(r)[2:] for r in streams.stream_replay_outcomes(spark, root).collect()}
+    landed = {tuple(r) for df in feed.changes.values() for r in df.select("run_date", "run_hour").distinct().collect()}
+    assert set(streamed) == landed
+    batch = slot_outcomes(feed, slot_calendar(spark, "2025-06-01", 60), use_health=False)
+    want = {(r["run_date"], r["run_hour"]): (r["status"], r["first_failure"], r["failed_table"]) for r in batch.collect()}
+    assert all(streamed[s] == want[s] for s in landed & set(want))
+
+
 def test_landed_schema_drift_on_the_landed_tables(spark):
     rows = {r["table_name"]: r for r in cdc.landed_schema_drift(spark, data_dir(ROOT)).collect()}
     assert set(rows) == {"customer_events", "customer_profile", "subscription_changes"}
