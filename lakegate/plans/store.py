@@ -174,7 +174,7 @@ class VersionedStore:
         bucket = F.when(all_present(keys), F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int")).otherwise(int(LOOSE))
         at = f"{self.root}/{name}/staged-{version:08d}"
         tagged = staged.withColumns({ORDER: order if order is not None else F.lit(0), "bucket": bucket})
-        tagged.select(*columns, ORDER, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(at)
+        tagged.select(*columns, ORDER, "bucket").hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(at)
         touched = [n.removeprefix("bucket=") for n in self.fs.list(at) if n.startswith("bucket=")]
         if not touched:
             return table
@@ -191,7 +191,7 @@ class VersionedStore:
         base = self.spark.read.parquet(*old).select(*columns) if old else rows.select(*columns).limit(0)
         target = f"{self.root}/{name}/v={version:08d}"
         after = replay_upserts(base, rows.select(*columns, ORDER), keys, ORDER).withColumn("bucket", bucket)
-        after.write.mode("overwrite").partitionBy("bucket").parquet(target)
+        after.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
         written = [n.removeprefix("bucket=") for n in self.fs.list(target) if n.startswith("bucket=")]
         folders |= {b: [f"{target}/bucket={b}"] for b in written}
         if written:
