@@ -81,7 +81,7 @@ EXAMPLES = """
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|select|textarea|button|iframe|object|head)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|noscript|template|svg|select|textarea|button|iframe|object|video|audio|canvas)(?![\w-])(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
     r"|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
@@ -100,8 +100,11 @@ _BOILERPLATE_WORDS = frozenset(
     "notice notices alert newsletter subscribe signup social share sharing related recommended popup modal overlay login "
     "search pagination pager widget copyright legal disclaimer toolbar".split()
 )
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+#: Names with one of these words tell what an element has around it or is filed under, not what it is.
+_ABOUT_OTHERS = frozenset("has with without no category tag".split())
+_ATTRIBUTE = re.compile(r"([^\s=\"'/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NOT_SHOWN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 
 
 @dataclass
@@ -165,10 +168,13 @@ def blocks(page: str) -> list[Block]:
 def _region(name: str, attributes: str, outer: int) -> int:
     if outer < 0 or name in _BOILERPLATE or name == "header" and outer == 0:
         return -1
-    if attributes:
-        if name not in ("body", "html"):
-            named = " ".join("".join(x) for x in _NAMED.findall(attributes)).lower()
-            if not _BOILERPLATE_WORDS.isdisjoint(re.split(r"[^a-z]+", named)) or _HIDDEN.search(attributes):
+    if attributes and name not in ("body", "html"):
+        given = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+        if "hidden" in given or given.get("aria-hidden") == "true" or _NOT_SHOWN.search(given.get("style", "")):
+            return -1
+        for one in " ".join(given.get(key, "") for key in ("class", "id", "role")).split():
+            words = {word.lower() for word in _NAME_WORD.findall(one)}
+            if words & _BOILERPLATE_WORDS and not words & _ABOUT_OTHERS:
                 return -1
     return 1 if name in _ARTICLE else outer
 

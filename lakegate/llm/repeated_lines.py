@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WINDOW = 3
+#: White space that does not count at the ends of a line.
+BLANKS = " \t\r\f\v\u00a0"
 
 
 def drop_repeated_lines(
@@ -38,7 +40,7 @@ def drop_repeated_lines(
         F.xxhash64(id_col, text_col).alias("doc"),
         F.col(text_col).alias("text"),
     )
-    numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), F.trim(line).alias("line")))
+    numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), F.trim(line, F.lit(BLANKS)).alias("line")))
     lines = rows.select("id", "doc", F.filter(numbered, lambda x: x["line"] != "").alias("lines"))
 
     def hashed(i):

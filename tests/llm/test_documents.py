@@ -226,6 +226,17 @@ def test_main_text_of_a_page():
     ]
 
 
+def test_main_text_survives_names_that_only_mention_boilerplate():
+    words = "A long made-up sentence that belongs to the article and has no links at all in it. " * 2
+    page = f"""<!doctype html><html><head><title>Site</title><body class="no-js search">
+<div id=top class="siteHeader navBar">Home News About</div>
+<div class="page has-sidebar overflow-hidden" style="overflow:hidden"><article class="post category-legal tag-share">
+<h1>Title</h1><p>{words}</p><div hidden>Not shown</div><p style="color:red; display: none">Nor this</p>
+<video>No video here</video><section class="commentList"><p>{words}</p></section></article></div>
+<div class=cookieBanner><p>{words}</p></div>"""
+    assert main_text.main_text(page) == f"Title\n{words.strip()}"
+
+
 def test_main_text_of_odd_pages(spark):
     plain = "<div>" + "Plain words without any article element around them, but many of them in a row. " * 3 + "</div>"
     pages = [(1, "u", None, ""), (1, "u", "", ""), (None, None, plain, ""), (2, "u", "<p>" + "open <b>words " * 9000, ""), (3, "u", "<!-- x", "")]

@@ -71,3 +71,9 @@ def test_repeated_lines_of_odd_rows(spark):
     assert sorted((str(r.row.doc_id), r.text, r.n_removed) for r in out) == [
         ("1", "a\nb\nc", 0), ("1", "a\nb\nc", 0), ("2", "d", 3), ("None", None, 0)]
     assert drop_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_white_space_at_line_ends_does_not_count(spark):
+    rows = [(1, "a\nb\nc", "", 1, 1), (2, "a\r\n\r\n\tb \r\nc\r\nd\r", "", 1, 1)]
+    out = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.row.doc_id: r.text for r in out} == {1: "a\nb\nc", 2: "d\r"}
