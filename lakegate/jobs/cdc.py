@@ -14,13 +14,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakegate.functions.time import slot_calendar, slot_start
-from lakegate.operators.compaction import all_present, dedupe_changes
+from lakegate.operators.compaction import all_present, dedupe_changes, latest_per_key
 from lakegate.operators.guards import change_lag, feed_health as feed_health_op
 from lakegate.operators.guards import frame_drift, latest_checks
 from lakegate.operators.guards import schema_drift as schema_drift_op
 from lakegate.operators.merge import append_rows, delete_matching, upsert
 from lakegate.operators.quality import quality_gate as quality_gate_op
-from lakegate.plans.cdc import batch_name, replay, run_slice, slot_outcomes, stage_slice, stage_slices
+from lakegate.operators.quality import MAX_DELTA
+from lakegate.plans.cdc import (
+    batch_name,
+    catch_up,
+    log,
+    replay,
+    rows_after_slots,
+    run_slice,
+    slot_outcomes,
+    stage_slice,
+    stage_slices,
+    table_after,
+)
 from lakegate.plans.store import VersionedStore
 from lakegate.session import work_folder
 from lakegate.sources.tables import load_feed
@@ -174,6 +186,70 @@ def cdc_replay_subscriptions(spark: SparkSession, root: str, first_day=FIRST_DAY
     return _replayed(spark, root, "subscription_changes", first_day, days)
 
 
+def _decided(spark: SparkSession, outcomes: DataFrame) -> DataFrame:
+    """Outcomes written once, as several tables are built from them: one row per slot."""
+    path = f"{work_folder(spark, 'outcomes')}/outcomes"
+    outcomes.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def cdc_full_gate_replay(spark: SparkSession, root: str, first_day=FIRST_DAY, days: int = DAYS) -> DataFrame:
+    """The ordered replay with the row-count check in its gate and unknown schemas let through.
+
+    One row per slot and merged table: the slot's outcome, whether the table's
+    schema was unchecked, and the rows of its production table afterwards.
+    """
+    feed = load_feed(spark, root)
+    outcomes = slot_outcomes(feed, _slots(spark, first_day, days), max_delta=MAX_DELTA, lenient_drift=True)
+    outcomes = _decided(spark, outcomes)
+    for r in outcomes.where(F.size("unchecked") > 0).orderBy(*SLICE).collect():
+        log.warning("%s: no known schema of %s to compare with", batch_name(*r[:2]), ", ".join(r["unchecked"]))
+    parts = [
+        outcomes.join(rows_after_slots(feed, t, outcomes), list(SLICE)).select(
+            *SLICE,
+            F.lit(t.name).alias("table_name"),
+            "status",
+            "first_failure",
+            "failed_table",
+            F.array_contains("unchecked", t.name).alias("unchecked"),
+            "production_rows",
+        )
+        for t in MERGED_TABLES
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def cdc_catch_up_run(spark: SparkSession, root: str, first_day=FIRST_DAY, days: int = DAYS) -> DataFrame:
+    """customer_events after the replay and a catch-up of the slots that feed health or drift had stopped."""
+    feed = load_feed(spark, root)
+    final, _ = catch_up(feed, _decided(spark, slot_outcomes(feed, _slots(spark, first_day, days))))
+    return final["customer_events"]
+
+
+def production_log_reconcile(spark: SparkSession, root: str, first_day=FIRST_DAY, days: int = DAYS) -> DataFrame:
+    """Keys whose latest landed change production does not hold after the replay, and what kept it out."""
+    feed = load_feed(spark, root)
+    outcomes = _decided(spark, slot_outcomes(feed, _slots(spark, first_day, days)))
+    reasons = outcomes.select(*SLICE, F.when(F.col("status") == "succeeded", "overwritten").otherwise(F.col("status")).alias("cause"))
+
+    def build(t, changes):
+        latest = latest_per_key(changes.where(all_present(t.keys)), t.keys)
+        held = table_after(feed, t, outcomes).where(all_present(t.keys)).groupBy(*t.keys)
+        held = held.agg(F.count(F.lit(1)).alias("held"), F.max(F.struct(*t.columns)).alias("row"))
+        both = latest.join(held, list(t.keys), "left").join(reasons, list(SLICE), "left")
+        same = (F.col("held") == 1) & F.struct(*t.columns).eqNullSafe(F.col("row"))
+        return both.where(~F.coalesce(same, F.lit(False))).select(
+            "change_seq",
+            "customer_id",
+            (F.col(t.keys[1]) if len(t.keys) > 1 else F.lit(None)).cast("bigint").alias("item_id"),
+            F.when(F.col("held").isNull(), "missing").otherwise("stale").alias("state"),
+            *SLICE,
+            F.coalesce("cause", F.lit("not_run")).alias("cause"),
+        )
+
+    return _per_table(feed, build).select("table_name", "change_seq", "customer_id", "item_id", "state", *SLICE, "cause")
+
+
 # --- guards ----------------------------------------------------------------
 
 

@@ -45,6 +45,8 @@ LATE_DAYS = 30
 # Distinct-count sketch size (log2 buckets) and quantile rank accuracy.
 SKETCH_LG_K = 16
 QUANTILE_ACCURACY = 1000
+# Amounts from here on have no room as exact decimals in sums of many rows.
+LARGE_AMOUNT = 1e20
 
 
 def _bronze(spark, root) -> DataFrame:
@@ -266,6 +268,56 @@ def claim_corrections(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def claims_runoff(spark: SparkSession, root: str, first_day=FIRST_DAY, days: int = DAYS) -> DataFrame:
+    """Per valuation date and service month: claims landed so far and their amount, corrections included.
+
+    A claim's version counts from its run date until the next run date with a
+    version of it.  Each such change is one row that enters and one that
+    leaves a service month, so totals are running sums of daily changes and no
+    claim is repeated per valuation date.
+    """
+    first = as_date(first_day)
+    last = first + dt.timedelta(days=days - 1)
+    order = F.struct("_loaded_at", "claim_status", "claim_amount", "file_name", "_service_date", "_amount")
+    versions = _tidy_versions(spark, root).where(F.col("run_date") <= F.lit(last))
+    versions = versions.groupBy("claim_id", "run_date").agg(F.max(order).alias("v"))
+    # At most one row per run date in each claim's window.
+    left_on = F.lead("run_date").over(Window.partitionBy("claim_id").orderBy("run_date"))
+    versions = versions.select(
+        "run_date", left_on.alias("left_on"), F.trunc("v._service_date", "month").alias("service_month"),
+        F.col("v._amount").alias("amount"),
+    )
+    enters = F.struct(F.greatest("run_date", F.lit(first)).alias("at"), F.lit(1).alias("sign"))
+    leaves = F.struct(F.greatest("left_on", F.lit(first)).alias("at"), F.lit(-1).alias("sign"))
+    moves = versions.select("service_month", "amount", F.explode(F.array(enters, F.when(F.col("left_on").isNotNull(), leaves))).alias("m"))
+    moves = moves.where(F.col("m").isNotNull()).select("service_month", "m.at", "m.sign", "amount")
+    # Running sums take amounts back out, so they are exact decimals; what is too large for those is summed apart.
+    large = F.abs("amount") >= F.lit(LARGE_AMOUNT)
+    signed = F.when(F.col("sign") < 0, -F.col("amount")).otherwise(F.col("amount"))
+    daily = moves.groupBy("service_month", "at").agg(
+        F.sum("sign").alias("claims"),
+        F.sum(F.when(F.col("amount").isNotNull(), F.col("sign"))).alias("amounts"),
+        F.sum(F.when(~large, signed).cast("decimal(32,6)")).alias("total"),
+        F.sum(F.when(large, F.col("sign"))).alias("large"),
+        F.sum(F.when(large, signed)).alias("large_total"),
+    )
+    # At most one row per valuation date in each month's window.
+    by_day = Window.partitionBy("service_month").orderBy("at")
+    so_far = daily.select(
+        "service_month",
+        "at",
+        F.coalesce(F.date_sub(F.lead("at").over(by_day), 1), F.lit(last)).alias("until"),
+        *[F.coalesce(F.sum(c).over(by_day), F.lit(0)).alias(c) for c in ("claims", "amounts", "total", "large", "large_total")],
+    )
+    total = F.col("total").cast("double") + F.when(F.col("large") > 0, F.col("large_total")).otherwise(0.0)
+    return so_far.where("claims > 0").select(
+        F.explode(F.sequence("at", "until")).alias("valuation_date"),
+        "service_month",
+        F.col("claims").cast("bigint"),
+        F.when(F.col("amounts") > 0, total).alias("total_amount"),
+    )
+
+
 def claim_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Per run date: rows, claim ids occurring more than once, surplus rows."""
     per_key = _bronze(spark, root).groupBy("run_date", tidy("claim_id").alias("_id")).agg(F.count(F.lit(1)).alias("_n"))

@@ -454,6 +454,13 @@ WITH v AS (SELECT *, count(*) OVER (PARTITION BY claim_id) AS versions,
 SELECT f.claim_id, CAST(f.versions AS BIGINT) AS versions, f.run_date AS first_run_date, l.run_date AS last_run_date,
   f._amt AS first_amount, l._amt AS last_amount, f.claim_status AS first_status, l.claim_status AS last_status
 FROM v f JOIN v l ON f.claim_id = l.claim_id AND f.first_rn = 1 AND l.last_rn = 1 WHERE f.versions >= 2"""
+CLAIMS_RUNOFF = f"""
+SELECT valuation_date, CAST(date_trunc('month', _sd) AS DATE) AS service_month, count(*) AS claims, sum(_amt) AS total_amount
+FROM (SELECT d.valuation_date, v.*, row_number() OVER (PARTITION BY d.valuation_date, claim_id ORDER BY
+    run_date DESC, _ts DESC NULLS LAST, claim_status DESC NULLS LAST, claim_amount DESC NULLS LAST, file_name DESC NULLS LAST, _sd DESC NULLS LAST) AS rn
+  FROM (SELECT CAST(d AS DATE) AS valuation_date FROM range(DATE '{FIRST_DAY}', DATE '{LAST_DAY}' + 1, INTERVAL 1 DAY) t(d)) d
+  JOIN {_VERSIONS} v ON v.run_date <= d.valuation_date)
+WHERE rn = 1 GROUP BY ALL"""
 MEMBER_CLAIM_TOTALS = f"""
 SELECT member_id, CAST(count(*) AS BIGINT) AS claims, CAST(sum(CAST(_amt AS DECIMAL(38, 6))) AS DOUBLE) AS total_amount,
   CAST(count(DISTINCT provider_id) AS BIGINT) AS providers, CAST(count(*) FILTER (WHERE claim_status = 'DENIED') AS BIGINT) AS denied,
@@ -557,6 +564,7 @@ BY_QUERY = {
     "event_type_hourly_stream": EVENT_TYPE_HOURLY_STREAM,
     "claim_current_state": CLAIM_CURRENT_STATE,
     "claim_corrections": CLAIM_CORRECTIONS,
+    "claims_runoff": CLAIMS_RUNOFF,
     "member_claim_totals": MEMBER_CLAIM_TOTALS,
     "claims_amount_rollup": CLAIMS_AMOUNT_ROLLUP,
     "top_providers_by_amount": TOP_PROVIDERS_BY_AMOUNT,

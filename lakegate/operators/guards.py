@@ -81,24 +81,29 @@ def frame_drift(spark: SparkSession, frames: Mapping[str, DataFrame], tables: Se
     return inventory.select("table_name", *_drift_columns(F.col("actual"), tables))
 
 
-def drift_by_slot(snapshots: DataFrame, slots: DataFrame, tables: Sequence[MergedTable]) -> DataFrame:
+def drift_by_slot(
+    snapshots: DataFrame, slots: DataFrame, tables: Sequence[MergedTable], lenient: bool = False
+) -> DataFrame:
     """Per slot, the drift verdict of the latest snapshot captured before the slot ends.
 
-    Returns (run_date, run_hour, snapshot_id, drift_ok); ``drift_ok`` is false
-    when any merged table drifted or is missing from that snapshot, and also
-    when no snapshot precedes the slot.  This is an as-of lookup: snapshots
+    Returns (run_date, run_hour, snapshot_id, drift_ok, unchecked); ``unchecked``
+    lists the merged tables missing from that snapshot, which are all where no
+    snapshot precedes the slot.  ``drift_ok`` is false when any merged table
+    drifted or, unless ``lenient``, is unchecked.  This is an as-of lookup: snapshots
     and slot ends are merged into one time line and the last snapshot seen is
     carried forward.  The time line has one row per snapshot and per slot, so
     it follows the catalog history and the calendar, not the data volume.
     """
+    passed = F.col("status") != "drift" if lenient else F.col("status") == "ok"
     verdict = schema_drift(snapshots, tables).groupBy("snapshot_id").agg(
-        F.bool_and(F.col("status") == "ok").alias("ok")
+        F.bool_and(passed).alias("ok"),
+        F.array_sort(F.collect_list(F.when(F.col("status") == "unchecked", F.col("table_name")))).alias("unchecked"),
     )
     captured = snapshots.groupBy("snapshot_id").agg(F.max("captured_at").alias("at"))
     snaps = captured.join(verdict, "snapshot_id").select(
         F.col("at"),
         F.lit(1).alias("kind"),
-        F.struct("at", "snapshot_id", "ok").alias("snap"),
+        F.struct("at", "snapshot_id", "ok", "unchecked").alias("snap"),
         F.lit(None).cast("date").alias("run_date"),
         F.lit(None).cast("int").alias("run_hour"),
     )
@@ -115,7 +120,8 @@ def drift_by_slot(snapshots: DataFrame, slots: DataFrame, tables: Sequence[Merge
         "run_date",
         "run_hour",
         F.col("_last.snapshot_id").alias("snapshot_id"),
-        F.coalesce(F.col("_last.ok"), F.lit(False)).alias("drift_ok"),
+        F.coalesce(F.col("_last.ok"), F.lit(lenient)).alias("drift_ok"),
+        F.coalesce(F.col("_last.unchecked"), F.array(*[F.lit(n) for n in sorted(t.name for t in tables)])).alias("unchecked"),
     )
 
 

@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 
 from lakegate.specs import MergedTable
 
+# A batch's change count may differ from an earlier one's by at most this share of it.
+MAX_DELTA = 0.5
+
+
 def _summary(staging: DataFrame, table: MergedTable, within: Sequence[str]) -> DataFrame:
     per_key = staging.groupBy(*within, *table.keys).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -31,7 +35,7 @@ def _summary(staging: DataFrame, table: MergedTable, within: Sequence[str]) -> D
     )
 
 
-def _check_rows(table: MergedTable, first_order: int) -> tuple[list[Column], int]:
+def _check_rows(table: MergedTable, first_order: int, max_delta: float | None) -> tuple[list[Column], int]:
     """One struct per check of a table, built from its summary columns."""
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("double")
     checks = []
@@ -50,6 +54,11 @@ def _check_rows(table: MergedTable, first_order: int) -> tuple[list[Column], int
 
     checks.append(check("non_empty", None, rows, 0.0, rows > 0))
     order += 1
+    if max_delta is not None:
+        now, before = (F.coalesce(F.col(c), F.lit(0)).cast("double") for c in ("changes", "earlier"))
+        swing = F.when(before > 0, F.abs(now - before) / before).otherwise(0.0)
+        checks.append(check("row_count_delta", None, swing, max_delta, swing <= F.lit(float(max_delta))))
+        order += 1
     for i, c in enumerate(table.null_checked):
         nulls = F.coalesce(F.col(f"nulls{i}"), F.lit(0)).cast("double")
         rate = F.coalesce(F.try_divide(nulls, rows), F.lit(0.0))
@@ -66,6 +75,8 @@ def quality_gate(
     tables: Sequence[MergedTable],
     within: Sequence[str] = (),
     batches: DataFrame | None = None,
+    landed: Mapping[str, DataFrame] | None = None,
+    max_delta: float = MAX_DELTA,
 ) -> DataFrame:
     """Every check of every checked table, one row per check (and per batch).
 
@@ -73,6 +84,11 @@ def quality_gate(
     result has one row per check.  Otherwise ``batches`` lists the batches to
     report (distinct ``within`` values); a batch with no staged rows of a
     table fails that table's non-empty check.
+
+    ``landed`` switches on a row-count check right after the non-empty one: it
+    maps table name to the batches' ``changes`` and those of an ``earlier``
+    batch, which may differ by ``max_delta`` of the earlier number.  A batch
+    without earlier changes passes it.
     """
     parts = []
     order = 1
@@ -82,7 +98,9 @@ def quality_gate(
         summary = _summary(staged[table.name], table, within)
         if within:
             summary = batches.select(*within).join(summary, list(within), "left")
-        checks, order = _check_rows(table, order)
+        if landed is not None:
+            summary = summary.join(landed[table.name], list(within), "left")
+        checks, order = _check_rows(table, order, None if landed is None else max_delta)
         parts.append(summary.select(*within, F.explode(F.array(*checks)).alias("c")).select(*within, "c.*"))
     report = parts[0]
     for p in parts[1:]:

@@ -18,20 +18,23 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 from decimal import Decimal
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakegate.operators.compaction import latest_per_key
+from lakegate.operators.compaction import all_present, latest_per_key
 from lakegate.operators.guards import drift_by_slot, feed_health, latest_checks, schema_drift
 from lakegate.operators.merge import replay_upserts
 from lakegate.operators.quality import first_failure, quality_gate
 from lakegate.plans.store import VersionedStore
 from lakegate.sources.tables import ChangeFeed, as_date, slice_rows
-from lakegate.specs import MERGED_TABLES, SLICE, MergedTable
+from lakegate.specs import CHANGE_ORDER, MERGED_TABLES, SLICE, MergedTable
+
+log = logging.getLogger(__name__)
 
 
 def stage_slice(changes: DataFrame, table: MergedTable, run_date, run_hour: int) -> DataFrame:
@@ -52,6 +55,13 @@ def staged_all(feed: ChangeFeed, tables: Sequence[MergedTable] = MERGED_TABLES)
     return {t.name: stage_slices(feed.changes[t.name], t) for t in tables}
 
 
+def landed_counts(changes: DataFrame) -> DataFrame:
+    """Per slice, its distinct ``changes`` and those of the same hour one day ``earlier``."""
+    counts = changes.groupBy(*SLICE).agg(F.count_distinct("change_seq").alias("changes"))
+    before = counts.select(F.date_add("run_date", 1).alias("run_date"), "run_hour", F.col("changes").alias("earlier"))
+    return counts.join(before, list(SLICE), "full")
+
+
 def slot_outcomes(
     feed: ChangeFeed,
     slots: DataFrame,
@@ -59,13 +69,17 @@ def slot_outcomes(
     staged: dict[str, DataFrame] | None = None,
     use_health: bool = True,
     with_counts: bool = False,
+    max_delta: float | None = None,
+    lenient_drift: bool = False,
 ) -> DataFrame:
     """Outcome of the change job for every slot of ``slots``.
 
     Columns: run_date, run_hour, status ('succeeded', 'failed', 'halted'),
     first_failure ('health', 'drift' or the first failing check's name),
     failed_table, and with ``with_counts`` the ``staged_<table>`` row counts
-    (0 unless staged).
+    (0 unless staged).  ``max_delta`` adds the row-count check to the gate (see
+    :func:`landed_counts`).  ``lenient_drift`` lets tables without a known
+    schema pass and lists them in the column ``unchecked``.
     """
     staged = staged if staged is not None else staged_all(feed, tables)
     names = [t.name for t in tables]
@@ -76,8 +90,10 @@ def slot_outcomes(
         out = out.join(health, list(SLICE), "left")
     else:
         out = out.withColumn("_health", F.lit("ok"))
-    drift = drift_by_slot(feed.snapshots, slots, tables).select(*SLICE, "drift_ok")
-    gate = first_failure(quality_gate(staged, tables, within=SLICE, batches=slots), SLICE)
+    drift = drift_by_slot(feed.snapshots, slots, tables, lenient_drift).select(*SLICE, "drift_ok", "unchecked")
+    landed = None if max_delta is None else {t.name: landed_counts(feed.changes[t.name]) for t in tables if t.checked}
+    checks = quality_gate(staged, tables, SLICE, slots, landed, max_delta or 0.0)
+    gate = first_failure(checks, SLICE)
     out = out.join(drift, list(SLICE), "left").join(gate, list(SLICE), "left")
     if with_counts:
         for t in tables:
@@ -107,6 +123,7 @@ def slot_outcomes(
         first.cast("string").alias("first_failure"),
         table.cast("string").alias("failed_table"),
         *staged_cols,
+        *(["unchecked"] if lenient_drift else []),
     )
 
 
@@ -122,26 +139,88 @@ def replay(
     Only succeeded slots change the tables; each changes them by a
     delete-then-insert upsert of its staging batch.
     """
-    batches, outcomes = applied_batches(feed, slots, tables, use_health, with_counts)
-    final = {}
-    for t in tables:
-        ordered = batches[t.name].withColumn("_batch", F.struct(*SLICE)).drop(*SLICE)
-        final[t.name] = replay_upserts(feed.production[t.name], ordered, t.keys, "_batch")
-    return final, outcomes
+    staged = staged_all(feed, tables)
+    outcomes = slot_outcomes(feed, slots, tables, staged, use_health, with_counts)
+    return {t.name: table_after(feed, t, outcomes, staged[t.name]) for t in tables}, outcomes
 
 
-def applied_batches(
-    feed: ChangeFeed,
-    slots: DataFrame,
-    tables: Sequence[MergedTable] = MERGED_TABLES,
-    use_health: bool = True,
-    with_counts: bool = False,
+def succeeded(outcomes: DataFrame) -> DataFrame:
+    """The slices that changed the production tables."""
+    return outcomes.where(F.col("status") == "succeeded").select(*SLICE)
+
+
+def _in_order(production: DataFrame, staged: DataFrame, table: MergedTable) -> DataFrame:
+    ordered = staged.select(F.struct(*SLICE).alias("_batch"), *table.columns)
+    return replay_upserts(production, ordered, table.keys, "_batch")
+
+
+def table_after(feed: ChangeFeed, table: MergedTable, outcomes: DataFrame, staged: DataFrame | None = None) -> DataFrame:
+    """A production table after the upserts of every succeeded slot, in order."""
+    staged = stage_slices(feed.changes[table.name], table) if staged is None else staged
+    return _in_order(feed.production[table.name], staged.join(succeeded(outcomes), list(SLICE), "left_semi"), table)
+
+
+def rows_after_slots(feed: ChangeFeed, table: MergedTable, outcomes: DataFrame) -> DataFrame:
+    """Rows of a production table after every slot, without building its versions.
+
+    The first upsert of a key replaces however many rows production had of it
+    by one; later ones replace one by one.  Rows with a null key part are added.
+    """
+    production = feed.production[table.name]
+    keyed, keys = all_present(table.keys), list(table.keys)
+    staged = stage_slices(feed.changes[table.name], table).join(succeeded(outcomes), list(SLICE), "left_semi")
+    first = staged.where(keyed).groupBy(*keys).agg(F.min(F.struct(*SLICE)).alias("slot"))
+    had = production.where(keyed).groupBy(*keys).agg(F.count(F.lit(1)).alias("had"))
+    grown = first.join(had, keys, "left").select("slot.*", (1 - F.coalesce("had", F.lit(0))).alias("n"))
+    loose = staged.where(~keyed).select(*SLICE, F.lit(1).cast("bigint").alias("n"))
+    at_start = production.agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit(None).cast("date").alias("run_date"), F.lit(None).cast("int").alias("run_hour"), "n"
+    )
+    per_slot = grown.unionByName(loose).groupBy(*SLICE).agg(F.sum("n").alias("n"))
+    steps = outcomes.select(*SLICE).join(per_slot, list(SLICE), "left").unionByName(at_start)
+    # One row per slot, and one before all of them.
+    so_far = F.sum("n").over(Window.orderBy(*[F.asc_nulls_first(c) for c in SLICE]))
+    return steps.select(*SLICE, so_far.cast("bigint").alias("production_rows")).where("run_date is not null")
+
+
+def catch_up(
+    feed: ChangeFeed, outcomes: DataFrame, tables: Sequence[MergedTable] = MERGED_TABLES
 ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Staging rows of every slot that succeeds, with its slice columns, and all outcomes."""
-    staged = staged_all(feed, tables)
-    outcomes = slot_outcomes(feed, slots, tables, staged, use_health, with_counts)
-    applied = outcomes.where(F.col("status") == "succeeded").select(*SLICE)
-    return {t.name: staged[t.name].join(applied, list(SLICE), "left_semi") for t in tables}, outcomes
+    """Run the slots that feed health or drift had stopped, once those are cleared.
+
+    ``outcomes`` are those of a replay.  Each stopped slot is staged and gated,
+    and upserted on the tables as left so far, in ascending order.  A staged
+    row stays out where a slot merged before had a later image of its key.
+    Returns the final tables, and per slot and table the ``status``, rows
+    ``merged`` and rows left out as ``older``.
+    """
+    stopped = outcomes.where(F.col("first_failure").isin("health", "drift")).select(*SLICE)
+    gate = first_failure(quality_gate(staged_all(feed, tables), tables, SLICE, stopped), SLICE)
+    verdict = gate.select(*SLICE, F.when(F.col("failed_checks") == 0, "succeeded").otherwise("failed").alias("status"))
+    final, reports = {}, []
+    for t in tables:
+        keyed, keys = all_present(t.keys), list(t.keys)
+        images = latest_per_key(feed.changes[t.name], t.keys, within=SLICE)
+        merged = images.where(keyed).join(succeeded(outcomes), list(SLICE), "left_semi")
+        merged = merged.groupBy(*keys).agg(F.max(F.struct(*CHANGE_ORDER)).alias("merged"))
+        late = images.join(succeeded(verdict), list(SLICE), "left_semi")
+        # A key has at most one row per slot.
+        before = Window.partitionBy(*keys).orderBy(*SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        own = late.where(keyed).withColumn("image", F.struct(*CHANGE_ORDER)).withColumn("caught_up", F.max("image").over(before))
+        own = own.join(merged, keys, "left")
+        older = F.coalesce(F.greatest("merged", "caught_up") > F.col("image"), F.lit(False))
+        rows = own.select(*SLICE, *t.columns, older.alias("older")).unionByName(
+            late.where(~keyed).select(*SLICE, *t.columns, F.lit(False).alias("older"))
+        )
+        final[t.name] = _in_order(table_after(feed, t, outcomes), rows.where(~F.col("older")), t)
+        counts = rows.groupBy(*SLICE).agg(F.count_if(~F.col("older")).alias("merged"), F.count_if("older").alias("older"))
+        reports.append(
+            verdict.join(counts, list(SLICE), "left").fillna(0, ["merged", "older"]).withColumn("table_name", F.lit(t.name))
+        )
+    report = reports[0]
+    for r in reports[1:]:
+        report = report.unionByName(r)
+    return final, report
 
 
 @dataclass
@@ -204,13 +283,16 @@ def run_slice(
     run_hour: int,
     tables: Sequence[MergedTable] = MERGED_TABLES,
     use_health: bool = True,
+    max_delta: float | None = None,
+    lenient_drift: bool = False,
 ) -> SliceResult:
     """Run the change job for one landing slice against ``store``.
 
     Health and drift problems stop the run before staging; a failed gate
     stops it before any table changes.  On success every table gets a new
     version and all are published with one manifest.  A slice that was
-    already published is not applied again.
+    already published is not applied again.  ``max_delta`` and
+    ``lenient_drift`` are those of :func:`slot_outcomes`.
     """
     names = [t.name for t in tables]
     d, h = as_date(run_date), int(run_hour)
@@ -242,7 +324,9 @@ def run_slice(
             res.status, res.first_failure = "halted", "health"
             return finish()
 
-    verdict = drift_by_slot(feed.snapshots, slot, tables).collect()[0]
+    verdict = drift_by_slot(feed.snapshots, slot, tables, lenient_drift).collect()[0]
+    for name in verdict["unchecked"]:
+        log.warning("%s: no known schema of %s to compare with", batch, name)
     if verdict["snapshot_id"] is not None:
         report = schema_drift(feed.snapshots.where(F.col("snapshot_id") == verdict["snapshot_id"]), tables)
         res.drift = [r.asDict() for r in report.collect()]
@@ -255,7 +339,12 @@ def run_slice(
         path = f"{store.root}/_staging/{t.name}"
         stage_slice(feed.changes[t.name], t, d, h).write.mode("overwrite").parquet(path)
         staged[t.name] = spark.read.parquet(path)
-    gate = quality_gate(staged, tables).orderBy("check_order").collect()
+    slices = {n: df.withColumns({"run_date": F.lit(d), "run_hour": F.lit(h)}) for n, df in staged.items()}
+    landed = None
+    if max_delta is not None:
+        near = (F.col("run_hour") == h) & F.col("run_date").isin(d, d - dt.timedelta(days=1))
+        landed = {t.name: landed_counts(feed.changes[t.name].where(near)) for t in tables if t.checked}
+    gate = quality_gate(slices, tables, SLICE, slot, landed, max_delta or 0.0).drop(*SLICE).orderBy("check_order").collect()
     res.gate = [r.asDict() for r in gate]
     res.staged_rows = {n: staged[n].count() for n in names}
     failing = [r for r in gate if not r["passed"]]
@@ -274,6 +363,8 @@ def run_slices(
     slots: Sequence[tuple],
     tables: Sequence[MergedTable] = MERGED_TABLES,
     use_health: bool = True,
+    max_delta: float | None = None,
+    lenient_drift: bool = False,
 ) -> list[dict]:
     """Run slices in ascending order, each on the tables the previous one left.
 
@@ -287,7 +378,7 @@ def run_slices(
         if name in store.fs.list(outcomes_dir):
             results.append(json.loads(store.fs.read_text(f"{outcomes_dir}/{name}")))
             continue
-        r = run_slice(spark, feed, store, d, h, tables, use_health)
+        r = run_slice(spark, feed, store, d, h, tables, use_health, max_delta, lenient_drift)
         record = {
             "run_date": d.isoformat(),
             "run_hour": h,
