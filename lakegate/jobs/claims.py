@@ -10,6 +10,7 @@ wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -170,6 +171,16 @@ def claims_backfill(spark: SparkSession, root: str, first_day=FIRST_DAY, days: i
     return plan.backfill(spark, lake, _bronze(spark, root), _listing(spark, root), first_day, days, dates_per_run)
 
 
+def claims_source_to_fact(
+    spark: SparkSession, root: str, first_day=FIRST_DAY, days: int = DAYS, dates_per_run: int = 30
+) -> DataFrame:
+    """The whole claims job from an empty lake: status and rows of every step of every run date."""
+    lake = plan.ClaimsLake(work_folder(spark, "source-to-fact"))
+    dates = [as_date(first_day) + dt.timedelta(days=i) for i in range(days)]
+    runs = [plan.source_to_fact(spark, lake, _bronze(spark, root), dates[i : i + dates_per_run]) for i in range(0, days, dates_per_run)]
+    return reduce(DataFrame.unionByName, runs)
+
+
 def claims_run_report(spark: SparkSession, root: str, first_day=FIRST_DAY, days: int = DAYS) -> DataFrame:
     """One status line per run date of the backfill."""
     _, report, _, _ = claims_outcomes(_bronze(spark, root), _listing(spark, root), _span(spark, first_day, days))

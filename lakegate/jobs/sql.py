@@ -269,6 +269,21 @@ SELECT st.run_date, st.status,
   CAST(CASE WHEN st.status = 'succeeded' THEN (SELECT count(*) FROM {_GOLD_FILES} f WHERE f.run_date = st.run_date AND f.bad) ELSE 0 END AS BIGINT) AS files_skipped,
   CAST((SELECT count(*) FROM {FACT} x WHERE x.run_date = st.run_date) AS BIGINT) AS rows_loaded
 FROM {_STATUS} st"""
+CLAIMS_SOURCE_TO_FACT = f"""
+WITH b AS (SELECT run_date, count(*) AS n, count(*) FILTER (WHERE claim_id IS NULL) AS missing FROM claim_records GROUP BY ALL),
+s AS (SELECT run_date, count(*) AS n FROM {SILVER} GROUP BY ALL),
+g AS (SELECT run_date, count(*) AS n FROM {GOLD} GROUP BY ALL),
+f AS (SELECT g.run_date, count(*) AS n, sum({_AMT}) AS amount FROM {GOLD} g JOIN {_GOLD_FILES} k
+  ON g.run_date = k.run_date AND g.source_system IS NOT DISTINCT FROM k.source_system AND g.file_name IS NOT DISTINCT FROM k.file_name
+  WHERE NOT k.bad GROUP BY ALL),
+d AS (SELECT run_date, [coalesce(b.n, 0), b.n, s.n, coalesce(g.n, 0), coalesce(f.n, 0)] AS counts, f.amount,
+    CASE WHEN b.n IS NULL THEN 1 WHEN b.missing / b.n > 0.05 THEN 2 WHEN (s.n - coalesce(g.n, 0)) / s.n > 0.05 THEN 4 ELSE 6 END AS stop
+  FROM (SELECT CAST(t.d AS DATE) AS run_date FROM range(DATE '{FIRST_DAY}', DATE '{LAST_DAY}' + 1, INTERVAL 1 DAY) t(d))
+  LEFT JOIN b USING (run_date) LEFT JOIN s USING (run_date) LEFT JOIN g USING (run_date) LEFT JOIN f USING (run_date))
+SELECT run_date, ['source', 'bronze', 'silver', 'gold', 'fact'][i] AS step,
+  CASE WHEN i > stop THEN 'not_run' WHEN i = stop THEN ['skipped', 'failed', '', 'halted'][i] ELSE 'succeeded' END AS status,
+  CASE WHEN i > stop THEN 0 ELSE counts[i] END AS rows, CASE WHEN i = 5 AND stop = 6 THEN amount END AS total_claim_amount
+FROM d, range(1, 6) r(i)"""
 PROVIDER_DAILY_ROLLUP = f"""
 SELECT partition_date, provider_id, CAST(count(*) AS BIGINT) AS claims, CAST(count(DISTINCT member_id) AS BIGINT) AS members,
   CAST(sum(CAST(claim_amount AS DECIMAL(38, 6))) AS DOUBLE) AS total_amount,
@@ -542,6 +557,7 @@ BY_QUERY = {
     "bronze_silver_reconcile": BRONZE_SILVER_RECONCILE,
     "claims_backfill": CLAIMS_BACKFILL,
     "load_validation": LOAD_VALIDATION,
+    "claims_source_to_fact": CLAIMS_SOURCE_TO_FACT,
     "claims_run_report": CLAIMS_RUN_REPORT,
     "provider_daily_rollup": PROVIDER_DAILY_ROLLUP,
     "late_claim_share": LATE_CLAIM_SHARE,

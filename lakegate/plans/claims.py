@@ -250,49 +250,76 @@ def ingest_bronze(
     null_checked: Sequence[str] = (),
     null_threshold: float = NULL_THRESHOLD,
 ) -> str:
-    """Extract one run date from a source into its bronze partitions and mark them complete.
+    """Extract one run date from a source; returns its status, as :func:`ingest_days` does."""
+    d = as_date(run_date)
+    return ingest_days(spark, lake, source, [d], null_checked, null_threshold)[d][0]
+
+
+def ingest_days(
+    spark: SparkSession,
+    lake: ClaimsLake,
+    source: DataFrame,
+    dates: Sequence[dt.date],
+    null_checked: Sequence[str] = (),
+    null_threshold: float = NULL_THRESHOLD,
+) -> dict[dt.date, tuple[str, int]]:
+    """Extract run dates from a source into their bronze partitions and mark them complete.
 
     The source is read in parallel (a partitioned JDBC read or any
-    DataFrame).  All partitions of the date are replaced; those of source
+    DataFrame).  All partitions of a date are replaced; those of source
     systems without rows this time become empty.  Optional checks (non-empty,
-    null rates) run on the written rows before any marker is written; a
+    null rates) run on a date's written rows before any marker is written; a
     ``_SUCCESS`` marker then goes inside every partition of the date.
-    Returns 'succeeded', 'skipped' (no source rows) or 'failed'.
+    Returns each date's status, 'succeeded', 'skipped' (no source rows) or
+    'failed', and its rows.
     """
-    d = as_date(run_date)
-    rows = source.where(F.col("run_date") == F.lit(d)).select(*BRONZE_COLUMNS)
-    systems = {r[0] for r in rows.select("source_system").distinct().collect()}
-    if not systems:
-        return "skipped"
-    path = lake.path("bronze")
-    for folder, system in _date_folders(spark, lake, d).items():
-        if system not in systems:
+    dates = [as_date(d) for d in dates]
+    rows = source.where(F.col("run_date").isin(dates)).select(*BRONZE_COLUMNS)
+    landed = {tuple(r) for r in rows.select("run_date", "source_system").distinct().collect()}
+    results = {d: ("skipped", 0) for d in dates}
+    present = sorted({d for d, _ in landed})
+    if not present:
+        return results
+    for folder, part in _date_folders(spark, lake, present).items():
+        if part not in landed:
             empty = spark.createDataFrame([], BRONZE_DDL).drop("source_system", "run_date")
             empty.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
-    write_partitions(rows, path, ["source_system", "run_date"])
-    written = bronze_partition(spark, lake, d)
-    checks = written.agg(
-        F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in null_checked]
-    ).first()
-    if checks["rows"] == 0 or any(checks[c] / checks["rows"] > null_threshold for c in null_checked):
-        return "failed"
-    for folder in _date_folders(spark, lake, d):
-        Fs(spark).touch(f"{folder}/{MARKER_NAME}")
-    return "succeeded"
-
-
-def _date_folders(spark: SparkSession, lake: ClaimsLake, d: dt.date) -> dict[str, str | None]:
-    """The bronze partition folders of one run date, with their source systems."""
+    write_partitions(rows, lake.path("bronze"), ["source_system", "run_date"])
+    checks = read_layer(spark, lake, "bronze", present).groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(f"no_{c}") for c in null_checked]
+    )
+    for r in checks.collect():
+        failed = any(r[f"no_{c}"] / r["rows"] > null_threshold for c in null_checked)
+        results[r["run_date"]] = ("failed" if failed else "succeeded", r["rows"])
+    for folder, (d, _) in _date_folders(spark, lake, present).items():
+        if results[d][0] == "succeeded":
+            Fs(spark).touch(f"{folder}/{MARKER_NAME}")
+    return results
+
+
+def _date_folders(spark: SparkSession, lake: ClaimsLake, dates: Sequence[dt.date]) -> dict[str, tuple[dt.date, str | None]]:
+    """The bronze partition folders of some run dates, with their dates and source systems."""
     fs, path = Fs(spark), lake.path("bronze")
     found = {}
     for part in fs.list(path):
-        folder = f"{path}/{part}/run_date={d.isoformat()}"
-        if part.startswith("source_system=") and fs.exists(folder):
+        if part.startswith("source_system="):
             name = unquote(part.removeprefix("source_system="))
-            found[folder] = None if name == "__HIVE_DEFAULT_PARTITION__" else name
+            days = set(fs.list(f"{path}/{part}"))
+            for d in dates:
+                if f"run_date={d.isoformat()}" in days:
+                    system = None if name == "__HIVE_DEFAULT_PARTITION__" else name
+                    found[f"{path}/{part}/run_date={d.isoformat()}"] = (d, system)
     return found
 
 
+def complete_dates(spark: SparkSession, lake: ClaimsLake, dates: Sequence[dt.date]) -> list[dt.date]:
+    """Run dates whose bronze partitions all hold their completion marker."""
+    marked: dict[dt.date, bool] = {}
+    for folder, (d, _) in _date_folders(spark, lake, dates).items():
+        marked[d] = marked.get(d, True) and Fs(spark).exists(f"{folder}/{MARKER_NAME}")
+    return sorted(d for d, done in marked.items() if done)
+
+
 def bronze_partition(spark: SparkSession, lake: ClaimsLake, run_date: dt.date) -> DataFrame:
     """The bronze rows of one run date, columns in landing order."""
     return read_layer(spark, lake, "bronze", [as_date(run_date)])
@@ -321,3 +348,44 @@ def ingest_and_run(
         raise ValueError(f"bronze rows of {run_date} fail their checks")
     bronze = bronze_partition(spark, lake, run_date)
     return run_days(spark, lake, bronze, bronze_listing(bronze), [run_date])
+
+
+STEPS_DDL = "run_date date, step string, status string, rows bigint, total_claim_amount double"
+
+
+def source_to_fact(
+    spark: SparkSession,
+    lake: ClaimsLake,
+    source: DataFrame,
+    dates: Sequence[dt.date],
+    null_checked: Sequence[str] = ("claim_id",),
+    null_threshold: float = NULL_THRESHOLD,
+) -> DataFrame:
+    """Take run dates from their source to the fact table; one row per date and step.
+
+    The steps are source, bronze, silver, gold and fact.  A date stops where it
+    has no rows ('skipped'), fails its bronze checks ('failed') or loses too
+    many rows ('halted'); its later steps are 'not_run', and other dates go on.
+    Only dates marked complete in the lake are transformed.
+    """
+    ingested = ingest_days(spark, lake, source, dates, null_checked, null_threshold)
+    ready = complete_dates(spark, lake, [d for d, (status, _) in ingested.items() if status == "succeeded"])
+    reports, metrics = {}, {}
+    if ready:
+        bronze = read_layer(spark, lake, "bronze", ready)
+        reports = {r["run_date"]: r for r in run_days(spark, lake, bronze, bronze_listing(bronze), ready).collect()}
+        loaded = spark.read.parquet(lake.path("load_metrics")).where(F.col("partition_date").isin(ready))
+        metrics = {r["partition_date"]: r["total_claim_amount"] for r in loaded.collect()}
+    steps = []
+    for d, (status, rows) in ingested.items():
+        taken = [("source", "skipped" if status == "skipped" else "succeeded", rows, None)]
+        if status != "skipped":
+            taken.append(("bronze", status, rows, None))
+        if d in reports:
+            r = reports[d]
+            taken += [("silver", "succeeded", r["silver_rows"], None), ("gold", r["status"], r["gold_rows"], None)]
+            if r["status"] == "succeeded":
+                taken.append(("fact", "succeeded", r["rows_loaded"], metrics.get(d)))
+        not_run = [(step, "not_run", 0, None) for step in ("source", "bronze", "silver", "gold", "fact")[len(taken) :]]
+        steps += [(d, *step) for step in taken + not_run]
+    return spark.createDataFrame(steps, STEPS_DDL)

@@ -226,3 +226,23 @@ def test_one_call_takes_a_date_from_its_source_to_the_fact_table(spark):
     assert [r["source_system"] for r in plan.bronze_partition(spark, lake, d).collect()] == ["007"]
     missing = spark.createDataFrame([(None, *source[0][1:])], BRONZE)
     assert plan.ingest_bronze(spark, lake, missing, d, ["claim_id"]) == "failed"
+
+
+def test_each_step_from_source_to_fact_is_reported(spark):
+    days = [dt.date(2025, 6, i) for i in (1, 2, 3, 4)]
+    rows = [_claim(f"C{i}", None if i == 0 else "5.00", "half", days[0]) for i in range(10)]
+    rows += [_claim(None if i == 0 else f"C{i}", "5.00", "no-id", days[1]) for i in range(10)]
+    rows += [_claim(f"C{i}", "5.00", "good", days[3]) for i in range(3)] + [_claim("C9", "x", "bad", days[3])]
+    lake, source = plan.ClaimsLake(_scratch()), spark.createDataFrame(rows, BRONZE)
+    want = [
+        ("succeeded", 10), ("succeeded", 10), ("succeeded", 10), ("halted", 9), ("not_run", 0),
+        ("succeeded", 10), ("failed", 10), ("not_run", 0), ("not_run", 0), ("not_run", 0),
+        ("skipped", 0), ("not_run", 0), ("not_run", 0), ("not_run", 0), ("not_run", 0),
+        ("succeeded", 4), ("succeeded", 4), ("succeeded", 4), ("succeeded", 4), ("succeeded", 3),
+    ]
+    for _ in range(2):
+        steps = plan.source_to_fact(spark, lake, source, days).collect()
+        assert [(r["status"], r["rows"]) for r in steps] == want
+        assert [r["total_claim_amount"] for r in steps if r["total_claim_amount"] is not None] == [15.0]
+        assert plan.fact_table(spark, lake).count() == 3
+    assert plan.complete_dates(spark, lake, days) == [days[0], days[3]]
