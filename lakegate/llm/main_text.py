@@ -4,8 +4,8 @@ A page's markup is read once into text blocks, the stretches between block
 elements.  Each block is described by its number of words and the share of
 them inside links, the same of the blocks before and after it, and the kind
 of region that it lies in: article, boilerplate (menus, page headers and
-footers, sidebars, forms, notices, adverts, comments, by element or by the
-words of class and id) or neither.  A decision tree, fitted on the table
+footers, sidebars, forms, notices, adverts, comments) or neither, by element
+or by the words of class and id.  Boilerplate inside a line is left out of it.  A decision tree, fitted on the table
 ``EXAMPLES``, picks the blocks of the article.
 
 Defined results: null and empty pages, and pages without a main block, give
@@ -47,6 +47,25 @@ EXAMPLES = """
 1 3 1.0 5 1.0 4 1.0 0
 1 12 0.95 80 0.0 15 0.9 0
 1 6 1.0 10 1.0 0 0.0 0
+1 8 1.0 60 0.0 55 0.0 1
+1 4 1.0 25 0.0 30 0.1 1
+1 30 0.9 9 0.0 40 0.0 1
+1 25 1.0 35 0.0 0 0.0 1
+1 12 0.9 2 0.0 3 0.0 1
+1 2 0.0 5 1.0 3 0.0 1
+1 3 0.0 4 0.0 24 0.0 1
+1 1 0.0 24 0.0 3 0.0 1
+1 6 0.0 20 0.9 30 0.0 1
+1 8 0.1 3 0.0 7 1.0 1
+1 4 0.0 3 0.0 25 0.9 1
+1 2 0.0 1 0.0 1 0.0 1
+1 1 0.0 2 0.0 0 0.0 1
+1 5 0.3 7 0.0 9 0.0 1
+1 6 0.0 7 0.0 5 0.0 1
+1 7 0.0 6 0.2 10 0.0 1
+1 3 0.0 12 0.0 6 0.0 1
+1 14 0.2 8 1.0 0 0.0 1
+1 2 0.0 30 1.0 12 1.0 1
 -1 5 1.0 4 1.0 6 1.0 0
 -1 40 0.0 5 1.0 12 0.0 0
 -1 120 0.0 80 0.0 90 0.0 0
@@ -67,6 +86,10 @@ EXAMPLES = """
 0 30 0.25 60 0.0 45 0.0 1
 0 22 0.0 0 0.0 0 0.0 1
 0 35 0.0 3 1.0 3 1.0 1
+0 2 0.0 4 1.0 24 0.0 1
+0 1 0.0 24 0.0 22 0.0 1
+0 3 0.0 26 0.0 0 0.0 1
+0 5 0.0 40 0.0 4 1.0 1
 0 3 0.0 4 1.0 2 1.0 0
 0 8 0.0 2 0.0 5 0.0 0
 0 6 0.0 5 0.0 6 1.0 0
@@ -90,16 +113,20 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter output q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr input link meta area embed source track param col base".split()
 )
+_EMPTY = frozenset("br wbr img input link meta area embed source track param col base".split())
 #: Elements whose end tag may be left out; the next one of their kind ends them.
 _OPEN_ENDED = frozenset("p li dt dd tr td th option".split())
 _ARTICLE = frozenset("article main".split())
+_ARTICLE_WORDS = frozenset("article story entry post content".split())
 _BOILERPLATE = frozenset("nav footer aside form dialog menu".split())
 _BOILERPLATE_WORDS = frozenset(
     "ad ads advert adverts advertisement adsense sponsor sponsored promo promotion banner sidebar aside menu nav navbar "
     "navigation breadcrumb breadcrumbs masthead footer comment comments disqus replies respond cookie cookies consent gdpr "
     "notice notices alert newsletter subscribe signup social share sharing related recommended popup modal overlay login "
-    "search pagination pager widget copyright legal disclaimer toolbar".split()
+    "search pagination pager widget copyright legal disclaimer toolbar complementary contentinfo".split()
 )
+#: Beginnings of such words, for names written in one ("commentlist", "sidebarleft").
+_BOILERPLATE_START = re.compile("comment(?!ar)|advert|adsby|sidebar|footer|disqus|cookie|newsletter|breadcrumb|sponsor")
 #: Names with one of these words tell what an element has around it or is filed under, not what it is.
 _ABOUT_OTHERS = frozenset("has with without no category tag".split())
 _ATTRIBUTE = re.compile(r"([^\s=\"'/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
@@ -123,6 +150,7 @@ def blocks(page: str) -> list[Block]:
     plain: list[str] = []
     linked: list[str] = []
     in_link = False
+    left_out: list[str] = []  # a boilerplate element inside a line, and those of its name in it
 
     def end_block() -> None:
         words = html.unescape("".join(plain)).split()
@@ -134,7 +162,7 @@ def blocks(page: str) -> list[Block]:
     at = 0
     for token in _TOKEN.finditer(page):
         text = page[at : token.start()]
-        if text:
+        if text and not left_out:
             plain.append(text)
             if in_link:
                 linked.append(text)
@@ -144,7 +172,12 @@ def blocks(page: str) -> list[Block]:
             continue
         closing = bool(token[2])
         if name in _INLINE:
-            if name == "a":
+            if left_out:
+                if name == left_out[0]:
+                    left_out.pop() if closing else left_out.append(name)
+            elif token[4] and name not in _EMPTY and _region(name, token[4], 0) < 0 and not any(tag == "pre" for tag, _ in open_):
+                left_out.append(name)
+            elif name == "a":
                 in_link = not closing
             elif name == "br":
                 plain.append(" ")
@@ -154,19 +187,23 @@ def blocks(page: str) -> list[Block]:
         if closing:
             if name in names:
                 del open_[len(names) - 1 - names[::-1].index(name) :]
+                left_out.clear()
             continue
         if names and (names[-1] == "p" or names[-1] == name and name in _OPEN_ENDED):
             open_.pop()
         if name != "hr":
-            open_.append((name, _region(name, token[4], open_[-1][1] if open_ else 0)))
-    if page[at:]:
+            outer = open_[-1][1] if open_ else 0
+            if name == "header" and not _ARTICLE & set(names):
+                outer = -1
+            open_.append((name, _region(name, token[4], outer)))
+    if page[at:] and not left_out:
         plain.append(page[at:])
     end_block()
     return found
 
 
 def _region(name: str, attributes: str, outer: int) -> int:
-    if outer < 0 or name in _BOILERPLATE or name == "header" and outer == 0:
+    if outer < 0 or name in _BOILERPLATE:
         return -1
     if attributes and name not in ("body", "html"):
         given = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
@@ -174,8 +211,12 @@ def _region(name: str, attributes: str, outer: int) -> int:
             return -1
         for one in " ".join(given.get(key, "") for key in ("class", "id", "role")).split():
             words = {word.lower() for word in _NAME_WORD.findall(one)}
-            if words & _BOILERPLATE_WORDS and not words & _ABOUT_OTHERS:
+            if words & _ABOUT_OTHERS:
+                continue
+            if words & _BOILERPLATE_WORDS or outer == 0 and "header" in words or any(map(_BOILERPLATE_START.match, words)):
                 return -1
+            if words & _ARTICLE_WORDS:
+                outer = 1
     return 1 if name in _ARTICLE else outer
 
 

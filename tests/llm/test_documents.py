@@ -237,6 +237,22 @@ def test_main_text_survives_names_that_only_mention_boilerplate():
     assert main_text.main_text(page) == f"Title\n{words.strip()}"
 
 
+def test_main_text_without_article_elements():
+    words = "A long made-up sentence that belongs to the article and has no links at all in it."
+    page = f"""<body><div id="header"><a href=/>Home</a><div class=logo>My site</div></div>
+<div id="content"><h1>Title</h1><p>{words}<span class="ad">Buy <span>this</span> now</span> More.</p><h2>Why</h2>
+<ul><li>One point<li>Another</ul><pre>x <i class="comment"># kept</i></pre></div><ol class="commentlist"><li>{words}</ol>
+<div id="sidebarleft"><p>{words}</p></div><div role=contentinfo>{words}</div>"""
+    assert main_text.main_text(page).split("\n") == ["Title", f"{words} More.", "Why", "One point", "Another", "x # kept"]
+
+
+def test_main_text_keeps_linked_paragraphs_but_no_lists_of_links():
+    words = "A long made-up sentence that belongs to the article and has no links at all in it."
+    links = "<li><a href=1>Another story</a><li><a href=2>One more story</a><li><a href=3>The last story</a>"
+    page = f"<article><p>{words}</p><p><a href=0>See the whole report</a></p><p>{words}</p><ul>{links}</ul></article>"
+    assert main_text.main_text(page).split("\n") == [words, "See the whole report", words]
+
+
 def test_main_text_of_odd_pages(spark):
     plain = "<div>" + "Plain words without any article element around them, but many of them in a row. " * 3 + "</div>"
     pages = [(1, "u", None, ""), (1, "u", "", ""), (None, None, plain, ""), (2, "u", "<p>" + "open <b>words " * 9000, ""), (3, "u", "<!-- x", "")]
