@@ -164,6 +164,31 @@ def run_days(
     return spark.read.parquet(lake.path("run_reports")).where(F.col("run_date").isin(dates))
 
 
+def file_ledger(spark: SparkSession, lake: ClaimsLake, bronze: DataFrame, listing: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """What the latest run of some run dates did with every bronze file.
+
+    A file is one that holds bronze rows or is listed as a data object.  Its
+    outcome is 'loaded', 'already_loaded' (by an earlier run), 'skipped' (it
+    holds a bad value) or 'empty' (none of its rows reaches gold);
+    ``rows_added`` counts the fact rows that this run added.  Skipped and
+    halted dates have no rows here.
+    """
+    dates = [as_date(d) for d in dates]
+    reports, ran = (spark.read.parquet(lake.path(name)) for name in ("file_reports", "run_reports"))
+    ran = ran.where(F.col("run_date").isin(dates) & (F.col("status") == "succeeded")).select("run_date")
+    files = bronze.select(*FILE_KEY).unionByName(data_objects(listing).select(*FILE_KEY)).distinct()
+    files = files.join(ran, "run_date", "left_semi")
+    reports = reports.where(F.col("run_date").isin(dates)).withColumnsRenamed({c: f"_{c}" for c in FILE_KEY})
+    known = files.join(reports, [files[c].eqNullSafe(reports[f"_{c}"]) for c in FILE_KEY], "left")
+    return known.select(
+        "run_date",
+        "source_system",
+        "file_name",
+        F.coalesce(F.replace("status", F.lit(" "), F.lit("_")), F.lit("empty")).alias("outcome"),
+        F.when(F.col("status") == "loaded", F.col("rows")).otherwise(0).cast("bigint").alias("rows_added"),
+    )
+
+
 def reported_dates(spark: SparkSession, lake: ClaimsLake) -> set[dt.date]:
     """Run dates whose run report is written (the last step of a run)."""
     path = lake.path("run_reports")

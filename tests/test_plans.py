@@ -246,3 +246,16 @@ def test_each_step_from_source_to_fact_is_reported(spark):
         assert [r["total_claim_amount"] for r in steps if r["total_claim_amount"] is not None] == [15.0]
         assert plan.fact_table(spark, lake).count() == 3
     assert plan.complete_dates(spark, lake, days) == [days[0], days[3]]
+
+
+def test_file_ledger_tells_first_loads_from_repeats(spark):
+    d = dt.date(2025, 6, 1)
+    rows = [_claim(f"C{i}", "1.00", "good") for i in range(30)] + [_claim("C90", "$1", "bad"), _claim("C91", None, "none")]
+    root = _claims_folder(spark, rows, [(d, "good"), (d, "bad"), (d, "unread"), (d, "_SUCCESS"), (d, "left.tmp")])
+    bronze, listing = read_table(spark, root, "claim_records"), read_table(spark, root, "lake_objects")
+    lake = plan.ClaimsLake(_scratch())
+    others = {"bad": ("skipped", 0), "none": ("empty", 0), "unread": ("empty", 0)}
+    for good in (("loaded", 30), ("already_loaded", 0)):
+        plan.run_days(spark, lake, bronze, listing, [d])
+        ledger = plan.file_ledger(spark, lake, bronze, listing, [d]).collect()
+        assert {r["file_name"]: (r["outcome"], r["rows_added"]) for r in ledger} == {"good": good, **others}
