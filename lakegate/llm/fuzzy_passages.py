@@ -16,7 +16,8 @@
    that pays.  Chains of ``MIN_WORDS`` words or more that agree enough are passages.
 
 Defined results: texts that are null or shorter than a passage have none; a
-passage repeated only within one document is not reported; rows equal in id
+passage repeated only within one document is not reported, and one that a
+document holds several times is reported at its first place; rows equal in id
 and text are one document; whole copies are passages like others; no
 documents give no rows.
 """
