@@ -31,6 +31,7 @@ from lakegate.operators.guards import drift_by_slot, feed_health, latest_checks,
 from lakegate.operators.merge import replay_upserts
 from lakegate.operators.quality import first_failure, quality_gate
 from lakegate.plans.store import VersionedStore
+from lakegate.session import side_by_side
 from lakegate.sources.tables import ChangeFeed, as_date, slice_rows
 from lakegate.specs import CHANGE_ORDER, MERGED_TABLES, SLICE, MergedTable
 
@@ -334,11 +335,12 @@ def run_slice(
         res.status, res.first_failure = "halted", "drift"
         return finish()
 
-    staged = {}
-    for t in tables:
+    def stage(t: MergedTable) -> DataFrame:
         path = f"{store.root}/_staging/{t.name}"
         stage_slice(feed.changes[t.name], t, d, h).write.mode("overwrite").parquet(path)
-        staged[t.name] = spark.read.parquet(path)
+        return spark.read.parquet(path)
+
+    staged = dict(zip(names, side_by_side(stage, tables), strict=True))
     slices = {n: df.withColumns({"run_date": F.lit(d), "run_hour": F.lit(h)}) for n, df in staged.items()}
     landed = None
     if max_delta is not None:

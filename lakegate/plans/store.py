@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegate.operators.merge import all_present, replay_upserts
+from lakegate.session import side_by_side
 
 MANIFESTS = "_published"
 # Column ordering several batches that are published at once.
@@ -165,8 +166,11 @@ class VersionedStore:
         if current is None:
             raise ValueError(f"no published version under {self.root}")
         version, tables = current["version"] + 1, dict(current["tables"])
-        for name, rows in staged.items():
-            tables[name] = self._upserted(name, tables[name], rows, list(keys[name]), version, order)
+
+        def upserted(name: str) -> dict:
+            return self._upserted(name, tables[name], staged[name], list(keys[name]), version, order)
+
+        tables |= zip(staged, side_by_side(upserted, staged), strict=True)
         return self._publish(version, tables, batch, dict(info or {}))
 
     def _upserted(self, name, table: dict, staged: DataFrame, keys: list[str], version: int, order: Column | None) -> dict:

@@ -9,7 +9,11 @@ never replaced.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +28,18 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/lakegate/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def side_by_side(work: Callable[[Any], Any], items: Iterable[Any]) -> list[Any]:
+    """``work`` of a few items, in their order, with the Spark jobs of all submitted at once.
+
+    For independent jobs, such as one per table, that would leave executors
+    idle one after the other.  All end before an error of one is raised.
+    """
+    items = list(items)
+    with ThreadPoolExecutor(max(1, len(items))) as pool:
+        running = [pool.submit(inheritable_thread_target(work), item) for item in items]
+    return [r.result() for r in running]
+
+
 def local_session(app: str = "lakegate", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings the jobs expect (UTC, AQE, no UI)."""
     return (
