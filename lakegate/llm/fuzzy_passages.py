@@ -13,7 +13,8 @@
    the anchor's places finds the best predecessor.
 4. *Alignment.*  The words of a chain are compared along its diagonals, changing
    from one to the next where most words agree, and both ends are extended while
-   that pays.  Chains of ``MIN_WORDS`` words or more that agree enough are passages.
+   that pays.  A chain that agrees enough is a passage; any other is split where
+   its words stop agreeing.  Passages have ``MIN_WORDS`` words or more.
 
 Defined results: texts that are null or shorter than a passage have none; a
 passage repeated only within one document is not reported, and one that a
@@ -40,6 +41,8 @@ GAP = 0.02
 REACH = 80
 MIN_WORDS = 45
 AGREE = 0.8
+FIRM = 4
+FAR = 20
 
 
 def fuzzy_passages(
@@ -173,9 +176,13 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 chain = best_chain(rest) if len(rest) > 1 else [0]
                 for column, value in zip(out, (doc[head[a]], other[head[a]], rest[chain, :3].ravel()), strict=True):
                     column.append(value)
-                used = np.zeros(len(rest), bool)
-                # What a chain spans is compared word by word, so runs inside it are done too.
-                used |= (rest[:, 0] >= rest[chain[0], 0]) & (rest[:, 1] <= rest[chain[-1], 1])
+                # What a chain spans is compared word by word, so runs inside it are done too,
+                # but a long way between two of its runs can hold a passage from elsewhere.
+                starts, ends = rest[chain, 0], rest[chain, 1]
+                at_run = np.searchsorted(starts, rest[:, 0], "right") - 1
+                far = np.append(starts[1:] - ends[:-1] >= FAR, False)
+                used = (at_run >= 0) & (rest[:, 1] <= np.where(far, ends, ends[-1])[at_run])
+                used[chain] = True
                 rest = rest[~used]
         yield pa.RecordBatch.from_arrays(
             [pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()), pa.array(out[2], pa.list_(pa.int32()))],
@@ -225,38 +232,95 @@ def _words_of_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
 
-def compare(a: np.ndarray, b: np.ndarray, runs: np.ndarray) -> tuple[int, int, int, int, int]:
-    """Compare two word sequences along a chain's runs (start, end, start in ``b``).
+def align(a: np.ndarray, b: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int, int]:
+    """Two word sequences side by side, along a chain's runs (start, end, start in ``b``) and ``REACH`` words around.
 
-    Returns the passage's span in ``a``, its span in ``b``, and how many words agree.
+    Returns each column's place in ``a`` and in ``b`` and whether the words
+    agree, and the columns where the runs begin and end.  A column of a word
+    that only one side has does not agree.
     """
+    diagonals = runs[:, 0] - runs[:, 2]
 
     def along(diagonal: int, start: int, end: int) -> np.ndarray:
-        places = np.arange(start, end) - diagonal
-        out = np.zeros(len(places), bool)
-        inside = (places >= 0) & (places < len(b))
-        out[inside] = a[start:end][inside] == b[places[inside]]
-        return out
+        return a[start:end] == b[start - diagonal : end - diagonal]
+
+    first, last = diagonals[0], diagonals[-1]
+    low = max(0, first, runs[0, 0] - REACH)
+    high = min(len(a), len(b) + last, runs[-1, 1] + REACH)
+    # Stretches of both sides: start in a, start in b, length, and whether they are one-sided.
+    parts, at = [], low
+    for i in range(len(runs) - 1):
+        gap, until = runs[i, 1], runs[i + 1, 0]
+        more = int(diagonals[i + 1] - diagonals[i])
+        skip = max(0, more)
+        # Change the diagonal where most words agree; words that only ``a`` has are left out there.
+        room = until - gap - skip
+        this = np.append(0, np.cumsum(along(diagonals[i], gap, gap + room)))
+        following = np.append(np.cumsum(along(diagonals[i + 1], gap + skip, until)[::-1])[::-1], 0)
+        change = gap + int((this + following).argmax())
+        parts.append((at, at - diagonals[i], change - at, 1, 1))
+        if more:
+            parts.append((change, change - diagonals[i], abs(more), int(more > 0), int(more < 0)))
+        at = change + skip
+    parts.append((at, at - last, high - at, 1, 1))
+    in_a, in_b = (np.concatenate([p[k] + p[3 + k] * np.arange(p[2]) for p in parts]) for k in (0, 1))
+    same = np.concatenate([a[p[0] : p[0] + p[2]] == b[p[1] : p[1] + p[2]] if p[3] and p[4] else np.zeros(p[2], bool) for p in parts])
+    return in_a, in_b, same, int(runs[0, 0] - low), len(same) - int(high - runs[-1, 1])
+
+
+def longest(same: np.ndarray, agree: float) -> tuple[int, int]:
+    """The longest stretch of which at least ``agree`` is true."""
+    total = np.append(0, np.cumsum(same - agree))
+    start = np.searchsorted(-np.minimum.accumulate(total), -total - 1e-9)
+    end = int((np.arange(len(total)) - start).argmax())
+    return int(start[end]), end
+
+
+def compare(
+    a: np.ndarray, b: np.ndarray, runs: np.ndarray, min_words: int, agree: float
+) -> list[tuple[int, int, int, int, int]]:
+    """The passages along a chain's runs (start, end, start in ``b``) in two word sequences.
+
+    Each has its span in ``a``, its span in ``b``, and how many words agree.
+    A chain that agrees enough is one passage.  Any other is split where its
+    words stop agreeing: its longest stretch that agrees enough is one, and
+    what is left on either side is searched again.
+    """
+    in_a, in_b, same, start, end = align(a, b, runs)
+    if same.sum() < agree * min_words:
+        return []
 
     def stretch(same: np.ndarray) -> int:
         """How far to go on while words mostly agree."""
         gain = np.cumsum(np.where(same, 1.0, -2.0))
         return int(gain.argmax()) + 1 if len(gain) and gain.max() > 0 else 0
 
-    diagonals = runs[:, 0] - runs[:, 2]
-    start, end = int(runs[0, 0]), int(runs[-1, 1])
-    before = along(diagonals[0], max(0, start - REACH), start)[::-1]
-    after = along(diagonals[-1], end, min(len(a), end + REACH))
-    left, right = stretch(before), stretch(after)
-    agree = int(before[:left].sum() + after[:right].sum())
-    for i, (run, diagonal) in enumerate(zip(runs, diagonals, strict=True)):
-        agree += int(along(diagonal, run[0], run[1]).sum())
-        if i + 1 < len(runs):
-            gap = run[1], runs[i + 1, 0]
-            this, following = along(diagonal, *gap), along(diagonals[i + 1], *gap)
-            agree += int((np.append(0, np.cumsum(this)) + np.append(np.cumsum(following[::-1])[::-1], 0)).max())
-    start, end = start - left, end + right
-    return start, end, max(0, start - int(diagonals[0])), min(len(b), end - int(diagonals[-1])), agree
+    def passage(low: int, start: int, end: int, high: int) -> tuple[int, int, tuple[int, int, int, int, int] | None]:
+        """From ``start`` to ``end`` and on to both sides, if that is long enough and agrees."""
+        start, end = start - stretch(same[low:start][::-1]), end + stretch(same[end:high])
+        here = int(in_a[start]), int(in_a[end - 1]) + 1, int(in_b[start]), int(in_b[end - 1]) + 1
+        n, size = int(same[start:end].sum()), max(here[1] - here[0], here[3] - here[2])
+        return start, end, (*here, n) if here[1] - here[0] >= min_words and n >= agree * size - 1e-9 else None
+
+    whole = passage(0, start, end, len(same))[2]
+    if whole:
+        return [whole]
+    # Where a few words in a row agree: unrelated text rarely does along one diagonal.
+    firm = np.convolve(same, np.ones(FIRM, int))[FIRM - 1 :] == FIRM
+    found, waiting = [], [(0, len(same))]
+    while waiting:
+        low, high = waiting.pop()
+        start, end = longest(same[low:high], agree)
+        if end - start < min_words:
+            continue
+        start, end = low + start, low + end
+        core = start + np.flatnonzero(firm[start : end - FIRM + 1])
+        first, last = (core[0], core[-1] + FIRM) if len(core) else start + np.flatnonzero(same[start:end])[[0, -1]] + [0, 1]
+        start, end, here = passage(start, first, last, end)
+        if here:
+            found.append(here)
+        waiting += [(low, start), (end, high)]
+    return sorted(found)
 
 
 def _compared(min_words: int, agree: float):
@@ -275,8 +339,7 @@ def _compared(min_words: int, agree: float):
                 a_ends = a_starts + sizes
                 runs = np.array(batch.column("runs")[i].as_py(), np.int64).reshape(-1, 3)
                 runs[:, :2] -= batch.column("low")[i].as_py()
-                a, b, c, d, same = compare(words, hashes.astype(np.uint32), runs)
-                if b - a >= min_words and d > c and same >= agree * max(b - a, d - c):
+                for a, b, c, d, same in compare(words, hashes.astype(np.uint32), runs, min_words, agree):
                     rows.append(
                         (batch.column("holder")[i].as_py(), int(a_starts[a]), int(a_ends[b - 1]), batch.column("id")[i].as_py(),
                          int(starts[c]), int(ends[d - 1]), b - a, same / max(b - a, d - c))

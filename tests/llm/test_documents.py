@@ -59,6 +59,20 @@ def test_fuzzy_passages_are_found_and_clean_texts_left_alone(spark):
     assert fuzzy_passages(spark.createDataFrame([], DOCS)).count() == 0
 
 
+@pytest.mark.parametrize(("size", "between"), [(60, 50), (300, 200)])
+def test_passages_on_both_sides_of_other_text_are_both_found(spark, size, between):
+    rng = random.Random(size)
+
+    def filler(n):
+        return [f"w{rng.randrange(30000)}" for _ in range(n)]
+
+    one, two = filler(size), filler(size)
+    docs = [(i, " ".join(filler(30) + one + filler(between + 7 * i) + two + filler(20)), "", 1, 1) for i in range(2)]
+    found = fuzzy_passages(spark.createDataFrame(docs, DOCS)).collect()
+    cuts = {docs[r["doc_id"]][1].encode()[r["start"] : r["end"]].decode() for r in found}
+    assert cuts == {" ".join(one), " ".join(two)}
+
+
 def test_best_chain_matches_trying_all_chains():
     rng = np.random.default_rng(1)
     for _ in range(60):
