@@ -4,10 +4,9 @@
    map of the seeds' hashes, of fixed size, goes to the tasks and lets nearly
    all text pass by; the rest meets the seeds in an ordinary join, so a
    benchmark of any size works (a very large one only lets more text through).
-2. *Rare ones decide.*  An item's seeds are ranked by how many documents hold
-   them, and its rarest three quarters (with ties) make candidates.  This is
-   relative to the item: a passage leaked into a third of the corpus keeps its
-   seeds, stock phrases lose theirs.
+2. *Candidates.*  Every document that holds a seed of an item is one, however
+   common the seed: after edits, stock phrases may be all that is left of it.
+   Places whose words, in any order, can't reach the threshold are passed over.
 3. *Alignment.*  Around the seeds of a candidate, the item's words are aligned
    with the document's by Smith-Waterman: a match adds one, a changed, added or
    missing word costs half.  The best sum over the item's length is the score.
@@ -31,7 +30,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 from lakegate.llm import rolling
 
 SEED = 3
-RAREST = 0.75
 THRESHOLD = 0.5
 EDIT = 0.5
 MAP_BITS = 26
@@ -63,14 +61,7 @@ def item_passages(
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.select(F.xxhash64("id", "text").alias("doc"), "id", "text")
     hits = texts.select("doc", "text").mapInArrow(_hits(bits), "seed long, doc long, at long")
-    met = seeds.join(hits, "seed")
-
-    spread = met.groupBy("key", "seed").agg(F.approx_count_distinct("doc").alias("docs"))
-    ranked = seeds.select("key", "seed").distinct().join(spread, ["key", "seed"], "left").fillna(0, ["docs"])
-    most = ranked.groupBy("key").agg(F.percentile("docs", F.lit(RAREST)).alias("most"))
-    rare = ranked.join(most, "key").where("docs <= most").select("key", "seed")
-
-    found = met.join(rare, ["key", "seed"]).groupBy("doc", "key").agg(
+    found = seeds.join(hits, "seed").groupBy("doc", "key").agg(
         F.collect_set(F.col("at") - F.col("place")).alias("begins")
     )
     found = found.join(worded.drop("seeds"), "key").groupBy("doc").agg(
@@ -187,7 +178,7 @@ def _aligned(threshold: float, id_type: pa.DataType, item_type: pa.DataType):
                     text = None
                     for c in candidates[row].as_py():
                         item = np.frombuffer(c["words"], np.uint64)
-                        score, a, b = _best(item, words, c["begins"])
+                        score, a, b = _best(item, words, c["begins"], threshold * len(item))
                         if score < threshold * len(item):
                             continue
                         # Lower case can change lengths in bytes: find the same words in the text itself.
@@ -211,14 +202,23 @@ def _aligned(threshold: float, id_type: pa.DataType, item_type: pa.DataType):
     return run
 
 
-def _best(item: np.ndarray, words: np.ndarray, begins: list[int]) -> tuple[float, int, int]:
-    """The best alignment over the places where the item may begin; near ones are tried together."""
+def most(item: np.ndarray, text: np.ndarray) -> float:
+    """What the best alignment can't exceed: as if all words that both hold were in order."""
+    total = np.append(0, np.cumsum(np.where(np.isin(text, item), 1.0, -EDIT)))
+    return min(float((total - np.minimum.accumulate(total)).max()), float(np.isin(item, text).sum()))
+
+
+def _best(item: np.ndarray, words: np.ndarray, begins: list[int], least: float) -> tuple[float, int, int]:
+    """The best alignment over the places where the item may begin, if it reaches ``least``; near ones are tried together."""
     reach = len(item) // 2 + 2
     best = (0.0, 0, 0)
     begins = sorted(begins)
     edges = [0, *(i for i in range(1, len(begins)) if begins[i] - begins[i - 1] > reach), len(begins)]
     for a, b in zip(edges[:-1], edges[1:], strict=True):
         low = max(0, begins[a] - reach)
-        score, start, end = align(item, words[low : begins[b - 1] + len(item) + reach])
+        text = words[low : begins[b - 1] + len(item) + reach]
+        if most(item, text) < max(least, best[0]):
+            continue
+        score, start, end = align(item, text)
         best = max(best, (score, low + start, low + end))
     return best

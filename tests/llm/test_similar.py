@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakegate.llm.groups import components
-from lakegate.llm.leaked_items import item_passages
+from lakegate.llm.leaked_items import align, item_passages, most
 from lakegate.llm.similar_texts import prefix_depth, similar_texts
 from lakegate.llm.similar_vectors import encode, estimate, similar_vectors
 
@@ -170,6 +170,27 @@ def test_edited_test_items_are_found_and_clean_texts_left_alone(spark):
         assert r["n_items"] == (2 if r["item_id"] == 3 else 1)
 
 
+def test_test_items_are_found_by_the_few_seeds_that_edits_leave(spark):
+    rng = random.Random(6)
+    item = [f"w{i}" for i in range(40)]
+    docs = []
+    for i in range(12):
+        # Made-up leaks: every fourth word is another one.
+        leak = [f"x{rng.randrange(9999)}" if k % 4 == 3 else w for k, w in enumerate(item)]
+        docs.append((i, " ".join(["before"] * i + leak + ["after"] * 30), "", 1, 1))
+    docs.append((50, "a text that shares w4 w5 w6 only", "", 1, 1))
+    table = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = item_passages(spark.createDataFrame(docs, DOCS), table).collect()
+    assert {r["doc_id"] for r in found} == set(range(12))
+
+
+def test_bound_of_an_alignment_holds():
+    rng = np.random.default_rng(2)
+    for _ in range(200):
+        item, text = rng.integers(0, 12, 15), rng.integers(0, 20, 40)
+        assert align(item, text)[0] <= most(item, text)
+
+
 def test_test_items_in_empty_tables(spark):
     docs, items = spark.createDataFrame([], DOCS), spark.createDataFrame([], "item_id long, text string")
     one = spark.createDataFrame([(1, "a b c d e", "", 1, 1)], DOCS)
