@@ -7,6 +7,9 @@
    in the document with the smallest hash, never to each other: a passage in a
    third of all documents gives one match per occurrence.  As all seeds order
    documents alike, the seeds of one passage mostly share their anchor document.
+   Where they are common, each may have met a document that holds little else of
+   the passage.  So neighbouring common seeds, up to ``MIN_WORDS`` words of them,
+   are also joined as one, to an anchor that holds them all.
 3. *Chains.*  Matches of one document pair on one diagonal join up to runs, and
    runs are chained in order of both texts: a run adds its seeds, the way to
    the next one costs ``GAP`` per word on either side.  A Fenwick tree over
@@ -34,6 +37,7 @@ from pyspark.sql import functions as F
 
 from lakegate.llm import rolling
 from lakegate.llm.groups import whole_groups
+from lakegate.session import work_folder
 
 SEED = 6
 SPREAD = 20
@@ -62,12 +66,22 @@ def fuzzy_passages(
     texts = texts.select(F.xxhash64("id", "text").alias("doc"), "id", "text")
     # Finding the seeds again for the join costs less than keeping them.
     seeds = texts.select("doc", "text").mapInArrow(_seeds, "seed long, doc long, at int")
-    anchors = seeds.groupBy("seed").agg(F.min("doc").alias("other"), F.min_by("at", "doc").alias("other_at"))
-    matches = seeds.join(anchors, "seed").where("doc <> other")
-    matches = matches.select(F.xxhash64("doc", "other").alias("pair"), "doc", "other", "at", "other_at")
+    folder = work_folder(docs.sparkSession, "passages")
+
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return docs.sparkSession.read.parquet(f"{folder}/{name}")
+
+    place = F.xxhash64("other", "other_at")
+    met = kept(_anchored(seeds), "seeds")
+    common = met.where("holders > 2").select("doc", "at", "seed", place.alias("met")).repartition("doc")
+    common = common.sortWithinPartitions("doc", "at").mapInArrow(_neighbours, "seed long, doc long, at int, met long")
+    further = _anchored(kept(common, "neighbours")).where(place != F.col("met"))
+    matches = met.select("doc", "other", "at", "other_at").union(further.select("doc", "other", "at", "other_at"))
+    matches = matches.where("doc <> other").select(F.xxhash64("doc", "other").alias("pair"), "*")
     chains = (
         matches.repartition("pair")
-        .sortWithinPartitions("pair", "doc", "other", "at")
+        .sortWithinPartitions("pair", "doc", "other", "at", "other_at")
         .mapInArrow(_chains, "doc long, other long, runs array<int>")
     )
 
@@ -96,6 +110,36 @@ def passages_across_documents(spark: SparkSession, folder: str) -> DataFrame:
     return fuzzy_passages(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
+def _anchored(seeds: DataFrame) -> DataFrame:
+    """Seeds that several documents hold, each with its anchor and the number of ``holders``."""
+    anchors = seeds.groupBy("seed").agg(
+        F.min("doc").alias("other"), F.min_by("at", "doc").alias("other_at"), F.count("*").alias("holders")
+    )
+    return seeds.join(anchors.where("holders > 1"), "seed")
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Two or more seeds in a row of one document, within ``MIN_WORDS`` words, as one; ``met`` is the first one's anchor.
+
+    Whether a seed is common is the same everywhere, so equal passages have equal rows of seeds.
+    """
+    for rows in whole_groups(batches, "doc"):
+        doc, at, seed, met = (rows.column(c).to_numpy() for c in ("doc", "at", "seed", "met"))
+        total, first = seed.view(np.uint64), np.arange(len(doc))
+        step = 1
+        while len(first):
+            near = first + step < len(doc)
+            first, total = first[near], total[near]
+            near = (doc[first + step] == doc[first]) & (at[first + step] + SEED - at[first] <= MIN_WORDS)
+            first, total = first[near], total[near]
+            total = rolling.mix(total * np.uint64(3) + seed[first + step].view(np.uint64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(total.view(np.int64)), pa.array(doc[first]), pa.array(at[first]), pa.array(met[first])],
+                ["seed", "doc", "at", "met"],
+            )
+            step += 1
+
+
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's seeds, once each, at their first place."""
     for batch in batches:
@@ -162,6 +206,9 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Disjoint chains of each document pair, best first; ``runs`` lists each run's start, end and other start."""
     for rows in whole_groups(batches, "pair"):
         doc, other, at, there = (rows.column(c).to_numpy().astype(np.int64) for c in ("doc", "other", "at", "other_at"))
+        # Seeds may have met the same place by themselves and with their neighbours.
+        new = np.append(True, np.any([x[1:] != x[:-1] for x in (doc, other, at, there)], axis=0))
+        doc, other, at, there = doc[new], other[new], at[new], there[new]
         pair = np.append(True, (doc[1:] != doc[:-1]) | (other[1:] != other[:-1]))
         new = pair.copy()
         new[1:] |= (at[1:] - there[1:] != at[:-1] - there[:-1]) | (np.diff(at) > 1 / GAP)

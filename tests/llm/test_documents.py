@@ -73,6 +73,19 @@ def test_passages_on_both_sides_of_other_text_are_both_found(spark, size, betwee
     assert cuts == {" ".join(one), " ".join(two)}
 
 
+def test_passages_of_lines_that_others_hold_singly_are_found(spark):
+    rng = random.Random(4)
+
+    def filler(n):
+        return [f"w{rng.randrange(30000)}" for _ in range(n)]
+
+    lines = [filler(20) for _ in range(3)]
+    docs = [(i, " ".join(filler(30) + lines[i % 3] + filler(30)), "", 1, 1) for i in range(300)]
+    docs += [(i, " ".join(filler(40) + sum(lines, []) + filler(40)), "", 1, 1) for i in (1000, 1001)]
+    found = fuzzy_passages(spark.createDataFrame(docs, DOCS)).collect()
+    assert {frozenset((r["doc_id"], r["other_doc_id"])) for r in found} == {frozenset((1000, 1001))}
+
+
 def test_best_chain_matches_trying_all_chains():
     rng = np.random.default_rng(1)
     for _ in range(60):
