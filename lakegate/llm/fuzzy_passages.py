@@ -3,9 +3,11 @@
 1. *Seeds.*  A seed is the six-word string with the smallest hash among those
    starting in ``SPREAD`` neighbouring places, so about one word in ten starts
    one and equal passages have equal seeds.
-2. *Anchors.*  Each seed's occurrences are joined to one anchor, the occurrence
+2. *Anchors.*  Each seed's occurrences are joined to one anchor, the first place
    in the document with the smallest hash, never to each other: a passage in a
-   third of all documents gives one match per occurrence.  As all seeds order
+   third of all documents gives one match per occurrence.  What a document repeats
+   is joined to the place before it there, so text that repeats all along is one
+   long match.  As all seeds order
    documents alike, the seeds of one passage mostly share their anchor document.
    Where they are common, each may have met a document that holds little else of
    the passage.  So neighbouring common seeds, up to ``MIN_WORDS`` words of them,
@@ -20,9 +22,8 @@
    its words stop agreeing.  Passages have ``MIN_WORDS`` words or more.
 
 Defined results: texts that are null or shorter than a passage have none; a
-passage repeated only within one document is not reported, and one that a
-document holds several times is reported at its first place; rows equal in id
-and text are one document; whole copies are passages like others; no
+passage that a document holds several times is reported at each place, with
+the place before it in that document as the other one; rows equal in id and text are one document; whole copies are passages like others; no
 documents give no rows.
 """
 
@@ -56,7 +57,7 @@ def fuzzy_passages(
     min_words: int = MIN_WORDS,
     agree: float = AGREE,
 ) -> DataFrame:
-    """One row per passage of a document that another one holds too.
+    """One row per passage of a document that stands elsewhere too, in another document or in the same one.
 
     Columns: the id, ``start`` and ``end`` of the passage in the text's UTF-8
     bytes, the same of the other document (``other_...``), ``n_words`` and the
@@ -65,7 +66,7 @@ def fuzzy_passages(
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.select(F.xxhash64("id", "text").alias("doc"), "id", "text")
     # Finding the seeds again for the join costs less than keeping them.
-    seeds = texts.select("doc", "text").mapInArrow(_seeds, "seed long, doc long, at int")
+    seeds = texts.select("doc", "text").mapInArrow(_seeds, "seed long, doc long, at int, before int")
     folder = work_folder(docs.sparkSession, "passages")
 
     def kept(rows: DataFrame, name: str) -> DataFrame:
@@ -74,11 +75,11 @@ def fuzzy_passages(
 
     place = F.xxhash64("other", "other_at")
     met = kept(_anchored(seeds), "seeds")
-    common = met.where("holders > 2").select("doc", "at", "seed", place.alias("met")).repartition("doc")
-    common = common.sortWithinPartitions("doc", "at").mapInArrow(_neighbours, "seed long, doc long, at int, met long")
+    common = met.where("places > 2").select("doc", "at", "seed", "other", "other_at", place.alias("met")).repartition("doc")
+    common = common.sortWithinPartitions("doc", "at").mapInArrow(_neighbours, "seed long, doc long, at int, before int, met long")
     further = _anchored(kept(common, "neighbours")).where(place != F.col("met"))
     matches = met.select("doc", "other", "at", "other_at").union(further.select("doc", "other", "at", "other_at"))
-    matches = matches.where("doc <> other").select(F.xxhash64("doc", "other").alias("pair"), "*")
+    matches = matches.where("doc <> other or at <> other_at").select(F.xxhash64("doc", "other").alias("pair"), "*")
     chains = (
         matches.repartition("pair")
         .sortWithinPartitions("pair", "doc", "other", "at", "other_at")
@@ -111,20 +112,40 @@ def passages_across_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _anchored(seeds: DataFrame) -> DataFrame:
-    """Seeds that several documents hold, each with its anchor and the number of ``holders``."""
+    """Seeds that occur several times, each with its anchor and the number of its ``places``."""
     anchors = seeds.groupBy("seed").agg(
-        F.min("doc").alias("other"), F.min_by("at", "doc").alias("other_at"), F.count("*").alias("holders")
+        F.min("doc").alias("other"),
+        F.expr("min_by(at, doc) filter (where before < 0)").alias("other_at"),
+        F.count("*").alias("places"),
     )
-    return seeds.join(anchors.where("holders > 1"), "seed")
+    repeat = F.col("before") >= 0
+    other = F.when(repeat, F.col("doc")).otherwise(F.col("other"))
+    other_at = F.when(repeat, F.col("before")).otherwise(F.col("other_at"))
+    return seeds.join(anchors.where("places > 1"), "seed").withColumns({"other": other, "other_at": other_at}).drop("before")
+
+
+def _before(doc: np.ndarray, seed: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The place before each one where its document has the same seed, or -1; rows are sorted by place."""
+    order = np.lexsort((seed, doc))
+    same = (doc[order[1:]] == doc[order[:-1]]) & (seed[order[1:]] == seed[order[:-1]])
+    out = np.full(len(doc), -1, np.int32)
+    out[order[1:][same]] = at[order[:-1][same]]
+    return out
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Two or more seeds in a row of one document, within ``MIN_WORDS`` words, as one; ``met`` is the first one's anchor.
 
     Whether a seed is common is the same everywhere, so equal passages have equal rows of seeds.
+    Seeds whose anchors lie as near to each other in one document have met a document that holds
+    them all, here and wherever else they are neighbours, and are left out.
     """
     for rows in whole_groups(batches, "doc"):
         doc, at, seed, met = (rows.column(c).to_numpy() for c in ("doc", "at", "seed", "met"))
+        other, there = (rows.column(c).to_numpy() for c in ("other", "other_at"))
+        # How many seeds before each one don't follow their neighbour in the anchor document.
+        apart = (other[1:] != other[:-1]) | (there[1:] <= there[:-1]) | (there[1:] - there[:-1] > MIN_WORDS)
+        apart = np.append(0, np.cumsum(apart))
         total, first = seed.view(np.uint64), np.arange(len(doc))
         step = 1
         while len(first):
@@ -133,15 +154,17 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             near = (doc[first + step] == doc[first]) & (at[first + step] + SEED - at[first] <= MIN_WORDS)
             first, total = first[near], total[near]
             total = rolling.mix(total * np.uint64(3) + seed[first + step].view(np.uint64))
+            new = apart[first + step] > apart[first]
+            i, key = first[new], total[new]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(total.view(np.int64)), pa.array(doc[first]), pa.array(at[first]), pa.array(met[first])],
-                ["seed", "doc", "at", "met"],
+                [*map(pa.array, (key.view(np.int64), doc[i], at[i], _before(doc[i], key, at[i]), met[i]))],
+                ["seed", "doc", "at", "before", "met"],
             )
             step += 1
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's seeds, once each, at their first place."""
+    """Each text's seeds at all their places."""
     for batch in batches:
         docs = batch.column("doc").to_numpy()
         for part in rolling.slices(batch.column("text"), lower=True):
@@ -150,24 +173,25 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row = np.searchsorted(found.offsets, first, "right") - 1
             chosen = rolling.minimizers(hashes, SPREAD)
             chosen = np.unique(chosen[row[: len(chosen)] == row[len(row) - len(chosen) :]])
-            # The first of equal seeds of one text.
-            order = np.lexsort((chosen, hashes[chosen], row[chosen]))
-            chosen = chosen[order]
-            new = np.ones(len(chosen), bool)
-            new[1:] = (hashes[chosen[1:]] != hashes[chosen[:-1]]) | (row[chosen[1:]] != row[chosen[:-1]])
-            chosen = chosen[new]
+            at = (first[chosen] - found.offsets[row[chosen]]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(hashes[chosen].view(np.int64)),
                     pa.array(docs[part.first + row[chosen]]),
-                    pa.array((first[chosen] - found.offsets[row[chosen]]).astype(np.int32)),
+                    pa.array(at),
+                    pa.array(_before(row[chosen], hashes[chosen], at)),
                 ],
-                ["seed", "doc", "at"],
+                ["seed", "doc", "at", "before"],
             )
 
 
 def best_chain(runs: np.ndarray) -> list[int]:
-    """The best chain of runs (start, end, other start, other end, seeds), which are sorted by start.
+    """The best chain of runs (start, end, other start, other end, seeds), which are sorted by start."""
+    return next(best_chains(runs))
+
+
+def best_chains(runs: np.ndarray) -> Iterator[list[int]]:
+    """The best chain of runs, and then each next best one that shares no run with a better one.
 
     A run can follow one that ends before it in both texts.  The costs of the
     way between them are split between both, so the best predecessor is a
@@ -194,12 +218,15 @@ def best_chain(runs: np.ndarray) -> list[int]:
             at -= at & -at
         gain = best[0] - GAP * (start + other)
         score[i], before[i] = (seeds + gain, best[1]) if gain > 0 else (seeds, -1)
-    at = int(np.argmax(score))
-    chain = []
-    while at >= 0:
-        chain.append(at)
-        at = before[at]
-    return chain[::-1]
+    seen = [False] * n
+    for at in np.argsort(-np.array(score), kind="stable").tolist():
+        chain = []
+        while at >= 0 and not seen[at]:
+            seen[at] = True
+            chain.append(at)
+            at = before[at]
+        if chain and at < 0:
+            yield chain[::-1]
 
 
 def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,16 +247,21 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in zip(group[:-1].tolist(), group[1:].tolist(), strict=True):
             rest = runs[a:b]
             while len(rest):
-                chain = best_chain(rest) if len(rest) > 1 else [0]
-                for column, value in zip(out, (doc[head[a]], other[head[a]], rest[chain, :3].ravel()), strict=True):
-                    column.append(value)
-                # What a chain spans is compared word by word, so runs inside it are done too,
-                # but a long way between two of its runs can hold a passage from elsewhere.
-                starts, ends = rest[chain, 0], rest[chain, 1]
-                at_run = np.searchsorted(starts, rest[:, 0], "right") - 1
-                far = np.append(starts[1:] - ends[:-1] >= FAR, False)
-                used = (at_run >= 0) & (rest[:, 1] <= np.where(far, ends, ends[-1])[at_run])
-                used[chain] = True
+                used = np.zeros(len(rest), bool)
+                # A chain that shares runs with a better one is looked for again among what is left.
+                for chain in best_chains(rest) if len(rest) > 1 else [[0]]:
+                    if used[chain].any():
+                        continue
+                    for column, value in zip(out, (doc[head[a]], other[head[a]], rest[chain, :3].ravel()), strict=True):
+                        column.append(value)
+                    used[chain] = True
+                    # What a chain spans is compared word by word, so runs inside it are done too,
+                    # but a long way between two of its runs can hold a passage from elsewhere.
+                    starts, ends = rest[chain, 0], rest[chain, 1]
+                    far = np.flatnonzero(starts[1:] - ends[:-1] >= FAR)
+                    for low, high in zip(starts[np.append(0, far + 1)], ends[np.append(far, len(chain) - 1)], strict=True):
+                        inside = slice(*np.searchsorted(rest[:, 0], [low, high]))
+                        used[inside] |= rest[inside, 1] <= high
                 rest = rest[~used]
         yield pa.RecordBatch.from_arrays(
             [pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()), pa.array(out[2], pa.list_(pa.int32()))],
@@ -294,6 +326,9 @@ def align(a: np.ndarray, b: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, n
     first, last = diagonals[0], diagonals[-1]
     low = max(0, first, runs[0, 0] - REACH)
     high = min(len(a), len(b) + last, runs[-1, 1] + REACH)
+    if len(runs) == 1:
+        in_a = np.arange(low, high)
+        return in_a, in_a - first, along(first, low, high), int(runs[0, 0] - low), int(runs[0, 1] - low)
     # Stretches of both sides: start in a, start in b, length, and whether they are one-sided.
     parts, at = [], low
     for i in range(len(runs) - 1):
@@ -379,14 +414,18 @@ def _compared(min_words: int, agree: float):
                 doc = batch.column("doc")[i].as_py()
                 if doc != previous:
                     previous, located = doc, next(_located(batch.slice(i, 1)))
-                _, hashes, starts, ends = located
+                    hashes = located[1].astype(np.uint32)
+                _, _, starts, ends = located
                 words = np.frombuffer(batch.column("words")[i].as_py(), np.uint32)
+                runs = np.array(batch.column("runs")[i].as_py(), np.int64).reshape(-1, 3)
+                runs[:, :2] -= batch.column("low")[i].as_py()
+                passages = compare(words, hashes, runs, min_words, agree)
+                if not passages:
+                    continue
                 steps, sizes = (_unpacked(batch.column(c)[i].as_py(), len(words)) for c in ("steps", "sizes"))
                 a_starts = np.cumsum(steps)
                 a_ends = a_starts + sizes
-                runs = np.array(batch.column("runs")[i].as_py(), np.int64).reshape(-1, 3)
-                runs[:, :2] -= batch.column("low")[i].as_py()
-                for a, b, c, d, same in compare(words, hashes.astype(np.uint32), runs, min_words, agree):
+                for a, b, c, d, same in passages:
                     rows.append(
                         (batch.column("holder")[i].as_py(), int(a_starts[a]), int(a_ends[b - 1]), batch.column("id")[i].as_py(),
                          int(starts[c]), int(ends[d - 1]), b - a, same / max(b - a, d - c))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import struct
 import zipfile
 import zlib
@@ -86,6 +87,26 @@ def test_passages_of_lines_that_others_hold_singly_are_found(spark):
     assert {frozenset((r["doc_id"], r["other_doc_id"])) for r in found} == {frozenset((1000, 1001))}
 
 
+def test_passages_are_found_at_every_place(spark):
+    rng = random.Random(8)
+
+    def filler(n):
+        return [f"w{rng.randrange(30000)}" for _ in range(n)]
+
+    passage, alone = filler(70), filler(60)
+    docs = [
+        (1, " ".join(filler(30) + passage + filler(90) + passage + passage + filler(9)), "", 1, 1),
+        (2, " ".join(passage + filler(50) + passage), "", 1, 1),
+        (3, " ".join(alone + filler(50) + alone + filler(90) + alone), "", 1, 1),
+    ]
+    places = {(d[0], m.start()) for d in docs for p in (passage, alone) for m in re.finditer(" ".join(p), d[1])}
+    rows = fuzzy_passages(spark.createDataFrame(docs, DOCS)).collect()
+    found = {(r["doc_id"], r["start"]) for r in rows}
+    anchors = {(r["other_doc_id"], r["other_start"]) for r in rows}
+    # All but the first place of either passage are reported.
+    assert len(places) == 8 and len(found) == 6 and found | anchors == places
+
+
 def test_best_chain_matches_trying_all_chains():
     rng = np.random.default_rng(1)
     for _ in range(60):
