@@ -1,14 +1,14 @@
-"""Near-copies of documents: word shingles with Jaccard similarity, found by a MinHash LSH forest.
+"""Near-copies of documents: word shingles with Jaccard similarity, found by MinHash LSH banding.
 
 Texts are sets of five-word shingles.  The join runs in these steps:
 
 1. *Signatures.*  ``TREES`` labels of up to ``DEPTH`` minimum hashes each.
    Texts with equal word sequences form one class and go on as one row, so
    copies are never paired.
-2. *Forest.*  Each tree is a prefix trie of its labels, held in sorted order: texts under one
-   trie node share a prefix and lie side by side.  Matched prefixes start at
-   full depth and are shortened until two texts just at the threshold meet in
-   some tree with probability ``recall``; nodes are taken at that depth.
+2. *Bands.*  Texts that share a prefix of one of their labels meet in a node,
+   found by the prefix's hash.  All prefixes have the greatest length at which
+   two texts just at the threshold meet in some node with probability
+   ``recall``; it follows from these two numbers, not from the data.
    Inside a node, texts whose signatures are plainly too different part again.
 3. *Exact verification.*  Texts connected by candidates are brought together
    with their whole shingle sets, and the Jaccard similarity of every two of
