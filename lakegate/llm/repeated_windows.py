@@ -1,10 +1,10 @@
-"""Exact removal of repeated byte strings, by a depth-limited radix sort of suffixes.
+"""Exact removal of repeated byte strings, by hashes of windows.
 
 ``strip_repeats`` removes every byte covered by a string of ``LENGTH`` bytes
 that also starts somewhere else in the corpus.  A suffix array would order
 all suffixes to their ends; for this only their first ``LENGTH`` bytes
-matter, and only groups of equal ones, so suffixes are ordered from the most
-significant digit on, and leave as soon as they are alone in their group:
+matter, and only groups of equal ones, so suffixes are grouped by hashes in two
+passes, and leave as soon as they are alone in their group:
 
 1. *First digit.*  The digit of a suffix is the ``DIGIT``-byte string with the
    smallest hash among those inside its first ``LENGTH`` bytes.  Equal strings
@@ -12,8 +12,8 @@ significant digit on, and leave as soon as they are alone in their group:
    one, so this pass sorts one short row per stretch of suffixes.  Stretches
    whose digit occurs once in the corpus are done: nothing there repeats.
 2. *Remaining bytes.*  The bytes of the surviving stretches are sent to their
-   digit's group, where the suffixes are ordered through ``LENGTH`` bytes (by
-   64-bit fingerprint).  Equal neighbours are exactly the repeated windows.
+   digit's group, where the suffixes are sorted by a 64-bit hash of their first
+   ``LENGTH`` bytes.  Equal neighbours are exactly the repeated windows.
    Groups above ``GROUP_ROWS`` stretches, such as those of a passage in a
    third of all documents, are instead counted one row per suffix, which
    Spark combines before the shuffle and splits over tasks.
