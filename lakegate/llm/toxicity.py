@@ -192,7 +192,9 @@ def learn_from_tables(spark: SparkSession, folder: str) -> ToxicWords:
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     toxic = labels.where("toxic = 1").orderBy(*order).limit(TOXIC_ROWS).select("doc_id", F.lit(True).alias("toxic"))
     other = docs.select("doc_id").orderBy(*order).limit(OTHER_ROWS).select("doc_id", F.lit(False).alias("toxic"))
-    return learn(docs.select("doc_id", "text").join(toxic.unionByName(other), "doc_id"), min(prior, 0.99))
+    # Both limits bound the ids, so they go to the texts and not the other way round.
+    chosen_ids = F.broadcast(toxic.unionByName(other))
+    return learn(docs.select("doc_id", "text").join(chosen_ids, "doc_id"), min(prior, 0.99))
 
 
 def documents_by_toxicity(spark: SparkSession, folder: str) -> DataFrame:
