@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +47,7 @@ def in_blocks(rows: DataFrame, keys: list[str], member: str, n: Column, block_ro
 
 
 def pairs_in_runs(keys: np.ndarray, block: np.ndarray, across: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Index pairs of rows with equal ``keys`` (which are sorted), some hundred thousand at a time."""
+    """Index pairs of rows with equal ``keys`` (which are sorted), some ten thousand at a time."""
     ends = np.searchsorted(keys, keys, "right")
     index = np.arange(len(keys))
     step, held_a, held_b, held = 1, [], [], 0
@@ -58,7 +58,7 @@ def pairs_in_runs(keys: np.ndarray, block: np.ndarray, across: np.ndarray) -> It
         held_a.append(a[use])
         held_b.append(b[use])
         held += len(a)
-        if held > 200_000:
+        if held > 40_000:
             yield np.concatenate(held_a), np.concatenate(held_b)
             held_a, held_b, held = [], [], 0
         step += 1
@@ -81,6 +81,37 @@ def local_labels(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return label
 
 
+def links_between(
+    left: np.ndarray, right: np.ndarray, near: Callable[[np.ndarray], np.ndarray], copies: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Count the links between two lists of rows, or within one list given twice, a strip of rows at a time.
+
+    ``near`` tells for some rows of ``left`` which rows of ``right`` they link
+    to.  Returns, for every row that ``copies`` has a number for, how many
+    copies it links to, and the smallest row that links lead to.  Only one
+    strip's pairs are in memory, of about a million cells.
+    """
+    links, label = np.zeros(len(copies), np.int64), np.arange(len(copies))
+    step = max(16, (1 << 20) // max(1, len(right)))
+    for at in range(0, len(left), step):
+        rows = left[at : at + step]
+        hit = near(rows)
+        if left is right:
+            hit[np.arange(len(rows)), np.arange(at, at + len(rows))] = False
+        else:
+            links[right] += copies[rows] @ hit
+        links[rows] += hit @ copies[right]
+        a, b = np.nonzero(hit)
+        label = local_labels(len(label), label[rows[a]], label[right[b]])[label]
+    return links, label
+
+
+def sides(block: np.ndarray, across: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a meeting of blocks whose pairs count there: one block with the other, or all with all."""
+    rows = np.arange(len(block))
+    return (rows[block == block.min()], rows[block != block.min()]) if across else (rows, rows)
+
+
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """The component of every linked node: one row (node, component) with the smallest node reachable.
 

@@ -15,8 +15,8 @@ Texts are sets of five-word shingles.  The join runs in these steps:
    them is computed exactly.  Links are counted where they are found and never
    written out as pairs; per text only its count and its smallest partner leave the task.
 
-Nodes and clusters above ``BLOCK_ROWS`` texts are dealt into blocks that meet
-pairwise in separate tasks.
+Nodes and clusters above ``BLOCK_ROWS`` texts, or fewer long ones, are dealt
+into blocks that meet pairwise in separate tasks.
 
 Defined results: a text of one to four words has one shingle, its whole word
 sequence; texts without words, nulls included, are similar to nothing; rows
@@ -26,7 +26,7 @@ component of documents that all lack an id is null; no documents give no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegate.llm import rolling
-from lakegate.llm.groups import components, in_blocks, local_labels, pairs_in_runs, whole_groups
+from lakegate.llm.groups import components, in_blocks, links_between, local_labels, pairs_in_runs, sides, whole_groups
 from lakegate.session import work_folder
 
 SHINGLE = 5
@@ -43,6 +43,8 @@ TREES = 16
 DEPTH = 5
 RECALL = 0.9995
 BLOCK_ROWS = 2000
+#: Blocks of long texts hold fewer of them: their shingle sets take about so many bytes.
+BLOCK_BYTES = 8 << 20
 
 _rng = np.random.default_rng(5)
 _SCALE = _rng.integers(0, 2**31, TREES * DEPTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -85,7 +87,7 @@ def similar_texts(
         texts.mapInArrow(_signatures, f"doc long, id {kind}, class long, n int, signature binary"), "signatures"
     )
     worded = signed.where("n > 0")
-    classes = worded.groupBy("class").agg(F.count("*").alias("copies"), F.min("doc").alias("doc"))
+    classes = worded.groupBy("class").agg(F.count("*").alias("copies"), F.min("doc").alias("doc"), F.first("n").alias("words"))
 
     depth = prefix_depth(threshold, recall)
     nodes = worded.select("class", F.explode(_labels(depth)).alias("node")).distinct()
@@ -98,12 +100,14 @@ def similar_texts(
     )
     clusters = written(components(spark, candidates), "clusters")
 
-    sizes = clusters.groupBy("component").agg(F.count("*").alias("n"))
-    members = clusters.join(sizes, "component").join(classes, clusters["node"] == classes["class"])
+    members = clusters.join(classes, clusters["node"] == classes["class"])
+    rows_of_long_texts = F.sum("words") * (8 * block_rows / BLOCK_BYTES)
+    sizes = members.groupBy("component").agg(F.greatest(F.count("*"), rows_of_long_texts).alias("n"))
+    members = members.join(sizes, "component")
     members = members.select("doc", "component", "class", "copies", "n")
     sets = texts.join(members, "doc").select("text", "component", "class", "copies", "n")
     sets = sets.mapInArrow(
-        _shingle_sets, "component long, class long, copies long, n long, shingles binary"
+        _shingle_sets, "component long, class long, copies long, n double, shingles binary"
     )
     together = in_blocks(sets, ["component"], "class", F.col("n"), block_rows)
     counted = together.repartition("meet").sortWithinPartitions("meet").mapInArrow(
@@ -228,28 +232,61 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(sets, pa.binary())], [*rows.schema.names, "shingles"])
 
 
-def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """How many shingles every two sets share."""
-    n = len(sets)
-    values, column = np.unique(np.concatenate(sets), return_inverse=True)
-    row = np.repeat(np.arange(n), [len(s) for s in sets])
-    counts = np.bincount(column, minlength=len(values))
+def overlaps(shingles: np.ndarray, offsets: np.ndarray, right: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that counts the shingles that some sets share with each of the sets ``right``.
+
+    Set ``i`` is ``shingles[offsets[i]:offsets[i + 1]]``.
+    """
+    n = len(offsets) - 1
+    _, column = np.unique(shingles, return_inverse=True)
+    column = column.astype(np.int32)
+    row = np.repeat(np.arange(n, dtype=np.int32), np.diff(offsets))
+    counts = np.bincount(column)
     # Shingles of all sets add the same to every pair; those of one set add to none.
-    shared = np.full((n, n), float((counts == n).sum()), np.float32)
-    place = np.cumsum((counts > 1) & (counts < n)) - 1
+    everywhere = int((counts == n).sum())
     use = (counts[column] > 1) & (counts[column] < n)
-    row, column = row[use], place[column[use]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    step = max(64, (16 << 20) // (4 * n))
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, step):
-        a, b = np.searchsorted(column, [low, low + step])
-        member = np.zeros((n, step), np.float32)
-        member[row[a:b], column[a:b] - low] = 1
-        shared += member @ member.T
+    row, column = row[use], column[use]
+    first = np.searchsorted(row, np.arange(n + 1))
+    place = np.full(n, -1, np.int32)
+    place[right] = np.arange(len(right))
+    of_right = np.flatnonzero(place[row] >= 0)
+    of_right = of_right[np.argsort(column[of_right], kind="stable")]
+    right_row, right_column = place[row[of_right]], column[of_right]
+
+    def shared(rows: np.ndarray) -> np.ndarray:
+        own = np.concatenate([np.arange(first[r], first[r + 1]) for r in rows])
+        own_row = np.repeat(np.arange(len(rows)), first[rows + 1] - first[rows])
+        columns, own_column = np.unique(column[own], return_inverse=True)
+        total = np.full((len(rows), len(right)), everywhere, np.float32)
+        step = max(64, (16 << 20) // (4 * (len(right) + len(rows))))
+        for low in range(0, len(columns), step):
+            part = columns[low : low + step]
+            mine, other = np.zeros((len(rows), len(part)), np.float32), np.zeros((len(part), len(right)), np.float32)
+            use = (own_column >= low) & (own_column < low + step)
+            mine[own_row[use], own_column[use] - low] = 1
+            a, b = np.searchsorted(right_column, [part[0], part[-1] + 1])
+            at = np.searchsorted(part, right_column[a:b])
+            use = part[at] == right_column[a:b]
+            other[at[use], right_row[a:b][use]] = 1
+            total += mine @ other
+        return total
+
     return shared
 
 
+def linked_sets(
+    shingles: np.ndarray, offsets: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Links by exact Jaccard similarity between the sets ``left`` and ``right``: their numbers, and smallest members."""
+    shared, size = overlaps(shingles, offsets, right), np.diff(offsets).astype(np.float32)
+
+    def near(rows: np.ndarray) -> np.ndarray:
+        both = shared(rows)
+        return both >= threshold * (size[rows, None] + size[right] - both) - 1e-4
+
+    return links_between(left, right, near, copies)
+
+
 def _verified(threshold: float):
     """Count the links of every text of a cluster by exact Jaccard similarity."""
 
@@ -267,15 +304,12 @@ def _verified(threshold: float):
                 own = own[np.unique(ids[own], return_index=True)[1]]
                 if len(own) < 2:
                     continue
-                sets = [np.frombuffer(column[i].as_py(), np.uint64) for i in own.tolist()]
-                size = np.array([len(s) for s in sets], np.float64)
-                shared = _overlaps(sets)
-                near = shared >= threshold * (size[:, None] + size - shared) - 1e-6
-                np.fill_diagonal(near, False)
-                if across[start]:
-                    near &= block[own][:, None] != block[own]
-                links[own] = near @ copies[own]
-                partner[own] = ids[own[local_labels(len(own), *np.nonzero(near))]]
+                sets = column.take(pa.array(own)).to_pylist()
+                offsets = np.append(0, np.cumsum([len(s) // 8 for s in sets]))
+                shingles = np.frombuffer(b"".join(sets), np.uint64)
+                del sets
+                links[own], label = linked_sets(shingles, offsets, copies[own], *sides(block[own], across[start]), threshold)
+                partner[own] = ids[own[label]]
             hit = links > 0
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[hit]), pa.array(links[hit]), pa.array(partner[hit])], ["class", "links", "partner"]

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.llm.groups import components, in_blocks, local_labels, pairs_in_runs, whole_groups
+from lakegate.llm.groups import components, in_blocks, links_between, local_labels, pairs_in_runs, sides, whole_groups
 from lakegate.session import work_folder
 
 THRESHOLD = 0.98
@@ -206,12 +206,14 @@ def _counted(threshold: float):
             edges = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
             for a, b in zip(edges, np.append(edges[1:], len(keys)), strict=True):
                 units = _units(np.frombuffer(b"".join(raw[a:b])).reshape(b - a, -1))
-                near = units @ units.T >= threshold
-                np.fill_diagonal(near, False)
-                if across[a]:
-                    near &= block[a:b, None] != block[a:b]
-                links[a:b] = near @ copies[a:b]
-                partner[a:b] = ids[a:b][local_labels(b - a, *np.nonzero(near))]
+                left, right = sides(block[a:b], across[a])
+                other = units[right].T
+
+                def near(rows: np.ndarray, units: np.ndarray = units, other: np.ndarray = other) -> np.ndarray:
+                    return units[rows] @ other >= threshold
+
+                links[a:b], label = links_between(left, right, near, copies[a:b])
+                partner[a:b] = ids[a:b][label]
             hit = links > 0
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[hit]), pa.array(links[hit]), pa.array(partner[hit])], ["class", "links", "partner"]

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakegate.llm.groups import components
 from lakegate.llm.leaked_items import align, item_passages, most
-from lakegate.llm.similar_texts import prefix_depth, similar_texts
+from lakegate.llm.similar_texts import linked_sets, prefix_depth, similar_texts
 from lakegate.llm.similar_vectors import encode, estimate, similar_vectors
 
 DOCS = "doc_id long, text string, doc string, class int, words int"
@@ -76,6 +77,22 @@ def test_similar_texts_of_odd_rows(spark):
     assert similar_texts(spark, spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_large_group_of_near_copies_needs_little_memory():
+    rng = np.random.default_rng(3)
+    text = rng.integers(0, 2**63, 200).astype(np.uint64)
+    sets = [np.unique(np.where(rng.random(200) < 0.02, rng.integers(0, 2**63, 200).astype(np.uint64), text)) for _ in range(4000)]
+    offsets, rows = np.append(0, np.cumsum([len(s) for s in sets])), np.arange(4000)
+    tracemalloc.start()
+    links, label = linked_sets(np.concatenate(sets), offsets, np.ones(4000, np.int64), rows, rows, 0.8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6 and not label.any()
+    for i in (0, 1234, 3999):
+        shared = np.array([len(np.intersect1d(sets[i], s)) for s in sets])
+        near = shared >= 0.8 * (len(sets[i]) + np.diff(offsets) - shared)
+        assert links[i] == near.sum() - 1
+
+
 def test_prefixes_shorten_until_the_recall_is_reached():
     assert prefix_depth(0.8, 0.99) == 5 and prefix_depth(0.8, 0.9995) == 4
     assert prefix_depth(0.5, 0.9995) < prefix_depth(0.8, 0.9995) < prefix_depth(0.95, 0.9995)
