@@ -1,12 +1,15 @@
 """Passages of test items in training documents, also when they were edited or paraphrased.
 
-1. *Seeds.*  Every three consecutive words of a test item are a seed.  A bit
-   map of the seeds' hashes, of fixed size, goes to the tasks and lets nearly
-   all text pass by; the rest meets the seeds in an ordinary join, so a
-   benchmark of any size works (a very large one only lets more text through).
-2. *Candidates.*  Every document that holds a seed of an item is one, however
-   common the seed: after edits, stock phrases may be all that is left of it.
-   Places whose words, in any order, can't reach the threshold are passed over.
+1. *Seeds.*  A passage that scores ``threshold`` keeps some neighbouring words
+   of its item next to each other, or with one word between them, wherever it
+   was edited; how many at least follows from the item's length.  So all but
+   that many of an item's word pairs can be left out, less one: the seeds are
+   its rarest pairs, and stock phrases that many texts share make no candidates.
+2. *Candidates.*  A bit map of the seeds' hashes, of fixed size, goes to the
+   tasks and lets nearly all text pass by; the rest meets the seeds in an
+   ordinary join, so a benchmark of any size works (a very large one only lets
+   more text through).  Places whose words, in any order, can't reach the
+   threshold are passed over.
 3. *Alignment.*  Around the seeds of a candidate, the item's words are aligned
    with the document's by Smith-Waterman: a match adds one, a changed, added or
    missing word costs half.  The best sum over the item's length is the score.
@@ -23,13 +26,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from lakegate.llm import rolling
 
-SEED = 3
+SHORTEST = 3
 THRESHOLD = 0.5
 EDIT = 0.5
 MAP_BITS = 26
@@ -54,17 +57,16 @@ def item_passages(
     worded = items.select(F.col(item_col).alias("item"), F.coalesce(F.col(item_text_col), F.lit("")).alias("text"))
     worded = worded.mapInArrow(_item_words, f"item {item_kind}, words binary, seeds array<long>")
     worded = worded.groupBy("words", "seeds").agg(F.min("item").alias("item"), F.count("*").alias("n_items"))
-    worded = worded.select("item", "n_items", "words", F.xxhash64("words").alias("key"), "seeds")
-    seeds = worded.select("key", F.posexplode("seeds").alias("place", "seed"))
-    bits = _bit_map(seeds)
-
+    worded = worded.select("item", "n_items", "words", F.xxhash64("words").alias("key"), (F.length("words") / 8).cast("int").alias("size"), "seeds")
+    pairs = worded.select("key", "size", F.posexplode("seeds").alias("place", "seed"))
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.select(F.xxhash64("id", "text").alias("doc"), "id", "text")
-    hits = texts.select("doc", "text").mapInArrow(_hits(bits), "seed long, doc long, at long")
+    seeds = _rarest(pairs, texts.select("text"), threshold)
+    hits = texts.select("doc", "text").mapInArrow(_hits(_bit_map(seeds)), "seed long, doc long, at long")
     found = seeds.join(hits, "seed").groupBy("doc", "key").agg(
         F.collect_set(F.col("at") - F.col("place")).alias("begins")
     )
-    found = found.join(worded.drop("seeds"), "key").groupBy("doc").agg(
+    found = found.join(worded.drop("seeds", "size"), "key").groupBy("doc").agg(
         F.collect_list(F.struct("item", "n_items", "words", "begins")).alias("candidates")
     )
     kind = docs.schema[id_col].dataType.simpleString()
@@ -86,6 +88,30 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return item_passages(docs, items).drop("doc")
 
 
+def lasting_pairs(size: int, threshold: float) -> int:
+    """How many of an item's neighbouring words stay within two words of each other in any passage that scores enough.
+
+    A changed or missing word parts two pairs for the price of one match and
+    one edit; two words added between others part one pair for two edits.
+    """
+    spare = (1 - threshold) * size + 1e-9
+    changed = range(int(spare / (1 + EDIT)) + 1)
+    return size - 1 - max(2 * n + int((spare - n * (1 + EDIT)) / (2 * EDIT)) for n in changed)
+
+
+def _rarest(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Each item's pairs without its most common ones in the texts, of which one less than last may go."""
+    sizes = [r["size"] for r in pairs.select("size").distinct().collect()]
+    spare = {n: max(0, lasting_pairs(n, threshold) - 1) for n in sizes}
+    if not any(spare.values()):
+        return pairs.select("key", "place", "seed")
+    counts = texts.mapInArrow(_seed_counts(_bit_map(pairs)), "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
+    order = Window.partitionBy("key").orderBy(F.coalesce("n", F.lit(0)).desc(), "place")
+    ranked = pairs.join(counts, "seed", "left").withColumn("rank", F.row_number().over(order))
+    may_go = F.create_map(*(F.lit(x) for item in spare.items() for x in item))[F.col("size")]
+    return ranked.where(F.col("rank") > may_go).select("key", "place", "seed")
+
+
 def _bit_map(seeds: DataFrame) -> np.ndarray:
     """Which of the 2**MAP_BITS values the seeds' low bits take: 8 MB at most, however many there are."""
     low = F.col("seed").bitwiseAND(F.lit((1 << MAP_BITS) - 1))
@@ -100,30 +126,51 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in rolling.slices(batch.column("text"), lower=True):
             found = rolling.words(part)
-            hashes, first = rolling.shingles(found, SEED)
-            at = np.searchsorted(first, found.offsets)
-            words = [found.hashes[a:b].tobytes() for a, b in zip(found.offsets[:-1], found.offsets[1:], strict=True)]
-            rows = [hashes[a:b].view(np.int64) for a, b in zip(at[:-1], at[1:], strict=True)]
+            own = [found.hashes[a:b] for a, b in zip(found.offsets[:-1], found.offsets[1:], strict=True)]
+            words, rows = [w.tobytes() for w in own], []
+            for w in own:
+                near = _pair(w[:-1], w[1:])
+                # In three words, the outer two are a pair too: the middle one may be all that was changed.
+                near = np.append(near, _pair(w[:1], w[2:])) if len(w) == SHORTEST else near
+                rows.append((near if len(w) >= SHORTEST else near[:0]).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("item").slice(part.first, len(part)), pa.array(words, pa.binary()), pa.array(rows, pa.list_(pa.int64()))],
                 ["item", "words", "seeds"],
             )
 
 
+def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return rolling.mix(first * np.uint64(3) + second)
+
+
+def _found(texts: pa.Array, bits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of words, next to each other or with one between them, that may be seeds: hashes, texts and places."""
+    for part in rolling.slices(texts, lower=True):
+        found = rolling.words(part)
+        row = found.rows()
+        for gap in (1, 2):
+            hashes = _pair(found.hashes[:-gap], found.hashes[gap:])
+            low = hashes & np.uint64((1 << MAP_BITS) - 1)
+            hit = bits[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8) & 1
+            hit = np.flatnonzero(hit.astype(bool) & (row[:-gap] == row[gap:]))
+            yield hashes[hit].view(np.int64), part.first + row[hit], hit - found.offsets[row[hit]]
+
+
+def _seed_counts(bits: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros(0, np.int64), *(hashes for hashes, _, _ in _found(batch.column("text"), bits))]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(np.concatenate(found), return_counts=True)], ["seed", "n"])
+
+    return run
+
+
 def _hits(bits: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs = batch.column("doc").to_numpy()
-            for part in rolling.slices(batch.column("text"), lower=True):
-                found = rolling.words(part)
-                hashes, first = rolling.shingles(found, SEED)
-                low = hashes & np.uint64((1 << MAP_BITS) - 1)
-                hit = np.flatnonzero(bits[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8) & 1)
-                row = np.searchsorted(found.offsets, first[hit], "right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[hit].view(np.int64)), pa.array(docs[part.first + row]), pa.array(first[hit] - found.offsets[row])],
-                    ["seed", "doc", "at"],
-                )
+            for hashes, rows, places in _found(batch.column("text"), bits):
+                yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(docs[rows]), pa.array(places)], ["seed", "doc", "at"])
 
     return run
 
@@ -210,7 +257,8 @@ def most(item: np.ndarray, text: np.ndarray) -> float:
 
 def _best(item: np.ndarray, words: np.ndarray, begins: list[int], least: float) -> tuple[float, int, int]:
     """The best alignment over the places where the item may begin, if it reaches ``least``; near ones are tried together."""
-    reach = len(item) // 2 + 2
+    # No more words can have been added than the item has.
+    reach = len(item) + 2
     best = (0.0, 0, 0)
     begins = sorted(begins)
     edges = [0, *(i for i in range(1, len(begins)) if begins[i] - begins[i - 1] > reach), len(begins)]

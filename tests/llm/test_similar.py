@@ -201,6 +201,35 @@ def test_test_items_are_found_by_the_few_seeds_that_edits_leave(spark):
     assert {r["doc_id"] for r in found} == set(range(12))
 
 
+def test_test_items_match_brute_force(spark):
+    rng = random.Random(12)
+
+    def filler(n):
+        return [f"w{rng.randrange(60)}" for _ in range(n)]
+
+    items = [filler(rng.randrange(3, 25)) for _ in range(40)]
+    docs = [filler(60) for _ in range(150)]
+    for text in docs:
+        # Made-up leaks: words changed, left out and added at random, or every third word changed.
+        leak, often = [], rng.choice([0.1, 0.3, 0.5])
+        for k, word in enumerate(rng.choice(items)):
+            edit = rng.random() < often if often < 0.5 else k % 3 == 2
+            kind = rng.randrange(3) if often < 0.5 else 0
+            leak += [[f"x{k}"], [], [word, f"x{k}", f"y{k}"]][kind] if edit else [word]
+        text[30:30] = leak
+
+    def score(item, text):
+        codes = {w: i for i, w in enumerate({*item, *text})}
+        return align(*(np.array([codes[w] for w in x]) for x in (item, text)))[0] / len(item)
+
+    want = {(d, i) for d, text in enumerate(docs) for i, item in enumerate(items) if score(item, text) >= 0.5}
+    found = item_passages(
+        spark.createDataFrame([(i, " ".join(d), "", 1, 1) for i, d in enumerate(docs)], DOCS),
+        spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string"),
+    )
+    assert len(want) > 100 and {(r["doc_id"], r["item_id"]) for r in found.collect()} == want
+
+
 def test_bound_of_an_alignment_holds():
     rng = np.random.default_rng(2)
     for _ in range(200):
