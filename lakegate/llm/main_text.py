@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -102,11 +103,14 @@ EXAMPLES = """
 0 3 0.0 2 0.0 3 0.0 0
 """
 
+#: Attributes up to the end of a tag; nothing is read twice, also where quotes or the tag stay open.
+_ATTRIBUTES = r"(?:=\s*+\"[^\"]*+(?:\"|\Z)|=\s*+'[^']*+(?:'|\Z)|[^>])*+"
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|svg|select|textarea|button|iframe|object|video|audio|canvas)(?![\w-])(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
-    r"|<[!?/][^>]*>",
+    r"|<(script|style|title|noscript|template|svg|select|textarea|button|iframe|object|video|audio|canvas)(?![\w-])"
+    rf"{_ATTRIBUTES}(?:>|\Z).*?(?:</\1\s*+>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9-]*+)({_ATTRIBUTES})(?:>|\Z)"
+    r"|<[!?/][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 _INLINE = frozenset(
@@ -147,6 +151,7 @@ def blocks(page: str) -> list[Block]:
     """The text blocks of a page, in page order."""
     found: list[Block] = []
     open_: list[tuple[str, int]] = []  # elements and their regions
+    count: Counter[str] = Counter()  # how many of each name are open
     plain: list[str] = []
     linked: list[str] = []
     in_link = False
@@ -175,7 +180,7 @@ def blocks(page: str) -> list[Block]:
             if left_out:
                 if name == left_out[0]:
                     left_out.pop() if closing else left_out.append(name)
-            elif token[4] and name not in _EMPTY and _region(name, token[4], 0) < 0 and not any(tag == "pre" for tag, _ in open_):
+            elif token[4] and name not in _EMPTY and _region(name, token[4], 0) < 0 and not count["pre"]:
                 left_out.append(name)
             elif name == "a":
                 in_link = not closing
@@ -183,19 +188,25 @@ def blocks(page: str) -> list[Block]:
                 plain.append(" ")
             continue
         end_block()
-        names = [tag for tag, _ in open_]
         if closing:
-            if name in names:
-                del open_[len(names) - 1 - names[::-1].index(name) :]
+            if count[name]:
+                while open_:
+                    ended = open_.pop()[0]
+                    count[ended] -= 1
+                    if ended == name:
+                        break
                 left_out.clear()
             continue
-        if names and (names[-1] == "p" or names[-1] == name and name in _OPEN_ENDED):
+        last = open_[-1][0] if open_ else ""
+        if last == "p" or last == name and name in _OPEN_ENDED:
             open_.pop()
+            count[last] -= 1
         if name != "hr":
             outer = open_[-1][1] if open_ else 0
-            if name == "header" and not _ARTICLE & set(names):
+            if name == "header" and not any(count[tag] for tag in _ARTICLE):
                 outer = -1
             open_.append((name, _region(name, token[4], outer)))
+            count[name] += 1
     if page[at:] and not left_out:
         plain.append(page[at:])
     end_block()

@@ -7,8 +7,9 @@ and the sequence's free room, both as shares of the limits, is placed next,
 so that scarce room goes to examples that need little of it.  When none fits,
 an example is cut to fill the gap.
 
-Tasks pack their own documents as they stream through, with at most
-``WAITING`` examples in memory; nothing is shuffled.  What is left at a
+Tasks pack their own documents as they stream through, with about ``WAITING``
+examples in memory, or more short ones until they fill ``SEQUENCES``
+sequences; nothing is shuffled.  What is left at a
 task's end goes to sequences of a power of two tokens, which need no padding.
 
 Defined results: a null text is an empty text and consists of its end token;
@@ -32,6 +33,7 @@ from lakegate.llm.word_tokens import token_ids
 
 END_TOKEN = 2
 WAITING = 256
+SEQUENCES = 4
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class Limits:
     """What one sequence may hold."""
 
     tokens: int = 4096
-    segments: int = 256
+    segments: int = 4096
     loss_tokens: int = 4096
 
 
@@ -68,12 +70,15 @@ Piece = tuple[Example, int, int, int, int]
 def pack(examples: Iterator[Example], limits: Limits, waiting: int = WAITING) -> Iterator[Piece]:
     """Place all ids of all examples; sequences are numbered from 0 and filled one after the other."""
     pool: list[Example] = []
-    sequence = 0
+    sequence = held = 0
     for example in examples:
         pool.append(example)
-        if len(pool) >= waiting:
-            while len(pool) > waiting // 2:
-                yield from _fill(pool, limits, limits.tokens, sequence)
+        held += len(example.ids)
+        if len(pool) >= waiting and held >= SEQUENCES * limits.tokens:
+            while len(pool) > waiting // 2 and held >= SEQUENCES * limits.tokens // 2:
+                for piece in _fill(pool, limits, limits.tokens, sequence):
+                    held -= piece[2]
+                    yield piece
                 sequence += 1
     while pool:
         left = sum(len(e.ids) - e.start for e in pool)

@@ -9,6 +9,7 @@ import os
 import random
 import re
 import struct
+import time
 import zipfile
 import zlib
 
@@ -184,6 +185,14 @@ def test_packing_holds_every_limit_and_every_token():
     assert all(t <= 512 and s <= 6 and n <= 300 for t, s, n in sequences.values())
 
 
+def test_short_texts_fill_sequences():
+    for size in (1, 5, 12, 100):
+        pieces = list(pack((Example(i, np.zeros(size, np.uint32)) for i in range(20_000 // size + 3000)), Limits()))
+        full, used = len({p[3] for p in pieces}), sum(p[2] for p in pieces)
+        assert used == size * (20_000 // size + 3000) and full <= used // 4096 + 12
+        assert all(n == 4096 or n & (n - 1) == 0 for n in np.bincount([p[3] for p in pieces], [p[2] for p in pieces]).astype(int))
+
+
 def test_packed_texts_come_back_whole(spark):
     rng = random.Random(2)
     docs = [(i, " ".join(f"word{rng.randrange(99)}" for _ in range(rng.randrange(900))), "Prompt, bearing no loss.") for i in range(40)]
@@ -274,6 +283,20 @@ def test_main_text_of_a_page():
     ]
 
 
+@pytest.mark.parametrize(
+    "part", ["<a ", "<div ", "<div>", "<a href=\"", "<p class='x", "<!x ", "</x ", "<p><b>", "<li><ul>", "a < b ", "<script ", "<span class=ad>"]
+)
+def test_broken_pages_are_read_in_one_pass(part):
+    began = time.process_time()
+    main_text.main_text(PAGE + part * (1_000_000 // len(part)))
+    assert time.process_time() - began < 6
+
+
+def test_attributes_with_stray_quotes():
+    words = "A long made-up sentence that belongs to the article and has no links at all in it."
+    assert main_text.main_text(f"<article><p class=\"a\"\">{words}</p><p title='1 > 0'>{words}</p></article>") == f"{words}\n{words}"
+
+
 def test_main_text_survives_names_that_only_mention_boilerplate():
     words = "A long made-up sentence that belongs to the article and has no links at all in it. " * 2
     page = f"""<!doctype html><html><head><title>Site</title><body class="no-js search">
