@@ -23,10 +23,10 @@ from lakegate.operators.quality import quality_gate as quality_gate_op
 from lakegate.operators.quality import MAX_DELTA
 from lakegate.plans.cdc import (
     batch_name,
-    catch_up,
     log,
     replay,
     rows_after_slots,
+    run_catch_up,
     run_slice,
     slot_outcomes,
     stage_slice,
@@ -222,8 +222,10 @@ def cdc_full_gate_replay(spark: SparkSession, root: str, first_day=FIRST_DAY, da
 def cdc_catch_up_run(spark: SparkSession, root: str, first_day=FIRST_DAY, days: int = DAYS) -> DataFrame:
     """customer_events after the replay and a catch-up of the slots that feed health or drift had stopped."""
     feed = load_feed(spark, root)
-    final, _ = catch_up(feed, _decided(spark, slot_outcomes(feed, _slots(spark, first_day, days))))
-    return final["customer_events"]
+    store = VersionedStore(spark, work_folder(spark, "catch-up"))
+    store.initialise(feed.production_paths)
+    run_catch_up(store, feed, _slots(spark, first_day, days), "catch-up")
+    return store.read("customer_events")
 
 
 def production_log_reconcile(spark: SparkSession, root: str, first_day=FIRST_DAY, days: int = DAYS) -> DataFrame:

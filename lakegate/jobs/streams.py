@@ -93,7 +93,7 @@ def _applied(spark: SparkSession, root: str) -> ChangeApplier:
     store.initialise({t.name: f"{root.rstrip('/')}/{DEFAULT_LAYOUT.production[t.name]}.parquet" for t in MERGED_TABLES})
     stream = envelope({t.name: _change_stream(spark, root, t.name) for t in MERGED_TABLES})
     snapshots = read_table(spark, root, "schema_snapshots")
-    applier = ChangeApplier(store, snapshots, f"{work}/landed", UpdateLog(f"{work}/batches"))
+    applier = ChangeApplier(store, snapshots, f"{work}/landed")
     drain(stream, applier, f"{work}/checkpoint")
     applier.close()
     return applier
@@ -109,8 +109,7 @@ def stream_apply_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_replay_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Per landing slice, whether the streamed apply merged it, and what stopped it if not."""
-    outcomes = _applied(spark, root).reports.read(spark, list(SLICE))
-    return outcomes.select(*SLICE, "status", "first_failure", "failed_table")
+    return _applied(spark, root).judged().select(*SLICE, "status", "first_failure", "failed_table")
 
 
 def claims_stream_to_silver(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
+import uuid
 from decimal import Decimal
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -224,6 +225,25 @@ def catch_up(
     return final, report
 
 
+def run_catch_up(
+    store: VersionedStore, feed: ChangeFeed, slots: DataFrame, batch: str, tables: Sequence[MergedTable] = MERGED_TABLES
+) -> DataFrame:
+    """Replay ``slots``, run the stopped ones again, and publish all tables together with the report.
+
+    Returns the report of :func:`catch_up`.  A run that was published under
+    the same ``batch`` name is not repeated.
+    """
+    spark, done = store.spark, store.published_batch(batch)
+    if done is None:
+        outcomes, report = (f"{store.root}/_{name}/{uuid.uuid4().hex}" for name in ("outcomes", "reports"))
+        # Written once, as every table and the report are built from them.
+        slot_outcomes(feed, slots, tables).write.parquet(outcomes)
+        final, counts = catch_up(feed, spark.read.parquet(outcomes), tables)
+        counts.write.parquet(report)
+        done = store.publish(final, batch, info={"report": report})
+    return spark.read.parquet(done["info"]["report"])
+
+
 @dataclass
 class SliceResult:
     """What one run of the change job did."""

@@ -2,15 +2,11 @@
 
 Parquet has no transactions, and overwriting a table that is being read
 deletes its data first.  So every batch writes each changed table to a new
-version folder, and only then writes one small manifest naming the version
-folder of every table.  Readers follow the newest manifest.  A batch that
-dies before its manifest leaves folders nobody reads; a retry writes them
-again.  Manifests also record the batch key (a landing slice, a run date, a
-stream batch id), so a batch that was already published is recognised and
-not applied twice.  One writer per store is assumed.
-
-Each table is split into folders by the hash of its key, and a batch writes
-new versions of only those folders that its rows fall into.
+folder, and only then one small pointer file that names the current folder of
+every table.  Readers follow the newest pointer.  A batch that dies before
+leaves folders nobody reads; a retry writes them again.  Pointers also record
+the batch (such as a landing slice), so one that was already published is
+recognised and not applied twice.  One writer per store is assumed.
 
 File system calls go through Hadoop's ``FileSystem`` of the session, so the
 same code works on local disk, HDFS or an object store.
@@ -20,20 +16,17 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator, Mapping, Sequence
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.operators.merge import all_present, replay_upserts
+from lakegate.operators.merge import replay_upserts, upsert
 from lakegate.session import side_by_side
 
 MANIFESTS = "_published"
 # Column ordering several batches that are published at once.
 ORDER = "_batch_order"
-# Folder groups besides the numbered buckets: a table that is not split yet, and rows without a whole key.
-WHOLE, LOOSE = "whole", "-1"
 
 
 class Fs:
@@ -90,61 +83,69 @@ class Fs:
 
 
 class VersionedStore:
-    """Tables published together as numbered versions under one folder.
+    """Tables published together as numbered versions under one folder."""
 
-    A table is a set of folders, one per bucket of its keys' hashes, and one
-    bucket of rows without a whole key, which upserts only ever add to.  An
-    upsert rewrites the buckets that its rows fall into; one that touches
-    every bucket rewrites the table.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 32):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = Fs(spark)
-        self.buckets = buckets
 
     def _names(self) -> list[str]:
-        """Manifest names, oldest first: ``<version>.<batch>.json``."""
+        """Pointer file names, oldest first: ``<version>.<batch>.json``."""
         return [n for n in self.fs.list(f"{self.root}/{MANIFESTS}") if n.endswith(".json") and not n.startswith(".")]
 
-    def _manifest(self, name: str) -> dict:
+    def _pointer(self, name: str) -> dict:
         return json.loads(self.fs.read_text(f"{self.root}/{MANIFESTS}/{name}"))
 
     def latest(self) -> dict | None:
-        names = self._names()
-        return self._manifest(names[-1]) if names else None
+        return next(self.versions(), None)
+
+    def versions(self) -> Iterator[dict]:
+        """What was published, newest first."""
+        return map(self._pointer, reversed(self._names()))
 
     def published_batch(self, batch: str) -> dict | None:
-        """The manifest that published ``batch``, if any."""
+        """What was published as ``batch``, if anything."""
         found = [n for n in self._names() if n.split(".", 1)[1] == f"{batch}.json"]
-        return self._manifest(found[-1]) if found else None
+        return self._pointer(found[-1]) if found else None
 
     def initialise(self, tables: Mapping[str, str]) -> None:
         """Publish version 0 pointing at existing table folders (nothing is copied)."""
         if self.latest() is None:
-            start = {}
-            for name, path in tables.items():
-                rows = self.spark.read.parquet(path)
-                start[name] = {"columns": rows.columns, "folders": {WHOLE: [path]}, "rows": {WHOLE: rows.count()}}
+            start = {name: {"folder": path, "rows": self.spark.read.parquet(path).count()} for name, path in tables.items()}
             self._publish(0, start, "initial", {})
 
-    def _table(self, name: str) -> dict:
-        manifest = self.latest()
-        if manifest is None:
+    def _current(self) -> dict:
+        current = self.latest()
+        if current is None:
             raise ValueError(f"no published version under {self.root}")
-        return manifest["tables"][name]
+        return current
 
-    def folders(self, name: str) -> list[str]:
-        """The published folders of a table."""
-        return [path for paths in self._table(name)["folders"].values() for path in paths]
+    def folder(self, name: str) -> str:
+        """The published folder of a table."""
+        return self._current()["tables"][name]["folder"]
 
     def rows(self, name: str) -> int:
-        """The number of rows of a table, as counted when they were written."""
-        return sum(self._table(name)["rows"].values())
+        """The number of rows of a table, as counted while it was written."""
+        return self._current()["tables"][name]["rows"]
+
+    def read(self, name: str, version: dict | None = None) -> DataFrame:
+        """A table as last published, or as of another of the ``versions``."""
+        return self.spark.read.parquet((version or self._current())["tables"][name]["folder"])
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(*self.folders(name)).select(*self._table(name)["columns"])
+    def publish(self, tables: Mapping[str, DataFrame], batch: str, info: Mapping | None = None) -> dict:
+        """Write new versions of the given tables and publish them together; ``info`` is kept with them."""
+        current = self._current()
+        version = current["version"] + 1
+
+        def written(name: str) -> dict:
+            folder, counted = f"{self.root}/{name}/v={version:08d}", Observation()
+            rows = tables[name].observe(counted, F.count(F.lit(1)).alias("rows"))
+            rows.write.mode("overwrite").parquet(folder)
+            return {"folder": folder, "rows": counted.get["rows"]}
+
+        new = dict(zip(tables, side_by_side(written, tables), strict=True))
+        return self._publish(version, current["tables"] | new, batch, dict(info or {}))
 
     def publish_upserts(
         self,
@@ -153,65 +154,30 @@ class VersionedStore:
         batch: str,
         order: Column | None = None,
         info: Mapping | None = None,
+        onto: dict | None = None,
     ) -> dict:
-        """Publish delete-then-insert upserts of ``staged`` rows to all given tables with one manifest.
+        """Publish delete-then-insert upserts of ``staged`` rows to all given tables together.
 
         Each staged frame holds at most one row per non-null key for each
         value of ``order`` (an integer column ordering several batches
         published at once, such as landing slices; default one batch).
-        Columns are matched by name to the table's.  ``info`` is kept in the
-        manifest.
+        Columns are matched by name to the table's.  ``onto`` is the version
+        that the upserts start from, by default the last one.
         """
-        current = self.latest()
-        if current is None:
-            raise ValueError(f"no published version under {self.root}")
-        version, tables = current["version"] + 1, dict(current["tables"])
-
-        def upserted(name: str) -> dict:
-            return self._upserted(name, tables[name], staged[name], list(keys[name]), version, order)
-
-        tables |= zip(staged, side_by_side(upserted, staged), strict=True)
-        return self._publish(version, tables, batch, dict(info or {}))
-
-    def _upserted(self, name, table: dict, staged: DataFrame, keys: list[str], version: int, order: Column | None) -> dict:
-        columns, folders, counts = table["columns"], dict(table["folders"]), dict(table["rows"])
-        bucket = F.when(all_present(keys), F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int")).otherwise(int(LOOSE))
-        at = f"{self.root}/{name}/staged-{version:08d}"
-        tagged = staged.withColumns({ORDER: order if order is not None else F.lit(0), "bucket": bucket})
-        tagged.select(*columns, ORDER, "bucket").hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(at)
-        touched = [n.removeprefix("bucket=") for n in self.fs.list(at) if n.startswith("bucket=")]
-        if not touched:
-            return table
-        rows = self.spark.read.parquet(at)
-        if WHOLE in folders:  # the first upsert splits the table
-            old = [p for paths in folders.values() for p in paths]
-            folders, counts = {}, {}
-        else:
-            old = [p for b in touched if b != LOOSE for p in folders.get(b, [])]
-            if LOOSE in touched:
-                folders[LOOSE] = [*folders.get(LOOSE, []), f"{at}/bucket={LOOSE}"]
-                counts[LOOSE] = counts.get(LOOSE, 0) + rows.where(F.col("bucket") == int(LOOSE)).count()
-                rows = rows.where(F.col("bucket") != int(LOOSE))
-        base = self.spark.read.parquet(*old).select(*columns) if old else rows.select(*columns).limit(0)
-        target = f"{self.root}/{name}/v={version:08d}"
-        after = replay_upserts(base, rows.select(*columns, ORDER), keys, ORDER).withColumn("bucket", bucket)
-        after.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
-        written = [n.removeprefix("bucket=") for n in self.fs.list(target) if n.startswith("bucket=")]
-        folders |= {b: [f"{target}/bucket={b}"] for b in written}
-        if written:
-            by_bucket = self.spark.read.parquet(target).groupBy("bucket").count().collect()
-            counts |= {str(r["bucket"]): r["count"] for r in by_bucket}
-        return {"columns": columns, "folders": folders, "rows": counts}
-
-    def publish_nothing(self, batch: str, info: Mapping | None = None) -> dict:
-        """Record a batch that changes no table."""
-        current = self.latest()
-        return self._publish(current["version"] + 1, current["tables"], batch, dict(info or {}))
+
+        def upserted(name: str) -> DataFrame:
+            base = self.read(name, onto)
+            if order is None:
+                return upsert(base, staged[name], list(keys[name]))
+            rows = staged[name].withColumn(ORDER, order)
+            return replay_upserts(base, rows.select(*base.columns, ORDER), list(keys[name]), ORDER)
+
+        return self.publish({name: upserted(name) for name in staged}, batch, info)
 
     def _publish(self, version: int, tables: dict, batch: str, info: dict) -> dict:
-        manifest = {"version": version, "tables": tables, "batch": batch, "info": info}
-        self.fs.write_text(f"{self.root}/{MANIFESTS}/{version:08d}.{batch}.json", json.dumps(manifest, sort_keys=True))
-        return manifest
+        pointer = {"version": version, "tables": tables, "batch": batch, "info": info}
+        self.fs.write_text(f"{self.root}/{MANIFESTS}/{version:08d}.{batch}.json", json.dumps(pointer, sort_keys=True))
+        return pointer
 
 
 class PublishedFolders:

@@ -15,9 +15,10 @@ work on whole landing slices (:class:`WholeSlices`).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegate.functions.time import slot_hour, slot_order, slot_start, whole_seconds_between
@@ -166,17 +167,21 @@ def _split(rows: DataFrame, tables: Sequence[MergedTable]) -> dict[str, DataFram
 
 
 class WholeSlices:
-    """foreachBatch sink that holds landed rows until their slice is complete, and hands slices on in order.
+    """foreachBatch sink that keeps landed rows by slice and judges every slice whole.
 
     Tables may land at different times, so a micro-batch can hold part of a
     slice.  A table's files land slice by slice; a slice is therefore complete
     once every table has landed a row of a later one.  The last slices, which
     no later one follows, are complete when the landing window ends:
-    ``close`` hands them on.
+    ``close`` judges them.
 
-    ``landed`` keeps the rows and belongs to one checkpoint: a new checkpoint
-    reads all files again and needs a new folder.  Subclasses say which slice
-    was done last and do the next ones.
+    A slice that holds more changes than when it was judged, because some
+    landed late or the window was closed too early, is judged again.  So the
+    results are those of all that has landed, in whatever order it came.
+
+    ``landed`` keeps the rows, in folders by landing day, and belongs to the results:
+    it stays when a new checkpoint reads all files again, which changes nothing.
+    Subclasses remember how many changes each judged slice had.
     """
 
     def __init__(self, spark: SparkSession, landed: str, tables: Sequence[MergedTable]):
@@ -184,42 +189,63 @@ class WholeSlices:
         self.landed = landed.rstrip("/")
         self.tables = list(tables)
 
-    def done(self) -> tuple | None:
-        """The last slice done, as (run_date, run_hour)."""
+    def judged(self) -> DataFrame | None:
+        """Every slice judged so far, with the number of changes it ``landed`` with."""
         raise NotImplementedError
 
-    def apply(self, rows: DataFrame, slots: DataFrame, last: tuple) -> None:
-        """Do all slices of ``slots``, the last of which is ``last``."""
+    def judge(self, slots: Sequence[tuple]) -> None:
+        """Judge some slices, in ascending order, for the first time or again."""
         raise NotImplementedError
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.landed}/batch={batch_id}")
-        waiting = self._waiting()
-        newest = {r[0]: tuple(r[1]) for r in waiting.groupBy("table_name").agg(F.max(F.struct(*SLICE))).collect()}
-        if len(newest) == len(self.tables):
-            first_open = min(newest.values())
-            self._hand_on(waiting.where(F.struct(*SLICE) < self._slice(first_open)))
+        path = f"{self.landed}/batch={batch_id}"
+        batch.hint("rebalance", SLICE[0]).write.mode("overwrite").partitionBy(SLICE[0]).parquet(path)
+        if any(name.startswith(SLICE[0]) for name in Fs(self.spark).list(path)):
+            self._judge_grown(self.spark.read.parquet(path).agg(F.min(SLICE[0])).first()[0], closing=False)
 
     def close(self) -> None:
-        """The landing window has ended: do every slice that still waits."""
+        """The landing window has ended: judge every slice that still waits."""
         if Fs(self.spark).exists(self.landed):
-            self._hand_on(self._waiting())
+            self._judge_grown(None, closing=True)
+
+    def rows(self, first_day: dt.date | None = None) -> DataFrame:
+        """All rows landed so far, or those of slices from one day on."""
+        rows = self.spark.read.parquet(self.landed)
+        return rows if first_day is None else rows.where(F.col(SLICE[0]) >= F.lit(first_day))
+
+    def _judge_grown(self, first_day: dt.date | None, closing: bool) -> None:
+        judged = self.judged()
+        last = judged.agg(F.max(F.struct(*SLICE))).first()[0] if judged is not None else None
+        if last is None:
+            first_day = None
+        else:
+            first_day = min(first_day or last[0], last[0])
+        rows = self.rows(first_day)
+        counts = rows.groupBy(*SLICE).agg(
+            F.count_distinct("table_name", "change_seq").alias("changes"),
+            *[F.count_if(F.col("table_name") == t.name).alias(t.name) for t in self.tables],
+        )
+        if judged is not None:
+            counts = counts.join(judged.select(*SLICE, "landed"), list(SLICE), "left")
+        else:
+            counts = counts.withColumn("landed", F.lit(None))
+        # One row per slice since the first one that a batch touched.
+        slices = {tuple(r[:2]): r for r in counts.collect()}
+        newest = [max((s for s, r in slices.items() if r[t.name]), default=None) for t in self.tables]
+        grown = sorted(s for s, r in slices.items() if r["changes"] > (r["landed"] or 0))
+        if not closing:
+            first_open = None if None in newest else min(newest)
+            grown = [s for s in grown if last and s <= tuple(last) or first_open and s < first_open]
+        if grown:
+            self.judge(grown)
+
 
-    @staticmethod
-    def _slice(at: tuple) -> Column:
-        return F.struct(F.lit(at[0]).cast("date").alias(SLICE[0]), F.lit(at[1]).cast("int").alias(SLICE[1]))
+def _of(slots: Sequence[tuple], spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(slots, "run_date date, run_hour int")
 
-    def _waiting(self) -> DataFrame:
-        rows, done = self.spark.read.parquet(self.landed), self.done()
-        if done is None:
-            return rows
-        return rows.where((F.col("run_date") >= F.lit(done[0]).cast("date")) & (F.struct(*SLICE) > self._slice(done)))
 
-    def _hand_on(self, rows: DataFrame) -> None:
-        slots = rows.select(*SLICE).distinct()
-        last = slots.agg(F.max(F.struct(*SLICE))).first()[0]
-        if last is not None:
-            self.apply(rows, slots, tuple(last))
+def _landed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*SLICE).agg(F.count_distinct("table_name", "change_seq").alias("landed"))
 
 
 class GateReporter(WholeSlices):
@@ -229,16 +255,16 @@ class GateReporter(WholeSlices):
         super().__init__(spark, landed, [t for t in tables if t.checked])
         self.log = log
 
-    def done(self) -> tuple | None:
-        known = self.log.read(self.spark, list(SLICE))
-        last = known.agg(F.max(F.struct(*SLICE))).first()[0] if known is not None else None
-        return tuple(last) if last else None
+    def judged(self) -> DataFrame | None:
+        return self.log.read(self.spark, list(SLICE))
 
-    def apply(self, rows: DataFrame, slots: DataFrame, last: tuple) -> None:
+    def judge(self, slots: Sequence[tuple]) -> None:
+        wanted = _of(slots, self.spark)
+        rows = self.rows(slots[0][0]).join(F.broadcast(wanted), list(SLICE), "left_semi")
         changes = _split(rows, self.tables)
         staged = {t.name: stage_slices(changes[t.name], t) for t in self.tables}
-        gate = first_failure(quality_gate(staged, self.tables, within=SLICE, batches=slots), SLICE)
-        counts = slots
+        gate = first_failure(quality_gate(staged, self.tables, within=SLICE, batches=wanted), SLICE)
+        counts = _landed(rows)
         for t in self.tables:
             n = staged[t.name].groupBy(*SLICE).agg(F.count(F.lit(1)).alias(f"{t.name}_rows"))
             counts = counts.join(n, list(SLICE), "left")
@@ -248,47 +274,70 @@ class GateReporter(WholeSlices):
             (F.col("failed_checks") == 0).alias("passed"),
             F.col("failed_checks").cast("int"),
             F.col("first_failed_order").cast("int"),
+            "landed",
         )
-        self.log(report, batch_name(*last))
+        self.log(report, len(Fs(self.spark).list(self.log.path)))
 
 
 class ChangeApplier(WholeSlices):
     """Drift check, staging, gate and upsert of every landing slice, in ascending order.
 
     The staged rows of all applied slices are published for all tables
-    together, with one manifest named after the last slice.  Publishing goes
-    by slice, not by the stream's own batch numbers: a retried batch or a new
-    checkpoint on an existing store goes on after the last slice published.
+    together, and the outcome of every slice with them.  A slice that is
+    judged again takes the tables back to their version before it; it and all
+    later slices are then applied anew, as if everything had landed in time.
     """
 
-    def __init__(
-        self,
-        store: VersionedStore,
-        snapshots: DataFrame,
-        landed: str,
-        reports: UpdateLog,
-        tables: Sequence[MergedTable] = MERGED_TABLES,
-    ):
+    def __init__(self, store: VersionedStore, snapshots: DataFrame, landed: str, tables: Sequence[MergedTable] = MERGED_TABLES):
         super().__init__(store.spark, landed, tables)
         self.store = store
         self.snapshots = snapshots
-        self.reports = reports
 
-    def done(self) -> tuple | None:
-        last = (self.store.latest() or {"info": {}})["info"].get("last_slice")
-        return (dt.date.fromisoformat(last[0]), last[1]) if last else None
-
-    def apply(self, rows: DataFrame, slots: DataFrame, last: tuple) -> None:
+    def judged(self) -> DataFrame | None:
+        """Every slice's status, first failure, staged rows and landed changes."""
+        path = (self.store.latest() or {"info": {}})["info"].get("outcomes")
+        return self.spark.read.parquet(path) if path else None
+
+    def _version_before(self, slot: tuple) -> tuple[dict, tuple | None]:
+        """The newest version with all slices before ``slot`` as they are now judged, and its last slice."""
+        for version in self.store.versions():
+            span = version["info"].get("slices")
+            if not span:
+                return version, None
+            first, last = ((dt.date.fromisoformat(d), h) for d, h in span)
+            if last < slot:
+                return version, last
+            slot = min(slot, first)
+        raise ValueError(f"no published version under {self.store.root}")
+
+    def judge(self, slots: Sequence[tuple]) -> None:
+        known = self.judged()
+        base, last = self._version_before(slots[0])
+        rows = self.rows(last[0] if last else None)
+        again = known.select(*SLICE) if known is not None else _of([], self.spark)
+        wanted = again.union(_of(slots, self.spark)).distinct()
+        if last:
+            wanted = wanted.where(F.struct(*SLICE) > F.struct(F.lit(last[0]).alias(SLICE[0]), F.lit(last[1]).alias(SLICE[1])))
+        rows = rows.join(F.broadcast(wanted), list(SLICE), "left_semi")
         feed = ChangeFeed(changes=_split(rows, self.tables), snapshots=self.snapshots)
-        staged, name = staged_all(feed, self.tables), batch_name(*last)
-        self.reports(slot_outcomes(feed, slots, self.tables, staged, use_health=False, with_counts=True), name)
+        staged = staged_all(feed, self.tables)
+        outcomes = slot_outcomes(feed, wanted, self.tables, staged, use_health=False, with_counts=True)
+        outcomes = outcomes.join(_landed(rows), list(SLICE))
+        if known is not None:
+            outcomes = outcomes.unionByName(known.join(F.broadcast(wanted), list(SLICE), "left_anti"))
+        path = f"{self.store.root}/_outcomes/v={base['version']}-{uuid.uuid4().hex}"
+        outcomes.write.parquet(path)
         # The written outcomes decide, so that they are worked out once for all tables.
-        outcomes = self.spark.read.parquet(f"{self.reports.path}/batch_id={name}")
-        applied = outcomes.where(F.col("status") == "succeeded").select(*SLICE)
-        staged = {t: rows.join(applied, list(SLICE), "left_semi") for t, rows in staged.items()}
-        keys = {t.name: t.keys for t in self.tables}
-        order = slot_order(F.col("run_date"), F.col("run_hour"))
-        self.store.publish_upserts(staged, keys, name, order, info={"last_slice": [last[0].isoformat(), last[1]]})
+        applied = self.spark.read.parquet(path).where(F.col("status") == "succeeded").select(*SLICE)
+        span = wanted.agg(F.min(F.struct(*SLICE)), F.max(F.struct(*SLICE))).first()
+        self.store.publish_upserts(
+            {t: df.join(applied, list(SLICE), "left_semi") for t, df in staged.items()},
+            {t.name: t.keys for t in self.tables},
+            batch_name(*span[1]),
+            slot_order(F.col("run_date"), F.col("run_hour")),
+            info={"slices": [[d.isoformat(), h] for d, h in span], "outcomes": path},
+            onto=base,
+        )
 
 
 def drain(

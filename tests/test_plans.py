@@ -149,10 +149,10 @@ def test_failed_gate_changes_no_table(spark):
     bad = outcomes.where((F.col("status") == "failed") & (F.col("first_failure") != "health")).first()
     store = VersionedStore(spark, _scratch())
     store.initialise(feed.production_paths)
-    before = {name: store.folders(name) for name in feed.production_paths}
+    before = {name: store.folder(name) for name in feed.production_paths}
     result = run_slice(spark, feed, store, bad["run_date"], bad["run_hour"])
     assert result.status == "failed" and result.first_failure == bad["first_failure"]
-    assert {name: store.folders(name) for name in before} == before
+    assert {name: store.folder(name) for name in before} == before
     assert len(result.gate) == 9
     name = f"{result.run_date.isoformat()}_{result.run_hour:02d}.json"
     report = json.loads(store.fs.read_text(f"{store.root}/_reports/{name}"))
@@ -160,7 +160,7 @@ def test_failed_gate_changes_no_table(spark):
     assert len(report["gate"]) == 9
 
 
-def test_store_upserts_read_like_sequential_upserts_and_rewrite_only_their_buckets(spark):
+def test_store_upserts_read_like_sequential_upserts(spark):
     # Made-up rows: key k, value v; a null key and a key repeated in the base.
     schema = "k string, v int"
     root = _scratch()
@@ -171,15 +171,12 @@ def test_store_upserts_read_like_sequential_upserts_and_rewrite_only_their_bucke
     store.initialise({"t": f"{root}/base"})
     expected = spark.read.parquet(f"{root}/base")
     for i, rows in enumerate(batches):
-        before = set(store.folders("t"))
         staged = spark.createDataFrame(rows, schema)
         store.publish_upserts({"t": staged}, {"t": ["k"]}, f"n{i}")
         expected = upsert(expected, staged, ["k"])
         assert store.read("t").columns == ["k", "v"]
         assert normalise(store.read("t").collect()) == normalise(expected.collect())
         assert store.rows("t") == expected.count()
-        if i:
-            assert len(set(store.folders("t")) - before) <= len(rows)
     assert store.published_batch("n3")["version"] == 4 and store.published_batch("n9") is None
 
 

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from lakegate.jobs import cdc
-from lakegate.plans.cdc import catch_up, run_slice, slot_outcomes
+from lakegate.plans.cdc import run_catch_up, run_slice, slot_outcomes
 from lakegate.functions.time import slot_calendar
 from lakegate.plans.store import VersionedStore
 from lakegate.session import work_folder
@@ -92,7 +92,7 @@ def test_full_gate_replay(spark, folder):
 def test_catch_up_leaves_newer_rows_alone(spark):
     root = data_dir("sf0.01")
     sim, feed = Feed(spark, root), load_feed(spark, root)
-    outcomes = slot_outcomes(feed, slot_calendar(spark, "2025-06-01", 60)).cache()
+    slots = slot_calendar(spark, "2025-06-01", 60)
     merged = {t.name: {} for t in MERGED_TABLES}
     want = {}
 
@@ -105,7 +105,7 @@ def test_catch_up_leaves_newer_rows_alone(spark):
             if late:
                 want[*slot, t.name] = ("succeeded", len(kept), len(staged) - len(kept))
 
-    rows = sorted(outcomes.collect(), key=lambda r: r[:2])
+    rows = sorted(slot_outcomes(feed, slots).collect(), key=lambda r: r[:2])
     for r in rows:
         if r["status"] == "succeeded":
             merge(r[:2], False)
@@ -115,9 +115,14 @@ def test_catch_up_leaves_newer_rows_alone(spark):
                 merge(r[:2], True)
             else:
                 want.update({(*r[:2], t.name): ("failed", 0, 0) for t in MERGED_TABLES})
-    final, report = catch_up(feed, outcomes)
+    store = VersionedStore(spark, work_folder(spark, "catch-up"))
+    store.initialise(feed.production_paths)
+    run_catch_up(store, feed, slots, "june")
+    # A restart finds the run published and merges nothing again.
+    report = run_catch_up(store, feed, slots, "june")
+    assert store.latest()["version"] == 1
     for t in MERGED_TABLES:
-        assert_same_rows(final[t.name].select(*t.columns).collect(), sim.production[t.name])
+        assert_same_rows(store.read(t.name).select(*t.columns).collect(), sim.production[t.name])
     assert {(*r[:2], r["table_name"]): (r["status"], r["merged"], r["older"]) for r in report.collect()} == want
     assert any(older for _, _, older in want.values())
 

@@ -96,8 +96,8 @@ def test_slices_landing_table_by_table_are_gated_and_applied_whole(spark):
 
     def run(checkpoint, close=False):
         stream = envelope({t.name: watch(spark, f"{landing}/{t.name}", change_ddl(t)) for t in MERGED_TABLES})
-        applier = ChangeApplier(store, feed.snapshots, f"{work}/{checkpoint}/landed", UpdateLog(f"{work}/reports"))
-        reporter = GateReporter(spark, f"{work}/{checkpoint}/gate", UpdateLog(f"{work}/gate"))
+        applier = ChangeApplier(store, feed.snapshots, f"{work}/landed")
+        reporter = GateReporter(spark, f"{work}/landed-gate", UpdateLog(f"{work}/gate"))
 
         def both(batch, batch_id):
             applier(batch, batch_id)
@@ -117,7 +117,7 @@ def test_slices_landing_table_by_table_are_gated_and_applied_whole(spark):
     run("a")
     changes["subscription_changes"].write.mode("append").parquet(f"{landing}/subscription_changes")
     run("a")
-    # A new checkpoint on the same store reads everything again and goes on after the last slice.
+    # A new checkpoint on the same store reads everything again and judges only what waits.
     run("b", close=True)
 
     slices = changes["customer_events"].select(*SLICE)
@@ -131,3 +131,41 @@ def test_slices_landing_table_by_table_are_gated_and_applied_whole(spark):
     checked = changes["customer_events"].select(*SLICE).union(changes["customer_profile"].select(*SLICE)).distinct()
     assert gated.count() == checked.count()
     assert gated.where("customer_profile_rows > 0").count() == changes["customer_profile"].select(*SLICE).distinct().count()
+
+
+def test_rows_of_closed_slices_are_applied_as_if_they_had_landed_in_time(spark):
+    feed = load_feed(spark, data_dir("sf0.001"))
+    feed.changes = {t: df.where(F.col("run_date") < "2025-06-05") for t, df in feed.changes.items()}
+    landing, work = _scratch(), _scratch()
+    store = VersionedStore(spark, f"{work}/store")
+    store.initialise(feed.production_paths)
+    # Every fifth change of the first days lands after its slice; the last day lands last.
+    late, last_day = F.col("change_seq") % 5 == 0, F.col("run_date") >= "2025-06-04"
+    parts = {"a": ~late & ~last_day, "b": late & (F.col("run_date") == "2025-06-02"), "c": last_day, "d": late & (F.col("run_date") != "2025-06-02")}
+
+    def land(part):
+        for t, df in feed.changes.items():
+            df.where(parts[part]).write.parquet(f"{landing}/{t}/{part}")
+        # A new applier each time, as after a restart.
+        applier = ChangeApplier(store, feed.snapshots, f"{work}/landed")
+        drain(envelope({t.name: watch(spark, f"{landing}/{t.name}/*", change_ddl(t)) for t in MERGED_TABLES}), applier, f"{work}/ck")
+        return applier
+
+    land("a").close()  # the window is closed before all has landed
+    early = store.latest()["version"]
+    land("b")
+    assert store.latest()["version"] == early + 1
+    land("c").close()
+    applier = land("d")
+    version = store.latest()["version"]
+    applier.close()
+    assert store.latest()["version"] == version
+
+    slices = None
+    for df in feed.changes.values():
+        slices = df.select(*SLICE) if slices is None else slices.union(df.select(*SLICE))
+    final, outcomes = replay(feed, slices.distinct(), use_health=False)
+    for name, rows in final.items():
+        assert normalise(store.read(name).collect()) == normalise(rows.collect())
+    columns = ["run_date", "run_hour", "status", "first_failure", "failed_table"]
+    assert normalise(applier.judged().select(*columns).collect()) == normalise(outcomes.select(*columns).collect())
