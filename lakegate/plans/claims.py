@@ -2,8 +2,9 @@
 
 Layout under one lake folder (all Parquet, partitioned by date):
 
-* ``bronze/source_system=<s>/run_date=<d>/`` landed rows, with a ``_SUCCESS``
-  marker inside each complete partition;
+* ``bronze/system=<s>/run_date=<d>/`` landed rows, with a ``_SUCCESS`` marker
+  inside each complete partition (rows keep their ``source_system`` as well, as
+  a folder can't tell an empty name from a missing one);
 * ``silver/run_date=<d>/`` and ``gold/run_date=<d>/``;
 * ``fact/rows/load=<l>/partition_date=<d>/`` the typed fact rows of one load, and
   ``fact/files/load=<l>`` the files they came from, which is the load ledger.
@@ -100,7 +101,7 @@ def load_metrics(fact: DataFrame) -> DataFrame:
     )
 
 
-def _append_once(spark: SparkSession, lake: ClaimsLake, rows: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+def append_once(spark: SparkSession, lake: ClaimsLake, rows: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
     """Append typed rows whose file is not in the ledger yet; returns the ledger before."""
     loads = PublishedFolders(spark, lake.path("fact"))
     ledger = loads.read("files", LEDGER_DDL).where(F.col("partition_date").isin(list(dates)))
@@ -154,7 +155,7 @@ def run_days(
     counts = lake.path(f"file_counts/{uuid.uuid4().hex}")
     count_files(silver).write.parquet(counts)
     fact, report, files = decide_days(spark.read.parquet(counts), gold, listing, dates_df, max_drop)
-    before = _append_once(spark, lake, fact, dates).select(
+    before = append_once(spark, lake, fact, dates).select(
         F.col("partition_date").alias("run_date"), "source_system", F.col("source_file").alias("file_name"),
     )
     write_partitions(_with_earlier_loads(files, before), lake.path("file_reports"), ["run_date"])
@@ -236,7 +237,7 @@ def load_files(
     good = report.where(F.col("status") == "loaded").select(*FILE_KEY)
     rows = stage.join(good, list(FILE_KEY), "left_semi")
     typed = typed_projection(rows.withColumn("source_file", F.col("file_name")), F.lit(d), carry=LEDGER)
-    ledger = _append_once(spark, lake, typed, [d])
+    ledger = append_once(spark, lake, typed, [d])
     before = ledger.select(
         F.col("partition_date").alias("run_date"), "source_system", F.col("source_file").alias("file_name")
     )
@@ -300,16 +301,16 @@ def ingest_days(
     """
     dates = [as_date(d) for d in dates]
     rows = source.where(F.col("run_date").isin(dates)).select(*BRONZE_COLUMNS)
-    landed = {tuple(r) for r in rows.select("run_date", "source_system").distinct().collect()}
+    landed = {(d, system or None) for d, system in rows.select("run_date", "source_system").distinct().collect()}
     results = {d: ("skipped", 0) for d in dates}
     present = sorted({d for d, _ in landed})
     if not present:
         return results
     for folder, part in _date_folders(spark, lake, present).items():
         if part not in landed:
-            empty = spark.createDataFrame([], BRONZE_DDL).drop("source_system", "run_date")
+            empty = spark.createDataFrame([], BRONZE_DDL).drop("run_date")
             empty.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
-    write_partitions(rows, lake.path("bronze"), ["source_system", "run_date"])
+    write_partitions(rows.withColumn("system", F.col("source_system")), lake.path("bronze"), ["system", "run_date"])
     checks = read_layer(spark, lake, "bronze", present).groupBy("run_date").agg(
         F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(f"no_{c}") for c in null_checked]
     )
@@ -327,8 +328,8 @@ def _date_folders(spark: SparkSession, lake: ClaimsLake, dates: Sequence[dt.date
     fs, path = Fs(spark), lake.path("bronze")
     found = {}
     for part in fs.list(path):
-        if part.startswith("source_system="):
-            name = unquote(part.removeprefix("source_system="))
+        if part.startswith("system="):
+            name = unquote(part.removeprefix("system="))
             days = set(fs.list(f"{path}/{part}"))
             for d in dates:
                 if f"run_date={d.isoformat()}" in days:

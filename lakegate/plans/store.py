@@ -52,6 +52,14 @@ class Fs:
             return []
         return sorted(s.getPath().getName() for s in self._fs(p).listStatus(self._path(p)))
 
+    def files(self, p: str) -> Iterator[tuple[str, int]]:
+        """Paths below a folder, as ``folder/.../name`` relative to it, and sizes of all files, hidden ones included."""
+        root = self._fs(p).makeQualified(self._path(p)).toUri().getPath().rstrip("/")
+        found = self._fs(p).listFiles(self._path(p), True)
+        while found.hasNext():
+            status = found.next()
+            yield status.getPath().toUri().getPath().removeprefix(f"{root}/"), status.getLen()
+
     def write_text(self, p: str, text: str) -> None:
         """Write a small file atomically: write a hidden sibling, then rename."""
         path = self._path(p)

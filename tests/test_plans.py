@@ -106,11 +106,11 @@ def test_bronze_ingest_marks_each_partition_after_writing(spark):
     d = source.agg(F.min("run_date")).first()[0]
     assert plan.ingest_bronze(spark, lake, source, d) == "succeeded"
     fs = Fs(spark)
-    parts = [p for p in fs.list(lake.path("bronze")) if p.startswith("source_system=")]
+    parts = [p for p in fs.list(lake.path("bronze")) if p.startswith("system=")]
     assert parts and all(fs.exists(f"{lake.path('bronze')}/{p}/run_date={d}/_SUCCESS") for p in parts)
     assert plan.bronze_partition(spark, lake, d).count() == source.where(F.col("run_date") == d).count()
     assert plan.ingest_bronze(spark, lake, source, dt.date(1999, 1, 1)) == "skipped"
-    assert not fs.exists(f"{lake.path('bronze')}/source_system={parts[0].split('=')[1]}/run_date=1999-01-01")
+    assert not fs.exists(f"{lake.path('bronze')}/system={parts[0].split('=')[1]}/run_date=1999-01-01")
 
 
 def test_ordered_slices_equal_the_set_based_replay_and_resume(spark):
