@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakegate.functions.time import slot_calendar, slot_start
+from lakegate.operators.anomalies import flag_anomalies
 from lakegate.operators.compaction import all_present, dedupe_changes, latest_per_key
 from lakegate.operators.guards import change_lag, feed_health as feed_health_op
 from lakegate.operators.guards import frame_drift, latest_checks
@@ -372,6 +373,28 @@ def duplicate_keys_by_slot(spark: SparkSession, root: str) -> DataFrame:
     return _per_table(feed, build).select("table_name", *SLICE, "changes", "duplicated_keys", "surplus_rows")
 
 
+def feed_anomalies(spark: SparkSession, root: str, first_day=FIRST_DAY, days: int = DAYS, late_seconds: int = 3600) -> DataFrame:
+    """Per table and slot, how many changes landed, how many late and with nulls, and whether that is out of the ordinary."""
+    feed = load_feed(spark, root)
+    slots = _slots(spark, first_day, days).select(*SLICE)
+
+    def build(t, changes):
+        late = F.unix_micros(F.col("landed_ts").cast("timestamp")) - F.unix_micros(F.col("commit_ts").cast("timestamp")) > late_seconds * 1_000_000
+        missing = F.exists(F.array(*[F.col(c).isNull() for c in changes.columns]), lambda x: x)
+        # A change that is delivered again counts once.
+        once = changes.groupBy(*SLICE, "change_seq").agg(F.max(late).alias("late"), F.max(missing).alias("missing"))
+        counts = once.groupBy(*SLICE).agg(
+            F.count(F.lit(1)).alias("n"), F.count_if("late").alias("late"), F.count_if("missing").alias("missing")
+        )
+        metrics = {"changes": F.coalesce("n", F.lit(0)).cast("double"), "late_share": F.col("late") / F.col("n"), "null_share": F.col("missing") / F.col("n")}
+        each = F.explode(F.array(*[F.struct(F.lit(name).alias("metric"), value.alias("value")) for name, value in metrics.items()]))
+        return slots.join(counts, list(SLICE), "left").select(*SLICE, each.alias("m")).select(*SLICE, "m.*")
+
+    least = F.when(F.col("metric") == "changes", 1.0).otherwise(0.01)
+    out = flag_anomalies(_per_table(feed, build), ["table_name", "metric", "run_hour"], least)
+    return out.select("table_name", *SLICE, "metric", "value", "baseline", "spread", "flagged")
+
+
 def slice_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per table and slice: rows landed, re-deliveries, keys, null-key changes, carried-in changes."""
     feed = load_feed(spark, root)

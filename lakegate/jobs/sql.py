@@ -530,6 +530,58 @@ FACT_LOAD = _typed(f"""(SELECT r.* FROM claim_records r WHERE r.run_date = DATE
 CLAIMS_DAILY_RUN = f"SELECT * FROM {FACT_TYPED} WHERE partition_date = DATE '{RUN_DATE}'"
 BRONZE_INGEST = f"SELECT * FROM claim_records WHERE run_date = DATE '{RUN_DATE}'"
 
+_SOUND = f"""(claim_amount IS NOT NULL AND claim_amount <> '' AND NOT {_BAD})"""
+CLAIMS_LOST_ROWS = f"""
+SELECT * FROM (
+  SELECT s.run_date, s.source_system, s.file_name, s.claim_id, s.member_id, s.claim_amount,
+    CASE WHEN st.status IS NULL THEN 'not_run' WHEN st.status <> 'succeeded' THEN st.status
+         WHEN s.claim_amount IS NULL OR s.claim_amount = '' THEN 'no_amount' WHEN f.bad THEN 'bad_file' END AS cause, s.sound
+  FROM (SELECT *, {_SOUND} AS sound FROM {SILVER}) s LEFT JOIN {_STATUS} st USING (run_date)
+  LEFT JOIN {_GOLD_FILES} f ON f.run_date = s.run_date AND f.source_system = s.source_system AND f.file_name = s.file_name)
+WHERE cause IS NOT NULL"""
+
+_RULES = {
+    "claim_id_present": "coalesce(claim_id, '') = ''",
+    "claim_amount_present": "coalesce(claim_amount, '') = ''",
+    "service_date_valid": f"service_date IS NOT NULL AND ({_SD}) IS NULL",
+    "claim_amount_valid": f"claim_amount IS NOT NULL AND ({_AMT}) IS NULL",
+    "loaded_at_valid": f"loaded_at IS NOT NULL AND ({_TS}) IS NULL",
+}
+CLAIMS_RULES_RUN = f"""
+WITH j AS (SELECT run_date, {", ".join(f"CAST({broken} AS INTEGER) AS {name}" for name, broken in _RULES.items())} FROM {SILVER}),
+k AS (SELECT *, {" + ".join(_RULES)} AS n FROM j)
+""" + "\nUNION ALL ".join(
+    f"""SELECT run_date, '{name}' AS rule, count(*) AS checked, CAST(sum({name}) AS BIGINT) AS broken,
+  count(*) FILTER (WHERE {name} = 1 AND n = 1) AS broken_alone, count(*) FILTER (WHERE n = 0) AS accepted FROM k GROUP BY run_date"""
+    for name in _RULES
+)
+
+PROVIDER_SHARED_MEMBERS = f"""
+WITH v AS (SELECT DISTINCT {_trim('member_id')} AS m, {_trim('provider_id')} AS p, {_SD} AS d FROM claim_records),
+w AS (SELECT * FROM v WHERE m <> '' AND p <> '' AND d IS NOT NULL)
+SELECT a.p AS provider_a, b.p AS provider_b, count(DISTINCT a.m) AS shared_members, count(*) AS visit_pairs,
+  count(*) FILTER (WHERE a.d < b.d) AS a_first, count(*) FILTER (WHERE a.d = b.d) AS same_day
+FROM w a JOIN w b ON a.m = b.m AND a.p < b.p AND abs(a.d - b.d) <= 30 GROUP BY ALL"""
+
+FEED_ANOMALIES = f"""
+WITH c AS ({" UNION ALL ".join(
+    f"""SELECT DISTINCT '{t}' AS table_name, run_date, run_hour, change_seq, landed_ts - commit_ts > INTERVAL 3600 SECOND AS late,
+      {" OR ".join(f"{c} IS NULL" for c in cols)} AS missing FROM {src}"""
+    for (t, src, _), cols in zip(_CHANGES, (EVENT_COLS, PROFILE_COLS, SUB_COLS), strict=True)
+)}),
+n AS (SELECT table_name, run_date, run_hour, count(*) AS n, avg(CAST(late AS INTEGER)) AS late, avg(CAST(missing AS INTEGER)) AS missing FROM c GROUP BY ALL),
+s AS (SELECT * FROM {SLOTS}, (VALUES ('customer_events'), ('customer_profile'), ('subscription_changes')) t(table_name)),
+v AS (SELECT table_name, run_date, run_hour, metric,
+        CASE metric WHEN 'changes' THEN coalesce(n, 0) WHEN 'late_share' THEN late ELSE missing END AS value,
+        CASE metric WHEN 'changes' THEN 1 ELSE 0.01 END AS least
+      FROM s LEFT JOIN n USING (table_name, run_date, run_hour), (VALUES ('changes'), ('late_share'), ('null_share')) m(metric)),
+h AS (SELECT v.*, (SELECT list(o.value) FROM v o WHERE o.table_name = v.table_name AND o.metric = v.metric AND o.run_hour = v.run_hour
+        AND o.run_date BETWEEN v.run_date - 14 AND v.run_date - 1 AND o.value IS NOT NULL) AS earlier FROM v),
+b AS (SELECT *, CASE WHEN len(earlier) >= 7 THEN list_median(earlier) END AS baseline FROM h),
+d AS (SELECT *, CASE WHEN baseline IS NOT NULL THEN greatest(list_median(list_transform(earlier, lambda x: abs(x - baseline))), least) END AS spread FROM b)
+SELECT table_name, run_date, run_hour, metric, CAST(value AS DOUBLE), baseline, spread,
+  coalesce(abs(value - baseline) > 5 * spread + 1e-9, false) AS flagged FROM d"""
+
 BY_QUERY = {
     "stage_events": STAGE_EVENTS,
     "stage_profiles": STAGE_PROFILES,
@@ -559,6 +611,10 @@ BY_QUERY = {
     "load_validation": LOAD_VALIDATION,
     "claims_source_to_fact": CLAIMS_SOURCE_TO_FACT,
     "claims_run_report": CLAIMS_RUN_REPORT,
+    "claims_lost_rows": CLAIMS_LOST_ROWS,
+    "claims_rules_run": CLAIMS_RULES_RUN,
+    "provider_shared_members": PROVIDER_SHARED_MEMBERS,
+    "feed_anomalies": FEED_ANOMALIES,
     "provider_daily_rollup": PROVIDER_DAILY_ROLLUP,
     "late_claim_share": LATE_CLAIM_SHARE,
     "claim_duplicate_keys": CLAIM_DUPLICATE_KEYS,

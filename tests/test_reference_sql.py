@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from lakegate.jobs import cdc, changelog, claims, sql, streams
+from lakegate.jobs import cdc, changelog, claim_studies, claims, sql, streams
 from tests.conftest import assert_same_rows, data_dir, duck_over
 
 JOBS = {}
-for module in (cdc, changelog, claims, streams):
+for module in (cdc, changelog, claims, claim_studies, streams):
     for name in sql.BY_QUERY:
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
