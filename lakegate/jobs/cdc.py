@@ -33,10 +33,11 @@ from lakegate.plans.cdc import (
     stage_slice,
     stage_slices,
     table_after,
+    undo_day,
 )
 from lakegate.plans.store import VersionedStore
 from lakegate.session import work_folder
-from lakegate.sources.tables import load_feed
+from lakegate.sources.tables import as_date, load_feed
 from lakegate.specs import (
     CUSTOMER_EVENTS,
     CUSTOMER_PROFILE,
@@ -49,6 +50,8 @@ from lakegate.specs import (
 # Time span of the feed: 60 days of four-hour slots.
 FIRST_DAY = dt.date(2025, 6, 1)
 DAYS = 60
+# Day whose merges are undone when no other is given.
+BAD_DAY = dt.date(2025, 6, 27)
 # Slice used when a job is run without one.
 DEFAULT_SLICE = (dt.date(2025, 6, 8), 12)
 
@@ -229,6 +232,17 @@ def cdc_catch_up_run(spark: SparkSession, root: str, first_day=FIRST_DAY, days:
     return store.read("customer_events")
 
 
+def cdc_day_undo(spark: SparkSession, root: str, day=BAD_DAY, first_day=FIRST_DAY, days: int = DAYS) -> DataFrame:
+    """customer_events after the replay, with one day's merges taken back out of production."""
+    feed = load_feed(spark, root)
+    store = VersionedStore(spark, work_folder(spark, "day-undo"))
+    store.initialise(feed.production_paths)
+    outcomes = _decided(spark, slot_outcomes(feed, _slots(spark, first_day, days)))
+    store.publish({t.name: table_after(feed, t, outcomes) for t in MERGED_TABLES}, "replay")
+    undo_day(store, feed, outcomes, day, f"undo-{as_date(day)}")
+    return store.read("customer_events")
+
+
 def production_log_reconcile(spark: SparkSession, root: str, first_day=FIRST_DAY, days: int = DAYS) -> DataFrame:
     """Keys whose latest landed change production does not hold after the replay, and what kept it out."""
     feed = load_feed(spark, root)

@@ -244,6 +244,51 @@ def run_catch_up(
     return spark.read.parquet(done["info"]["report"])
 
 
+def undo_day(
+    store: VersionedStore, feed: ChangeFeed, outcomes: DataFrame, day, batch: str, tables: Sequence[MergedTable] = MERGED_TABLES
+) -> DataFrame:
+    """Take the merges of one landing day out of the published tables, and keep what other slots brought.
+
+    ``outcomes`` are those of the replay that built the tables.  Only keys that
+    no later slot merged again change: they get back the rows that they had
+    before the day.  Rows with a null key part that the day added go.  All
+    tables are published together.  Returns per table the rows taken ``out``
+    and put ``back``; a day undone under the same ``batch`` is not undone again.
+    """
+    spark, done = store.spark, store.published_batch(batch)
+    if done is not None:
+        return spark.read.parquet(done["info"]["report"])
+    of_day, folder = F.col("run_date") == F.lit(as_date(day)), f"{store.root}/_undone/{uuid.uuid4().hex}"
+    ran = succeeded(outcomes)
+
+    def undone(t: MergedTable) -> tuple[DataFrame, DataFrame]:
+        keyed, keys, now = all_present(t.keys), list(t.keys), store.read(t.name).select(*t.columns)
+        staged = stage_slices(feed.changes[t.name], t).join(ran, list(SLICE), "left_semi")
+        last = staged.where(keyed).groupBy(*keys).agg(F.max("run_date").alias("run_date"))
+        last.where(of_day).select(*keys).write.parquet(f"{folder}/{t.name}/keys")
+        changed = spark.read.parquet(f"{folder}/{t.name}/keys")
+        loose = staged.where(~keyed & of_day).select(*t.columns)
+        before = _in_order(
+            feed.production[t.name].join(changed, keys, "left_semi"), staged.where(~of_day).join(changed, keys, "left_semi"), t
+        )
+        before.select(*t.columns).write.parquet(f"{folder}/{t.name}/rows")
+        back = spark.read.parquet(f"{folder}/{t.name}/rows")
+        rest = now.where(keyed).join(changed, keys, "left_anti").select(*t.columns)
+        # Rows without a whole key have no name, so equal ones are taken out one for one.
+        final = rest.unionByName(now.where(~keyed).exceptAll(loose)).unionByName(back)
+        out = now.join(changed, keys, "left_semi").select(F.lit(1).alias("out")).unionByName(loose.select(F.lit(1).alias("out")))
+        counts = out.agg(F.count(F.lit(1)).alias("out")).join(back.agg(F.count(F.lit(1)).alias("back")))
+        return final, counts.select(F.lit(t.name).alias("table_name"), "out", "back")
+
+    final, counts = zip(*side_by_side(undone, tables), strict=True)
+    report = counts[0]
+    for c in counts[1:]:
+        report = report.unionByName(c)
+    report.write.parquet(f"{folder}/report")
+    store.publish({t.name: df for t, df in zip(tables, final, strict=True)}, batch, info={"report": f"{folder}/report"})
+    return spark.read.parquet(f"{folder}/report")
+
+
 @dataclass
 class SliceResult:
     """What one run of the change job did."""

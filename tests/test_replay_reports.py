@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from lakegate.jobs import cdc
-from lakegate.plans.cdc import run_catch_up, run_slice, slot_outcomes
+from lakegate.plans.cdc import run_catch_up, run_slice, slot_outcomes, table_after, undo_day
 from lakegate.functions.time import slot_calendar
 from lakegate.plans.store import VersionedStore
 from lakegate.session import work_folder
@@ -127,6 +127,31 @@ def test_catch_up_leaves_newer_rows_alone(spark):
     assert any(older for _, _, older in want.values())
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_undoing_a_day_leaves_what_other_slots_brought(spark, folder):
+    root = data_dir(folder)
+    sim, feed = Feed(spark, root), load_feed(spark, root)
+    path = f"{work_folder(spark, 'outcomes')}/o"
+    slot_outcomes(feed, slot_calendar(spark, "2025-06-01", 60)).write.parquet(path)
+    outcomes = spark.read.parquet(path)
+    ran = sorted(r[:2] for r in outcomes.where("status = 'succeeded'").collect())
+    day = next(d for d in (dt.date(2025, 6, 20) + i * DAY for i in range(30)) if sum(s[0] == d for s in ran) > 1)
+    store = VersionedStore(spark, work_folder(spark, "undo"))
+    store.initialise(feed.production_paths)
+    store.publish({t.name: table_after(feed, t, outcomes) for t in MERGED_TABLES}, "replay")
+    rows = {t.name: store.rows(t.name) for t in MERGED_TABLES}
+    for _ in range(2):
+        report = {r["table_name"]: r for r in undo_day(store, feed, outcomes, day, "undo").collect()}
+    assert store.latest()["version"] == 2
+    for slot in ran:
+        if slot[0] != day:
+            for t in MERGED_TABLES:
+                sim.upsert(t, sim.staged(t, slot))
+    for t in MERGED_TABLES:
+        assert_same_rows(store.read(t.name).select(*t.columns).collect(), sim.production[t.name])
+        assert report[t.name]["out"] > 0 and rows[t.name] - report[t.name]["out"] + report[t.name]["back"] == store.rows(t.name)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_production_log_reconcile(spark, folder):
     root = data_dir(folder)
