@@ -1,22 +1,24 @@
-"""Exact removal of repeated byte strings, by hashes of windows.
+"""Exact removal of repeated byte strings, by a radix sort of suffixes to a fixed depth.
 
 ``strip_repeats`` removes every byte covered by a string of ``LENGTH`` bytes
 that also starts somewhere else in the corpus.  A suffix array would order
 all suffixes to their ends; for this only their first ``LENGTH`` bytes
-matter, and only groups of equal ones, so suffixes are grouped by hashes in two
-passes, and leave as soon as they are alone in their group:
-
-1. *First digit.*  The digit of a suffix is the ``DIGIT``-byte string with the
-   smallest hash among those inside its first ``LENGTH`` bytes.  Equal strings
-   have equal digits at equal places, and about 80 neighbouring suffixes share
-   one, so this pass sorts one short row per stretch of suffixes.  Stretches
-   whose digit occurs once in the corpus are done: nothing there repeats.
-2. *Remaining bytes.*  The bytes of the surviving stretches are sent to their
-   digit's group, where the suffixes are sorted by a 64-bit hash of their first
-   ``LENGTH`` bytes.  Equal neighbours are exactly the repeated windows.
+matter, and only groups of equal ones.  So suffixes are ordered digit by digit,
+a digit being the hash of ``DIGIT`` bytes, and leave as soon as they are alone
+in their group:
+
+1. *Distribution.*  A suffix goes to the group of the ``DIGIT``-byte string with
+   the smallest hash among those inside its first ``LENGTH`` bytes.  Equal strings
+   have equal ones at equal places, and about 80 neighbouring suffixes share
+   one, so this pass shuffles one short row per stretch of suffixes.  Stretches
+   whose string occurs once in the corpus are done: nothing there repeats.
+2. *Digits from the first on.*  The bytes of the surviving stretches are sent to
+   their group, where passes over the digits of the first ``LENGTH`` bytes, the
+   most significant first, split it further.  What is still together after the
+   last one is exactly a repeated window.
    Groups above ``GROUP_ROWS`` stretches, such as those of a passage in a
-   third of all documents, are instead counted one row per suffix, which
-   Spark combines before the shuffle and splits over tasks.
+   third of all documents, are instead counted one row per suffix, by one hash of
+   all its digits, which Spark combines before the shuffle and splits over tasks.
 
 Whole copies of a document are found by counting document hashes; one of
 each class takes part in the passes, and all of them are removed.
@@ -84,7 +86,7 @@ def strip_repeats(
         .mapInArrow(_stretch_bytes(length), "digit long, doc long, start long, bytes binary")
         .repartition("digit")
         .sortWithinPartitions("digit")
-        .mapInArrow(_equal_in_groups(length), "doc long, start long, end long")
+        .mapInArrow(_equal_in_groups(length, digit), "doc long, start long, end long")
     )
     suffixes = texts_of(live.where(F.col("n") > group_rows)).mapInArrow(
         _suffix_rows(length), "suffix long, digit long, doc long, start long"
@@ -194,33 +196,42 @@ def _stretch_batch(out: list[list]) -> pa.RecordBatch:
     )
 
 
-def _equal_in_groups(length: int):
-    """Order the suffixes of each digit's group, all of them in one task, and return the repeated ones as runs."""
+def radix_groups(digits: np.ndarray, at: np.ndarray, offsets: list[int]) -> np.ndarray:
+    """Which suffixes equal another one in all digits; the suffix at ``at[i]`` has the digits ``digits[at[i] + offsets]``.
+
+    Each pass orders the suffixes of every group by their next digit and
+    drops those that are alone then, so the last groups are the equal suffixes.
+    """
+    live, group = np.arange(len(at)), np.zeros(len(at), np.uint64)
+    for offset in offsets:
+        # One number for group and digit, so a pass is one sort.
+        key = rolling.mix(rolling.mix(group) + digits[at[live] + offset])
+        order = np.argsort(key)
+        key = key[order]
+        new = np.ones(len(key) + 1, bool)
+        new[1:-1] = key[1:] != key[:-1]
+        shared = ~(new[:-1] & new[1:])
+        live, group = live[order[shared]], np.cumsum(new[:-1], dtype=np.uint64)[shared]
+    return np.sort(live)
+
+
+def _equal_in_groups(length: int, digit: int):
+    """Order the suffixes of each first digit's group, all of them in one task, and return the repeated ones as runs."""
+    offsets = [*range(0, length - digit, digit), length - digit]
 
     def repeats(table: pa.Table) -> pa.RecordBatch:
         texts = table.column("bytes").combine_chunks().cast(pa.large_binary())
         _, ends, data = texts.buffers()
         ends = np.frombuffer(ends, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data, ends = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]], ends - ends[0]
-        # Hashes in pieces of about one slice; each piece starts and ends with a stretch.
+        digits = np.zeros(len(data), np.uint64)
+        for low in range(0, len(data), rolling.SLICE):
+            hashes = rolling.window_hashes(rolling.running_sums(data[low : low + rolling.SLICE + digit - 1]), digit)
+            digits[low : low + len(hashes)] = hashes
         counts = np.diff(ends) - length + 1
         owner = np.repeat(np.arange(len(counts)), counts)
-        before = np.cumsum(counts) - counts
-        place = np.arange(len(owner)) - before[owner]
-        keys = np.empty(len(owner), np.uint64)
-        row = 0
-        while row < len(counts):
-            stop = max(row + 1, int(np.searchsorted(ends, ends[row] + rolling.SLICE, "right")) - 1)
-            hashes = rolling.window_hashes(rolling.running_sums(data[ends[row] : ends[stop]]), length)
-            own = slice(before[row], before[stop - 1] + counts[stop - 1])
-            keys[own] = hashes[ends[owner[own]] - ends[row] + place[own]]
-            row = stop
-        order = np.argsort(keys, kind="stable")
-        same = keys[order[1:]] == keys[order[:-1]]
-        hit = np.zeros(len(keys), bool)
-        hit[order[1:][same]] = True
-        hit[order[:-1][same]] = True
-        at = np.flatnonzero(hit)
+        place = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+        at = radix_groups(digits, ends[owner] + place, offsets)
         new = np.ones(len(at), bool)
         new[1:] = (np.diff(at) != 1) | (np.diff(owner[at]) != 0)
         head = np.flatnonzero(new)
