@@ -1,15 +1,17 @@
-"""Near-copies of documents: word shingles with Jaccard similarity, found by MinHash LSH banding.
+"""Near-copies of documents: word shingles with Jaccard similarity, found by a MinHash LSH forest.
 
 Texts are sets of five-word shingles.  The join runs in these steps:
 
-1. *Signatures.*  ``TREES`` labels of up to ``DEPTH`` minimum hashes each.
+1. *Signatures.*  ``TREES`` labels of ``DEPTH`` minimum hashes each.
    Texts with equal word sequences form one class and go on as one row, so
    copies are never paired.
-2. *Bands.*  Texts that share a prefix of one of their labels meet in a node,
-   found by the prefix's hash.  All prefixes have the greatest length at which
-   two texts just at the threshold meet in some node with probability
-   ``recall``; it follows from these two numbers, not from the data.
-   Inside a node, texts whose signatures are plainly too different part again.
+2. *Forest.*  The labels of each tree are kept in order, so the texts below a
+   node of its prefix trie lie next to each other.  Texts meet where whole
+   labels match; there, texts whose signatures are plainly too different part
+   again.  From the weakest link that each text found follows the share of such
+   links that prefixes of this length find.  While it is below ``recall``, all
+   matched prefixes are shortened by one hash and texts meet again, which finds
+   the earlier links and more.
 3. *Exact verification.*  Texts connected by candidates are brought together
    with their whole shingle sets, and the Jaccard similarity of every two of
    them is computed exactly.  Links are counted where they are found and never
@@ -30,7 +32,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegate.llm import rolling
@@ -51,12 +53,9 @@ _SCALE = _rng.integers(0, 2**31, TREES * DEPTH, dtype=np.uint32) * np.uint32(2)
 _SHIFT = _rng.integers(0, 2**32, TREES * DEPTH, dtype=np.uint32)
 
 
-def prefix_depth(threshold: float, recall: float) -> int:
-    """The longest shared prefix at which two texts at the threshold still meet with probability ``recall``."""
-    depth = DEPTH
-    while depth > 1 and 1 - (1 - threshold**depth) ** TREES < recall:
-        depth -= 1
-    return depth
+def share_met(similarity: Column | float, depth: int) -> Column | float:
+    """The probability that two texts of a similarity share a prefix of ``depth`` hashes in some tree."""
+    return 1 - (1 - similarity**depth) ** TREES
 
 
 def similar_texts(
@@ -89,16 +88,18 @@ def similar_texts(
     worded = signed.where("n > 0")
     classes = worded.groupBy("class").agg(F.count("*").alias("copies"), F.min("doc").alias("doc"), F.first("n").alias("words"))
 
-    depth = prefix_depth(threshold, recall)
-    nodes = worded.select("class", F.explode(_labels(depth)).alias("node")).distinct()
-    met = nodes.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
     labelled = worded.select("class", "signature").dropDuplicates(["class"])
-    under = in_blocks(nodes.join(met, "node").join(labelled, "class"), ["node"], "class", F.col("n"), block_rows)
-    near = under.select("meet", "block", "across", "class", "signature")
-    candidates = near.repartition("meet").sortWithinPartitions("meet").mapInArrow(
-        _alike(threshold), "a long, b long"
-    )
-    clusters = written(components(spark, candidates), "clusters")
+    trees = written(labelled.select("class", _labels()).orderBy("tree", "label", "class"), "forest")
+    for depth in range(DEPTH, 0, -1):
+        nodes = trees.select("class", F.xxhash64("tree", F.substring("label", 1, 4 * depth)).alias("node"))
+        met = nodes.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
+        under = in_blocks(nodes.join(met, "node").join(labelled, "class"), ["node"], "class", F.col("n"), block_rows)
+        near = under.select("meet", "block", "across", "class", "signature")
+        near = near.repartition("meet").sortWithinPartitions("meet").mapInArrow(_alike(threshold), "a long, b long, weakest double")
+        candidates = written(near, f"candidates-{depth}")
+        if recall_reached(candidates, depth, threshold) >= recall:
+            break
+    clusters = written(components(spark, candidates.select("a", "b")), "clusters")
 
     members = clusters.join(classes, clusters["node"] == classes["class"])
     rows_of_long_texts = F.sum("words") * (8 * block_rows / BLOCK_BYTES)
@@ -144,12 +145,20 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "component_id", "n_links", F.col("first").alias("kept"))
 
 
-def _labels(depth: int):
-    """Hashed prefixes of the signature, one per tree."""
+def recall_reached(candidates: DataFrame, depth: int, threshold: float) -> float:
+    """The share of links that prefixes of ``depth`` hashes find, by the weakest link of each text.
+
+    One link just at the threshold counts as well, so few links prove little.
+    """
+    weakest = candidates.groupBy("a").agg(F.greatest(F.min("weakest"), F.lit(threshold)).alias("similarity"))
+    total, n = weakest.agg(F.sum(share_met(F.col("similarity"), depth)), F.count("*")).first()
+    return ((total or 0) + share_met(threshold, depth)) / (n + 1)
+
+
+def _labels() -> Column:
+    """The signature as one label per tree."""
     width = 4 * DEPTH
-    return F.array(
-        *(F.xxhash64(F.lit(t), F.substring("signature", t * width + 1, 4 * depth)) for t in range(TREES))
-    )
+    return F.posexplode(F.array(*(F.substring("signature", t * width + 1, width) for t in range(TREES)))).alias("tree", "label")
 
 
 def _sets(part: rolling.Slice) -> tuple[rolling.Words, np.ndarray, np.ndarray, np.ndarray]:
@@ -209,16 +218,19 @@ def _alike(threshold: float):
             keys, block, across = (rows.column(c).to_numpy() for c in ("meet", "block", "across"))
             signature = _matrix(rows.column("signature"), np.uint32)
             _, group = np.unique(keys, return_inverse=True)
-            found = [
-                (a[same], b[same])
-                for a, b in pairs_in_runs(group, block, across)
-                for same in [(signature[a] == signature[b]).mean(1) >= threshold - margin]
-            ]
-            if found:
-                label = local_labels(len(keys), *(np.concatenate(x) for x in zip(*found, strict=True)))
-                linked = np.flatnonzero(label != np.arange(len(label)))
-                ids = rows.column("class").to_numpy()
-                yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[label[linked]])], ["a", "b"])
+            label, weakest = np.arange(len(keys)), np.ones(len(keys))
+            for a, b in pairs_in_runs(group, block, across):
+                agreed = (signature[a] == signature[b]).mean(1)
+                same = agreed >= threshold - margin
+                a, b, agreed = a[same], b[same], agreed[same]
+                label = local_labels(len(keys), label[a], label[b])[label]
+                for side in (a, b):
+                    np.minimum.at(weakest, side, agreed)
+            linked = np.flatnonzero(label != np.arange(len(label)))
+            ids = rows.column("class").to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[linked]), pa.array(ids[label[linked]]), pa.array(weakest[linked])], ["a", "b", "weakest"]
+            )
 
     return run
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakegate.llm.groups import components
 from lakegate.llm.leaked_items import align, item_passages, most
-from lakegate.llm.similar_texts import linked_sets, prefix_depth, similar_texts
+from lakegate.llm.similar_texts import TREES, linked_sets, recall_reached, share_met, similar_texts
 from lakegate.llm.similar_vectors import encode, estimate, similar_vectors
 
 DOCS = "doc_id long, text string, doc string, class int, words int"
@@ -93,9 +93,24 @@ def test_large_group_of_near_copies_needs_little_memory():
         assert links[i] == near.sum() - 1
 
 
-def test_prefixes_shorten_until_the_recall_is_reached():
-    assert prefix_depth(0.8, 0.99) == 5 and prefix_depth(0.8, 0.9995) == 4
-    assert prefix_depth(0.5, 0.9995) < prefix_depth(0.8, 0.9995) < prefix_depth(0.95, 0.9995)
+def test_prefixes_shorten_until_the_recall_is_reached(spark):
+    def reached(similarities, depth, threshold=0.8):
+        links = [(i, i - 1, float(x)) for i, x in enumerate(similarities)]
+        return recall_reached(spark.createDataFrame(links, "a long, b long, weakest double"), depth, threshold)
+
+    assert share_met(0.8, 5) < 0.9995 < share_met(0.8, 4)
+    # Copies that are nearly equal are found by whole labels, those near the threshold only by shorter prefixes.
+    assert reached([0.95] * 50, 5) > 0.9995
+    assert reached([0.8] * 50, 5) < 0.9995 < reached([0.8] * 50, 4)
+    assert reached([], 5) == pytest.approx(share_met(0.8, 5))
+    assert reached([0.5] * 50, 4, 0.5) < 0.9995 < reached([0.5] * 50, 1, 0.5)
+
+
+def test_share_of_texts_that_meet():
+    rng = np.random.default_rng(1)
+    for depth in (3, 5):
+        hit = (rng.random((20_000, TREES, depth)) < 0.6).all(2).any(1).mean()
+        assert hit == pytest.approx(share_met(0.6, depth), abs=0.02)
 
 
 def test_components_of_chains_and_stars(spark):
