@@ -32,6 +32,7 @@ from lakegate.operators.guards import layer_file_audit as layer_file_audit_op
 from lakegate.operators.guards import partition_readiness
 from lakegate.operators.quality import reconcile_row_counts
 from lakegate.plans import claims as plan
+from lakegate.plans.inventory import audit_lake
 from lakegate.session import work_folder
 from lakegate.sources.tables import as_date, read_table
 from lakegate.specs import BRONZE_COLUMNS, FACT_COLUMNS, FACT_NAMES, MARKER_NAME, MAX_ROW_DROP
@@ -181,6 +182,17 @@ def claims_source_to_fact(
     return reduce(DataFrame.unionByName, runs)
 
 
+def claims_lake_audit(
+    spark: SparkSession, root: str, first_day=FIRST_DAY, days: int = DAYS, dates_per_run: int = 30
+) -> DataFrame:
+    """Run the claims job from an empty lake, then audit the files that it left in every bronze partition."""
+    lake = plan.ClaimsLake(work_folder(spark, "lake-audit"))
+    dates = [as_date(first_day) + dt.timedelta(days=i) for i in range(days)]
+    for i in range(0, days, dates_per_run):
+        plan.source_to_fact(spark, lake, _bronze(spark, root), dates[i : i + dates_per_run])
+    return audit_lake(plan.written_listing(spark, lake, dates), plan.read_layer(spark, lake, "bronze", dates))
+
+
 def claims_run_report(spark: SparkSession, root: str, first_day=FIRST_DAY, days: int = DAYS) -> DataFrame:
     """One status line per run date of the backfill."""
     _, report, _, _ = claims_outcomes(_bronze(spark, root), _listing(spark, root), _span(spark, first_day, days))

@@ -220,14 +220,16 @@ def partition_readiness(listing: DataFrame, rows: DataFrame, partitions: DataFra
     )
 
 
-def layer_file_audit(listing: DataFrame, layers: Sequence[str] = ("bronze", "silver", "gold")) -> DataFrame:
-    """Objects per layer for every partition with a bronze object; fails without silver."""
-    counts = listing.groupBy("source_system", "run_date").agg(
-        *[F.count_if(F.col("layer") == layer).alias(f"{layer}_objects") for layer in layers]
-    )
+def layer_file_audit(
+    listing: DataFrame, layers: Sequence[str] = ("bronze", "silver", "gold"), by: Sequence[str] = ("source_system", "run_date")
+) -> DataFrame:
+    """Objects per layer for every partition with a bronze object; fails without silver.
+
+    ``by`` names the columns that all audited layers are partitioned by.
+    """
+    counts = listing.groupBy(*by).agg(*[F.count_if(F.col("layer") == layer).alias(f"{layer}_objects") for layer in layers])
     return counts.where(F.col("bronze_objects") > 0).select(
-        "source_system",
-        "run_date",
+        *by,
         *[F.col(f"{layer}_objects").cast("bigint").alias(f"{layer}_objects") for layer in layers],
         (F.col("silver_objects") > 0).alias("passed"),
     )

@@ -24,7 +24,6 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +40,7 @@ from lakegate.operators.claims import (
     silver_to_gold,
     typed_projection,
 )
+from lakegate.plans.inventory import complete_dates, lake_listing, lake_partitions
 from lakegate.plans.store import Fs, PublishedFolders
 from lakegate.sources.tables import as_date
 from lakegate.specs import BRONZE_COLUMNS, BRONZE_DDL, FACT_DDL, MARKER_NAME, MAX_ROW_DROP
@@ -306,10 +306,10 @@ def ingest_days(
     present = sorted({d for d, _ in landed})
     if not present:
         return results
-    for folder, part in _date_folders(spark, lake, present).items():
-        if part not in landed:
-            empty = spark.createDataFrame([], BRONZE_DDL).drop("run_date")
-            empty.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    for folder, layer, system, d in lake_partitions(spark, lake.root, present):
+        if layer == "bronze" and (d, system) not in landed:
+            empty = spark.createDataFrame([], BRONZE_DDL).drop("run_date").write.mode("overwrite")
+            empty.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(lake.path(folder))
     write_partitions(rows.withColumn("system", F.col("source_system")), lake.path("bronze"), ["system", "run_date"])
     checks = read_layer(spark, lake, "bronze", present).groupBy("run_date").agg(
         F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(f"no_{c}") for c in null_checked]
@@ -317,44 +317,22 @@ def ingest_days(
     for r in checks.collect():
         failed = any(r[f"no_{c}"] / r["rows"] > null_threshold for c in null_checked)
         results[r["run_date"]] = ("failed" if failed else "succeeded", r["rows"])
-    for folder, (d, _) in _date_folders(spark, lake, present).items():
-        if results[d][0] == "succeeded":
-            Fs(spark).touch(f"{folder}/{MARKER_NAME}")
+    for folder, layer, _, d in lake_partitions(spark, lake.root, present):
+        if layer == "bronze" and results[d][0] == "succeeded":
+            Fs(spark).touch(lake.path(f"{folder}/{MARKER_NAME}"))
     return results
 
 
-def _date_folders(spark: SparkSession, lake: ClaimsLake, dates: Sequence[dt.date]) -> dict[str, tuple[dt.date, str | None]]:
-    """The bronze partition folders of some run dates, with their dates and source systems."""
-    fs, path = Fs(spark), lake.path("bronze")
-    found = {}
-    for part in fs.list(path):
-        if part.startswith("system="):
-            name = unquote(part.removeprefix("system="))
-            days = set(fs.list(f"{path}/{part}"))
-            for d in dates:
-                if f"run_date={d.isoformat()}" in days:
-                    system = None if name == "__HIVE_DEFAULT_PARTITION__" else name
-                    found[f"{path}/{part}/run_date={d.isoformat()}"] = (d, system)
-    return found
-
-
-def complete_dates(spark: SparkSession, lake: ClaimsLake, dates: Sequence[dt.date]) -> list[dt.date]:
-    """Run dates whose bronze partitions all hold their completion marker."""
-    marked: dict[dt.date, bool] = {}
-    for folder, (d, _) in _date_folders(spark, lake, dates).items():
-        marked[d] = marked.get(d, True) and Fs(spark).exists(f"{folder}/{MARKER_NAME}")
-    return sorted(d for d, done in marked.items() if done)
-
-
 def bronze_partition(spark: SparkSession, lake: ClaimsLake, run_date: dt.date) -> DataFrame:
     """The bronze rows of one run date, columns in landing order."""
     return read_layer(spark, lake, "bronze", [as_date(run_date)])
 
 
-def bronze_listing(bronze: DataFrame) -> DataFrame:
-    """The file inventory of a bronze layer: one object for every file that rows came from."""
-    files = bronze.select("source_system", "run_date", "file_name").distinct()
-    return files.withColumns({"layer": F.lit("bronze"), "file_name": F.coalesce("file_name", F.lit(""))})
+def written_listing(spark: SparkSession, lake: ClaimsLake, dates: Sequence[dt.date]) -> DataFrame:
+    """The objects of the lake's partitions of some run dates, as storage lists them now; the listing is kept in the lake."""
+    path = lake.path(f"listings/{uuid.uuid4().hex}")
+    lake_listing(spark, lake.root, dates).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def ingest_and_run(
@@ -373,7 +351,7 @@ def ingest_and_run(
     if ingest_bronze(spark, lake, source, run_date, null_checked, null_threshold) == "failed":
         raise ValueError(f"bronze rows of {run_date} fail their checks")
     bronze = bronze_partition(spark, lake, run_date)
-    return run_days(spark, lake, bronze, bronze_listing(bronze), [run_date])
+    return run_days(spark, lake, bronze, written_listing(spark, lake, [as_date(run_date)]), [run_date])
 
 
 STEPS_DDL = "run_date date, step string, status string, rows bigint, total_claim_amount double"
@@ -395,11 +373,12 @@ def source_to_fact(
     Only dates marked complete in the lake are transformed.
     """
     ingested = ingest_days(spark, lake, source, dates, null_checked, null_threshold)
-    ready = complete_dates(spark, lake, [d for d, (status, _) in ingested.items() if status == "succeeded"])
+    listing = written_listing(spark, lake, [d for d, (status, _) in ingested.items() if status == "succeeded"])
+    ready = complete_dates(listing)
     reports, metrics = {}, {}
     if ready:
         bronze = read_layer(spark, lake, "bronze", ready)
-        reports = {r["run_date"]: r for r in run_days(spark, lake, bronze, bronze_listing(bronze), ready).collect()}
+        reports = {r["run_date"]: r for r in run_days(spark, lake, bronze, listing, ready).collect()}
         loaded = spark.read.parquet(lake.path("load_metrics")).where(F.col("partition_date").isin(ready))
         metrics = {r["partition_date"]: r["total_claim_amount"] for r in loaded.collect()}
     steps = []

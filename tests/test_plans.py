@@ -17,6 +17,7 @@ from lakegate.operators.claims import typed_projection
 from lakegate.operators.merge import upsert
 from lakegate.plans.store import Fs, VersionedStore
 from lakegate.sources.tables import load_feed, read_table
+from lakegate.plans.inventory import complete_dates, lake_listing
 from lakegate.specs import BRONZE_COLUMNS
 from tests.conftest import data_dir, normalise
 
@@ -242,7 +243,7 @@ def test_each_step_from_source_to_fact_is_reported(spark):
         assert [(r["status"], r["rows"]) for r in steps] == want
         assert [r["total_claim_amount"] for r in steps if r["total_claim_amount"] is not None] == [15.0]
         assert plan.fact_table(spark, lake).count() == 3
-    assert plan.complete_dates(spark, lake, days) == [days[0], days[3]]
+    assert complete_dates(lake_listing(spark, lake.root, days)) == [days[0], days[3]]
 
 
 def test_file_ledger_tells_first_loads_from_repeats(spark):
