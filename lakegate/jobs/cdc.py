@@ -9,6 +9,7 @@ catalog snapshots (schema_snapshots).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from lakegate.functions.time import slot_calendar, slot_start
 from lakegate.operators.anomalies import flag_anomalies
 from lakegate.operators.compaction import all_present, dedupe_changes, latest_per_key
+from lakegate.operators.compare import row_differences
 from lakegate.operators.guards import change_lag, feed_health as feed_health_op
 from lakegate.operators.guards import frame_drift, latest_checks
 from lakegate.operators.guards import schema_drift as schema_drift_op
@@ -162,6 +164,35 @@ def cdc_batch_run(spark: SparkSession, root: str, run_date=DEFAULT_SLICE[0], run
     )
 
 
+def cdc_slice_changes(spark: SparkSession, root: str, run_date=DEFAULT_SLICE[0], run_hour: int = DEFAULT_SLICE[1]) -> DataFrame:
+    """Keys whose production rows really differ after the change job ran for one slice.
+
+    An upsert replaces every staged key's rows, mostly by others and sometimes
+    by equal ones; only the former are here.  ``change`` is 'added',
+    'replaced' or 'removed', and rows that both versions hold are not counted.
+    """
+    feed = load_feed(spark, root)
+    store = VersionedStore(spark, work_folder(spark, "slice-changes"))
+    store.initialise(feed.production_paths)
+    before = store.latest()
+    run_slice(spark, feed, store, run_date, run_hour)
+
+    def changed(t: MergedTable) -> DataFrame:
+        rows = row_differences(store.read(t.name, before).select(*t.columns), store.read(t.name), t.keys)
+        item = F.col(t.keys[1]) if len(t.keys) > 1 else F.lit(None)
+        by_key = rows.groupBy("customer_id", item.cast("bigint").alias("item_id"))
+        return by_key.agg(F.sum("removed").alias("rows_removed"), F.sum("added").alias("rows_added")).select(
+            F.lit(t.name).alias("table_name"),
+            "customer_id",
+            "item_id",
+            F.when(F.col("rows_removed") == 0, "added").when(F.col("rows_added") == 0, "removed").otherwise("replaced").alias("change"),
+            "rows_removed",
+            "rows_added",
+        )
+
+    return reduce(DataFrame.unionByName, map(changed, MERGED_TABLES))
+
+
 def cdc_replay_outcomes(spark: SparkSession, root: str, first_day=FIRST_DAY, days: int = DAYS) -> DataFrame:
     """Outcome and first failing check of the change job for every slot, in order."""
     feed = load_feed(spark, root)
