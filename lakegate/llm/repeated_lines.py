@@ -64,7 +64,8 @@ def drop_repeated_lines(
         ~F.struct("id", "doc", "start").eqNullSafe(F.col("first"))
     )
     covered = later.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("covered"))
-    cut = _cut(F.col("text"), F.col("covered"))
+    # A function said to be deterministic is run again, by a second worker, for every later filter on its result.
+    cut = _cut.asNondeterministic()(F.col("text"), F.col("covered"))
     return (
         rows.join(covered, "doc", "left")
         .withColumn("cut", F.when(F.col("covered").isNotNull(), cut))
