@@ -317,9 +317,8 @@ def ingest_days(
     for r in checks.collect():
         failed = any(r[f"no_{c}"] / r["rows"] > null_threshold for c in null_checked)
         results[r["run_date"]] = ("failed" if failed else "succeeded", r["rows"])
-    for folder, layer, _, d in lake_partitions(spark, lake.root, present):
-        if layer == "bronze" and results[d][0] == "succeeded":
-            Fs(spark).touch(lake.path(f"{folder}/{MARKER_NAME}"))
+    good = [folder for folder, layer, _, d in lake_partitions(spark, lake.root, present) if layer == "bronze" and results[d][0] == "succeeded"]
+    Fs(spark).touch_all(lake.root.rstrip("/"), [f"{folder}/{MARKER_NAME}" for folder in good])
     return results
 
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +18,6 @@ from lakegate.operators.guards import layer_file_audit, partition_readiness
 from lakegate.plans.store import Fs
 from lakegate.specs import MARKER_NAME
 
-LISTING_DDL = "object_key string, layer string, source_system string, run_date date, file_name string, size_bytes bigint"
-LISTED_AT_ONCE = 16
 # Folder name that Spark gives to a partition without a value.
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -35,30 +32,24 @@ def lake_partitions(spark: SparkSession, root: str, dates: Sequence[dt.date]) ->
     systems = [p for p in fs.list(f"{root}/bronze") if p.startswith("system=")]
     parents = [(f"bronze/{p}", "bronze", unquote(p.removeprefix("system="))) for p in systems]
     parents += [("silver", "silver", None), ("gold", "gold", None)]
-    return [
-        (f"{parent}/{name}", layer, None if system == NO_VALUE else system, days[name])
-        for parent, layer, system in parents
-        for name in fs.list(f"{root}/{parent}")
-        if name in days
-    ]
+    found = fs.below(root, [parent for parent, _, _ in parents], files=False).where(F.col("name").isin(list(days)))
+    of = {parent: (layer, None if system == NO_VALUE else system) for parent, layer, system in parents}
+    return [(f"{parent}/{name}", *of[parent], days[name]) for parent, name, _ in found.collect()]
 
 
 def lake_listing(spark: SparkSession, root: str, dates: Sequence[dt.date]) -> DataFrame:
     """One row per object of a lake's bronze, silver and gold partitions of some run dates.
 
     Spark's own file sources leave out empty and hidden files, so the file
-    system is asked, for ``LISTED_AT_ONCE`` partitions at a time.
+    system is asked, anew whenever the rows are computed.
     """
-    fs, root = Fs(spark), root.rstrip("/")
-
-    def objects(partition: tuple) -> list[tuple]:
-        folder, layer, system, day = partition
-        found = fs.files(f"{root}/{folder}")
-        return [(f"{folder}/{name}", layer, system, day, name, size) for name, size in found]
-
-    with ThreadPoolExecutor(LISTED_AT_ONCE) as pool:
-        rows = [r for part in pool.map(objects, lake_partitions(spark, root, dates)) for r in part]
-    return spark.createDataFrame(rows, LISTING_DDL)
+    partitions = lake_partitions(spark, root, dates)
+    found = Fs(spark).below(root.rstrip("/"), [folder for folder, *_ in partitions])
+    places = spark.createDataFrame(partitions, "folder string, layer string, source_system string, run_date date")
+    return found.join(places, "folder").select(
+        F.concat_ws("/", "folder", "name").alias("object_key"), "layer", "source_system", "run_date",
+        F.col("name").alias("file_name"), "size_bytes",
+    )
 
 
 def complete_dates(listing: DataFrame) -> list[dt.date]:

@@ -17,7 +17,10 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
+from pyarrow import fs as stores
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +30,17 @@ from lakegate.session import side_by_side
 MANIFESTS = "_published"
 # Column ordering several batches that are published at once.
 ORDER = "_batch_order"
+# Calls at a time to a file system that only the driver can reach, and files or folders that one task sees to.
+CALLS_AT_ONCE = 16
+NAMES_PER_TASK = 500
+
+
+def _entries(store: stores.FileSystem, path: str, files: bool) -> list[tuple[str, int | None]]:
+    """Relative path and size of all files below a folder, or of the folders in it; Hadoop's checksums of local files are left out."""
+    wanted = stores.FileType.File if files else stores.FileType.Directory
+    found = store.get_file_info(stores.FileSelector(path, allow_not_found=True, recursive=files))
+    kept = (f for f in found if f.type == wanted and not (f.base_name.startswith(".") and f.base_name.endswith(".crc")))
+    return [(f.path.removeprefix(f"{path}/"), f.size) for f in kept]
 
 
 class Fs:
@@ -89,6 +103,64 @@ class Fs:
     def touch(self, p: str) -> None:
         self._fs(p).create(self._path(p), True).close()
 
+    def _for_tasks(self, root: str) -> str | None:
+        """A folder's name that tasks can open; none for file systems that only Hadoop knows."""
+        qualified = self._fs(root).makeQualified(self._path(root)).toUri().toString()
+        try:
+            stores.FileSystem.from_uri(qualified)
+        except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError):
+            return None
+        return qualified
+
+    def _dealt(self, names: Sequence[str]) -> DataFrame:
+        return self._spark.createDataFrame([(n,) for n in names], "name string").repartition(-(-len(names) // NAMES_PER_TASK))
+
+    def below(self, root: str, folders: Sequence[str], files: bool = True) -> DataFrame:
+        """What many folders of ``root`` hold: ``folder``, relative ``name`` and ``size_bytes`` of all files below, or of the folders in them.
+
+        Tasks ask for it, since a lake has more partitions than one process can list in time.
+        """
+        columns, shared = "folder string, name string, size_bytes bigint", self._for_tasks(root)
+        if not folders:
+            return self._spark.createDataFrame([], columns)
+        if shared is None:
+            def asked(folder: str) -> list[tuple]:
+                path = f"{root}/{folder}"
+                found = self.files(path) if files and self.exists(path) else [(name, None) for name in self.list(path)]
+                return [(folder, *entry) for entry in found]
+
+            with ThreadPoolExecutor(CALLS_AT_ONCE) as pool:
+                return self._spark.createDataFrame([entry for found in pool.map(asked, folders) for entry in found], columns)
+
+        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, base = stores.FileSystem.from_uri(shared)
+            schema = pa.schema([("folder", pa.string()), ("name", pa.string()), ("size_bytes", pa.int64())])
+            for batch in batches:
+                for folder in batch.column(0).to_pylist():
+                    rows = [(folder, *entry) for entry in _entries(store, f"{base}/{folder}".rstrip("/"), files)]
+                    yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
+
+        return self._dealt(folders).mapInArrow(listed, columns)
+
+    def touch_all(self, root: str, names: Sequence[str]) -> None:
+        """Create many empty files below ``root``, in tasks; their folders exist."""
+        shared = self._for_tasks(root)
+        if not names:
+            return
+        if shared is None:
+            with ThreadPoolExecutor(CALLS_AT_ONCE) as pool:
+                list(pool.map(lambda name: self.touch(f"{root}/{name}"), names))
+            return
+
+        def touched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, base = stores.FileSystem.from_uri(shared)
+            for batch in batches:
+                for name in batch.column(0).to_pylist():
+                    store.open_output_stream(f"{base}/{name}").close()
+                yield batch
+
+        self._dealt(names).mapInArrow(touched, "name string").write.format("noop").mode("overwrite").save()
+
 
 class VersionedStore:
     """Tables published together as numbered versions under one folder."""

@@ -7,8 +7,9 @@ import os
 import tempfile
 
 from lakegate.jobs import claims
-from lakegate.plans.claims import ClaimsLake, read_layer, source_to_fact
+from lakegate.plans.claims import ClaimsLake, ingest_days, read_layer, source_to_fact, written_listing
 from lakegate.plans.inventory import audit_lake, complete_dates, lake_listing
+from lakegate.plans.store import Fs
 from lakegate.sources.tables import read_table
 from lakegate.specs import BRONZE_COLUMNS, BRONZE_DDL
 from tests.conftest import data_dir
@@ -56,3 +57,31 @@ def test_the_job_leaves_a_lake_that_passes(spark):
     want = {(r[0], r[1]): r[2] for r in bronze.groupBy("source_system", "run_date").count().collect()}
     assert {(r["source_system"], r["run_date"]): r["bronze_rows"] for r in found} == want
     assert all(r["empty_objects"] == 0 and r["data_objects"] > 0 for r in found)
+
+
+def test_the_driver_does_not_ask_for_every_partition(spark, monkeypatch):
+    asked, path = [], Fs._path
+    monkeypatch.setattr(Fs, "_path", lambda self, p: asked.append(p) or path(self, p))
+    calls = []
+    for systems in (1, 6):
+        lake = ClaimsLake(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        rows = [claim(i, f"S{i}", day) for i in range(systems) for day in DAYS]
+        asked.clear()
+        ingest_days(spark, lake, spark.createDataFrame(rows, BRONZE_DDL), DAYS)
+        listing = written_listing(spark, lake, DAYS)
+        assert complete_dates(listing) == DAYS and listing.count() == 2 * systems * len(DAYS)
+        calls.append(len(asked))
+    assert calls[0] == calls[1]
+
+
+def test_stores_that_only_hadoop_knows_are_listed_and_marked_alike(spark, monkeypatch):
+    listings = []
+    for reached in (True, False):
+        if not reached:
+            monkeypatch.setattr(Fs, "_for_tasks", lambda self, root: None)
+        lake = ClaimsLake(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        ingest_days(spark, lake, spark.createDataFrame([claim(i, s, DAYS[0]) for i, s in enumerate(("A/B", None))], BRONZE_DDL), DAYS)
+        found = lake_listing(spark, lake.root, DAYS).collect()
+        # Names of data files differ from run to run.
+        listings.append(sorted((r["object_key"].rsplit("/", 1)[0], r["source_system"] or "", r["file_name"][:4], r["size_bytes"]) for r in found))
+    assert listings[0] == listings[1] and len(listings[0]) == 4
