@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakegate.operators.claims import FILE_KEY, any_bad, cast_flags, typed_projection
@@ -19,23 +19,21 @@ from lakegate.plans.claims import LEDGER, ClaimsLake, append_once
 from lakegate.plans.store import Fs
 from lakegate.specs import BRONZE_DDL, MARKER_NAME, TEMP_SUFFIX
 
-FILES_DDL = "source_system string, run_date date, file_name string, size_bytes long, complete boolean, path string"
-
-
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file of a landing folder, markers excepted, and whether its partition is marked ``complete``."""
-    found, marked = [], set()
-    for path, size in Fs(spark).files(folder):
-        parts = path.split("/")
-        if len(parts) != 3 or not parts[0].startswith("source_system=") or not parts[1].startswith("run_date="):
-            continue
-        system, day = (unquote(p.split("=", 1)[1]) for p in parts[:2])
-        if parts[2] == MARKER_NAME:
-            marked.add((system, day))
-        else:
-            found.append((system, day, parts[2], size, path))
-    rows = [(system, dt.date.fromisoformat(day), name, size, (system, day) in marked, path) for system, day, name, size, path in found]
-    return spark.createDataFrame(rows, FILES_DDL)
+    fs, folder = Fs(spark), folder.rstrip("/")
+    systems = [(name, unquote(name.split("=", 1)[1])) for name in fs.list(folder) if name.startswith("source_system=")]
+    found = fs.below(folder, [name for name, _ in systems]).where(F.col("name").rlike("^run_date=[^/]+/[^/]+$"))
+    marked = F.max(F.col("file_name") == MARKER_NAME).over(Window.partitionBy("folder", "run_date"))
+    return (
+        found.join(spark.createDataFrame(systems, "folder string, source_system string"), "folder")
+        .withColumns({
+            "run_date": F.regexp_extract("name", "^run_date=([^/]+)", 1).cast("date"), "file_name": F.substring_index("name", "/", -1),
+        })
+        .withColumn("complete", marked)
+        .where(F.col("file_name") != MARKER_NAME)
+        .select("source_system", "run_date", "file_name", "size_bytes", "complete", F.concat_ws("/", "folder", "name").alias("path"))
+    )
 
 
 def landed_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,15 +47,15 @@ def landed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return rows.withColumn("source_file", F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))))
 
 
-def judge_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``status`` and ``rows_read`` of every landed file.
+def judge_files(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
+    """The ``status`` and ``rows_read`` of every one of the landed ``files``.
 
     The status is the first that fits: 'unfinished' (a temporary name),
     'waiting' (no marker yet), 'empty', 'unreadable', 'skipped' (a value fails
     its cast) or 'loaded'.  A file is readable if all the rows that its footer
     announces can be read in full.
     """
-    files, rows, key = landed_files(spark, folder), landed_rows(spark, folder), ["source_system", "run_date", "source_file"]
+    rows, key = landed_rows(spark, folder), ["source_system", "run_date", "source_file"]
     announced = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("announced"))
     flagged = cast_flags(rows)
     # Comparing a hash makes Spark decode every column; hashes that are zero by chance don't happen.
@@ -95,7 +93,9 @@ def load_folder(spark: SparkSession, lake: ClaimsLake, folder: str) -> DataFrame
     folder again reports its files as 'already loaded' and adds nothing.
     """
     report = lake.path(f"landing_reports/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}")
-    judge_files(spark, folder).write.parquet(f"{report}/judged")
+    # Listed once, before any row is read, as more may land meanwhile.
+    landed_files(spark, folder).write.parquet(f"{report}/landed")
+    judge_files(spark, folder, spark.read.parquet(f"{report}/landed")).write.parquet(f"{report}/judged")
     judged = spark.read.parquet(f"{report}/judged")
     good = judged.where(F.col("status") == "loaded").select(*FILE_KEY).withColumnRenamed("file_name", "source_file")
     rows = landed_rows(spark, folder).join(good, good.columns, "left_semi")

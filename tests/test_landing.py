@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 
 from lakegate.operators.claims import typed_projection
 from lakegate.plans.claims import ClaimsLake, bronze_partition, fact_table, ingest_bronze
-from lakegate.plans.landing import landed_rows, load_folder
+from lakegate.plans.landing import landed_files, landed_rows, load_folder
+from lakegate.plans.store import Fs
 from lakegate.specs import BRONZE_COLUMNS, BRONZE_DDL
 from tests.conftest import normalise
 
@@ -79,3 +80,14 @@ def test_source_systems_without_a_name_come_back_unchanged(spark):
     for _ in range(2):
         assert ingest_bronze(spark, lake, source, day) == "succeeded"
         assert normalise(bronze_partition(spark, lake, day).collect()) == normalise(rows)
+
+
+def test_a_landing_folder_is_not_listed_file_by_file_on_the_driver(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for day in (2, 3):
+        os.makedirs(f"{root}/source_system=A+B%2F/run_date=2025-06-0{day}")
+        open(f"{root}/source_system=A+B%2F/run_date=2025-06-0{day}/made up.parquet", "w").close()
+    open(f"{root}/source_system=A+B%2F/run_date=2025-06-02/_SUCCESS", "w").close()
+    monkeypatch.delattr(Fs, "files")
+    found = [tuple(r)[:5] for r in landed_files(spark, root).orderBy("run_date").collect()]
+    assert found == [("A+B/", dt.date(2025, 6, day), "made up.parquet", 0, day == 2) for day in (2, 3)]
