@@ -12,7 +12,9 @@ from lakegate.functions.secret import keyed_hash
 from lakegate.functions.text import amount_or_null, date_or_null, tidy, timestamp_or_null
 from lakegate.functions.time import day_calendar
 from lakegate.jobs.claims import DAYS, FIRST_DAY, fact_rows
-from lakegate.operators.claims import FILE_KEY, bronze_to_silver, count_files, decide_days, has_amount, silver_to_gold
+from lakegate.operators.claims import FILE_KEY, count_files, decide_days, has_amount
+from lakegate.operators.claims import bronze_to_silver as bronze_to_silver_op
+from lakegate.operators.claims import silver_to_gold as silver_to_gold_op
 from lakegate.operators.rules import Rules, claim_rules, rule_counts, with_broken_rules
 from lakegate.plans.claims import write_partitions
 from lakegate.session import work_folder
@@ -32,7 +34,7 @@ def claims_rules_run(spark: SparkSession, root: str, rules: Rules | None = None)
     break, to ``rejected``, both by run date.
     """
     rules, folder = claim_rules() if rules is None else rules, work_folder(spark, "claim-rules")
-    judged = with_broken_rules(bronze_to_silver(read_table(spark, root, "claim_records")), rules)
+    judged = with_broken_rules(bronze_to_silver_op(read_table(spark, root, "claim_records")), rules)
     write_partitions(judged, f"{folder}/judged", ["run_date"])
     judged = spark.read.parquet(f"{folder}/judged")
     accepted = F.size("broken_rules") == 0
@@ -48,9 +50,9 @@ def claims_lost_rows(spark: SparkSession, root: str, first_day=FIRST_DAY, days:
     row has 'no_amount', or that it shares a 'bad_file' with a value that fails its cast.
     """
     bronze, listing = (read_table(spark, root, t) for t in ("claim_records", "lake_objects"))
-    silver = bronze_to_silver(bronze)
+    silver = bronze_to_silver_op(bronze)
     per_file = count_files(silver)
-    _, report, _ = decide_days(per_file, silver_to_gold(silver), listing, day_calendar(spark, first_day, days))
+    _, report, _ = decide_days(per_file, silver_to_gold_op(silver), listing, day_calendar(spark, first_day, days))
     bad = per_file.where("bad").select(*[F.col(c).alias(f"_{c}") for c in FILE_KEY])
     rows = silver.join(report.select("run_date", "status"), "run_date", "left")
     rows = rows.join(bad, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in FILE_KEY], "left")
