@@ -363,7 +363,7 @@ def empty_batches(spark: SparkSession, root: str, first_day=FIRST_DAY, days: int
     """Every (table, slot) in which a merged table received no landed change."""
     feed = load_feed(spark, root)
     slots = _slots(spark, first_day, days).select(*SLICE)
-    return _per_table(feed, lambda t, ch: slots.join(ch.select(*SLICE), list(SLICE), "left_anti")).select(
+    return _per_table(feed, lambda t, ch: slots.join(ch.select(*SLICE).distinct(), list(SLICE), "left_anti")).select(
         "table_name", *SLICE
     )
 
