@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
+from lakegate.functions.time import slot_calendar
 from lakegate.jobs import cdc as jobs
+from lakegate.plans import cdc as plan
+from lakegate.plans.store import VersionedStore
 from lakegate.sources.tables import ChangeFeed
 from lakegate.specs import MERGED_DDL, MERGED_TABLES, change_ddl
 
@@ -33,3 +37,21 @@ def test_empty_slots_are_found_from_one_row_per_slot(spark, monkeypatch, capsys)
     capsys.readouterr()
     found.explain()
     assert "HashAggregate(keys=[run_date" in capsys.readouterr().out
+
+
+def test_stopped_slots_are_judged_once_for_all_tables(spark, monkeypatch):
+    feed, store = made_up_feed(spark), VersionedStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    for name, rows in feed.production.items():
+        feed.production_paths[name] = f"{store.root}/before/{name}"
+        rows.write.parquet(feed.production_paths[name])
+    store.initialise(feed.production_paths)
+    read, catch_up = [], plan.catch_up
+
+    def watched(feed, outcomes, tables, *verdict):
+        read.extend(path for v in verdict for path in v.inputFiles())
+        return catch_up(feed, outcomes, tables, *verdict)
+
+    monkeypatch.setattr(plan, "catch_up", watched)
+    report = plan.run_catch_up(store, feed, slot_calendar(spark, DAY, 1), "made-up").collect()
+    assert read and all(store.root in path for path in read)
+    assert len(report) == 6 * len(MERGED_TABLES)
