@@ -41,7 +41,7 @@ from lakegate.operators.claims import (
     typed_projection,
 )
 from lakegate.plans.inventory import complete_dates, lake_listing, lake_partitions
-from lakegate.plans.store import Fs, PublishedFolders
+from lakegate.plans.store import Fs, PublishedFolders, write_new_partitions
 from lakegate.sources.tables import as_date
 from lakegate.specs import BRONZE_COLUMNS, BRONZE_DDL, FACT_DDL, MARKER_NAME, MAX_ROW_DROP
 
@@ -306,11 +306,18 @@ def ingest_days(
     present = sorted({d for d, _ in landed})
     if not present:
         return results
-    for folder, layer, system, d in lake_partitions(spark, lake.root, present):
-        if layer == "bronze" and (d, system) not in landed:
+    old = [(folder, system, d) for folder, layer, system, d in lake_partitions(spark, lake.root, present) if layer == "bronze"]
+    for folder, system, d in old:
+        if (d, system) not in landed:
             empty = spark.createDataFrame([], BRONZE_DDL).drop("run_date").write.mode("overwrite")
             empty.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(lake.path(folder))
-    write_partitions(rows.withColumn("system", F.col("source_system")), lake.path("bronze"), ["system", "run_date"])
+    rows, by = rows.withColumn("system", F.col("source_system")), ["system", "run_date"]
+    again = {d for *_, d in old}
+    first = [d for d in present if d not in again]
+    if not first or not write_new_partitions(rows.where(F.col("run_date").isin(first)), lake.path("bronze"), by):
+        again = set(present)
+    if again:
+        write_partitions(rows.where(F.col("run_date").isin(list(again))), lake.path("bronze"), by)
     checks = read_layer(spark, lake, "bronze", present).groupBy("run_date").agg(
         F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(f"no_{c}") for c in null_checked]
     )

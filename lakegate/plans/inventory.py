@@ -15,12 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegate.operators.guards import layer_file_audit, partition_readiness
-from lakegate.plans.store import Fs
+from lakegate.plans.store import NO_VALUE, Fs
 from lakegate.specs import MARKER_NAME
 
-# Folder name that Spark gives to a partition without a value.
-NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
-
 
 def lake_partitions(spark: SparkSession, root: str, dates: Sequence[dt.date]) -> list[tuple[str, str, str | None, dt.date]]:
     """The (folder, layer, source system, run date) of all partitions of some run dates that exist under a lake's root.

@@ -15,17 +15,24 @@ same code works on local disk, HDFS or an object store.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow import fs as stores
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakegate.operators.merge import replay_upserts, upsert
 from lakegate.session import side_by_side
+from lakegate.specs import TEMP_SUFFIX
 
 MANIFESTS = "_published"
 # Column ordering several batches that are published at once.
@@ -33,6 +40,11 @@ ORDER = "_batch_order"
 # Calls at a time to a file system that only the driver can reach, and files or folders that one task sees to.
 CALLS_AT_ONCE = 16
 NAMES_PER_TASK = 500
+# Folder name that Spark gives to a partition without a value, and the characters that it writes as %XX in others.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+# Arrow batches that make up one row group of a Parquet file.
+BATCHES_PER_GROUP = 20
 
 
 def _entries(store: stores.FileSystem, path: str, files: bool) -> list[tuple[str, int | None]]:
@@ -43,6 +55,50 @@ def _entries(store: stores.FileSystem, path: str, files: bool) -> list[tuple[str
     return [(f.path.removeprefix(f"{path}/"), f.size) for f in kept]
 
 
+def _stretches(batches: Iterator[pa.RecordBatch], by: Sequence[str]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Rows in the order of ``by``, cut where one of these columns changes: the partition's folder and its other columns."""
+    for batch in batches:
+        ends = {end for c in by for end in pc.run_end_encode(batch.column(c)).run_ends.to_pylist()}
+        rest = batch.select([c for c in batch.schema.names if c not in by])
+        for start, end in pairwise([0, *sorted(ends)]):
+            values = (str(v) if (v := batch.column(c)[start].as_py()) not in (None, "") else None for c in by)
+            names = (NO_VALUE if v is None else ESCAPED.sub(lambda m: f"%{ord(m[0]):02X}", v) for v in values)
+            yield "/".join(f"{c}={name}" for c, name in zip(by, names, strict=True)), rest.slice(start, end - start)
+
+
+def write_new_partitions(df: DataFrame, path: str, by: Sequence[str]) -> bool:
+    """Write rows to partitions that don't exist yet, where the folder is on a disk; otherwise returns False and writes nothing.
+
+    On disks Hadoop starts a process for the permissions of every file and
+    folder, which takes far longer than writing a partition of some hundred
+    rows.  Here tasks write the files themselves.  A file gets its name when
+    it is whole, and a repeated task gives the same names, so no row is there
+    twice.
+    """
+    root, load = Fs(df.sparkSession).qualified(path), uuid.uuid4().hex
+    if not root.startswith("file:"):
+        return False
+
+    def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = stores.FileSystem.from_uri(root)
+        task = TaskContext.get().partitionId()
+        for i, (folder, found) in enumerate(groupby(_stretches(batches, by), itemgetter(0))):
+            name, rows = f"part-{task:05d}-{i:05d}-{load}.parquet", map(itemgetter(1), found)
+            half = f"{base}/{folder}/.{name}.{uuid.uuid4().hex}{TEMP_SUFFIX}"
+            store.create_dir(f"{base}/{folder}")
+            group = list(islice(rows, BATCHES_PER_GROUP))
+            with pq.ParquetWriter(half, group[0].schema, filesystem=store) as file:
+                while group:
+                    file.write_table(pa.Table.from_batches(group))
+                    group = list(islice(rows, BATCHES_PER_GROUP))
+            store.move(half, f"{base}/{folder}/{name}")
+            yield pa.RecordBatch.from_pydict({"folder": [folder]})
+
+    rows = df.hint("rebalance", *by).sortWithinPartitions(*by)
+    rows.mapInArrow(written, "folder string").write.format("noop").mode("overwrite").save()
+    return True
+
+
 class Fs:
     """Minimal Hadoop file system access for markers and manifests."""
 
@@ -103,9 +159,13 @@ class Fs:
     def touch(self, p: str) -> None:
         self._fs(p).create(self._path(p), True).close()
 
+    def qualified(self, p: str) -> str:
+        """The whole URI of a path, with the scheme of its file system."""
+        return self._fs(p).makeQualified(self._path(p)).toUri().toString()
+
     def _for_tasks(self, root: str) -> str | None:
         """A folder's name that tasks can open; none for file systems that only Hadoop knows."""
-        qualified = self._fs(root).makeQualified(self._path(root)).toUri().toString()
+        qualified = self.qualified(root)
         try:
             stores.FileSystem.from_uri(qualified)
         except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError):
@@ -136,9 +196,9 @@ class Fs:
             store, base = stores.FileSystem.from_uri(shared)
             schema = pa.schema([("folder", pa.string()), ("name", pa.string()), ("size_bytes", pa.int64())])
             for batch in batches:
-                for folder in batch.column(0).to_pylist():
-                    rows = [(folder, *entry) for entry in _entries(store, f"{base}/{folder}".rstrip("/"), files)]
-                    yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
+                asked = batch.column(0).to_pylist()
+                rows = [(folder, *entry) for folder in asked for entry in _entries(store, f"{base}/{folder}".rstrip("/"), files)]
+                yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
 
         return self._dealt(folders).mapInArrow(listed, columns)
 

@@ -12,7 +12,7 @@ from lakegate.plans.inventory import audit_lake, complete_dates, lake_listing
 from lakegate.plans.store import Fs
 from lakegate.sources.tables import read_table
 from lakegate.specs import BRONZE_COLUMNS, BRONZE_DDL
-from tests.conftest import data_dir
+from tests.conftest import assert_same_rows, data_dir
 
 DAYS = [dt.date(2025, 6, d) for d in (1, 2, 3)]
 
@@ -74,6 +74,28 @@ def test_the_driver_does_not_ask_for_every_partition(spark, monkeypatch):
     assert calls[0] == calls[1]
 
 
+def test_a_first_upload_starts_no_process_per_file_and_equals_a_repeated_one(spark):
+    lake = ClaimsLake(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    systems = ("A/B", "x=1 %2F?", "ü{}[]^~", "'\"#*:\\", "", None)
+    rows = [claim(i, system, day) for i, system in enumerate(systems) for day in DAYS]
+    # One partition of many small batches.
+    rows += [claim(i, "big", DAYS[1]) for i in range(100)]
+    source, found = spark.createDataFrame(rows, BRONZE_DDL), []
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        for _ in range(2):
+            ingested = ingest_days(spark, lake, source, DAYS)
+            assert {d: n for d, (_, n) in ingested.items()} == {DAYS[0]: 6, DAYS[1]: 106, DAYS[2]: 6}
+            files = {folder: names for folder, _, names in os.walk(f"{lake.root}/bronze") if "run_date=" in folder}
+            # Hadoop leaves a checksum beside each file that it starts a process for.
+            found.append((sorted(files), any(name.endswith(".crc") for names in files.values() for name in names)))
+            assert_same_rows(read_layer(spark, lake, "bronze", DAYS).collect(), source.collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    # Spark's own writer replaces partitions that exist, so both name folders alike.
+    assert found == [(found[0][0], False), (found[0][0], True)]
+
+
 def test_stores_that_only_hadoop_knows_are_listed_and_marked_alike(spark, monkeypatch):
     listings = []
     for reached in (True, False):
